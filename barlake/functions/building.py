@@ -1,4 +1,4 @@
-"""Keeping the cost of building plans low.
+"""Keeping plans cheap to build and free of repeated work.
 
 Every operation on a ``Column`` is one or more calls into the JVM. A large expression takes a second to
 build, which a stream would pay in every batch.
@@ -28,6 +28,15 @@ def built_once(build: Callable[..., T]) -> Callable[..., T]:
     return recall
 
 
+def computed_once(value: Column) -> Column:
+    """The value, as a generator of one row.
+
+    Spark moves a filter below the projections that it depends on and computes their expressions again
+    for it, once per mention. It cannot move one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def array_literal(values: list, element_type: str) -> Column:
     """A constant array, passed to the JVM in one piece. ``lit`` would make a call for each element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

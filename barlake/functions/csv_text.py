@@ -6,13 +6,26 @@ with these expressions instead. A line is one record; a field may be double-quot
 doubled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The spellings of a missing value in source files.
-MISSING_VALUES = ("", "NA", "NaN", "null")
+# The spellings of a missing value in source files, besides an empty field.
+MISSING_VALUES = ("NA", "NaN", "null")
+
+# No line holds a line end, so as a last field it proves that the whole line was split.
+_END_MARK = "\n"
+
+_FIELD = r"""(?x)
+    \G SEPARATOR ("?+)                                                  # a field starts where the last one ended
+    (?: (?: BLANK ) (?= \1 SEPARATOR )
+      | ( (?<=") [^"]*+ (?: "" [^"]*+ )*+                               # within quotes, quotes are doubled
+        | (?<!") [^"SEPARATOR]*+ (?: " [^"]*+ " [^"SEPARATOR]*+ )*+ )   # elsewhere they must come in pairs
+    ) \1
+"""
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -22,7 +35,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """Array of the text's LF or CRLF lines, empty ones too, without their line ends."""
-    return F.split(F.replace(without_byte_order_mark(text), F.lit("\r\n"), F.lit("\n")), "\n")
+    plain = without_byte_order_mark(text)
+    return F.when(text.contains("\r"), F.split(plain, "\r?\n")).otherwise(F.split(plain, "\n"))
 
 
 def has_second_line(text: Column) -> Column:
@@ -30,30 +44,26 @@ def has_second_line(text: Column) -> Column:
     return without_byte_order_mark(text).rlike(r"\A(?:\r?\n)*+[^\n]++(?:\r?\n)++[^\n]")
 
 
-def field_pattern(separator: Column) -> Column:
-    """The regular expression that takes a one-character separator and the field after it."""
-    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}"))
-    return F.concat(escaped, F.lit('((?:[^"'), escaped, F.lit(']++|"[^"]*+"?+)*+)'))
-
+def split_fields(line: Column, separator: Column, blank: Sequence[str] = ()) -> Column:
+    """Array of the line's fields without their enclosing quotes, then an end mark if the line is well-formed.
 
-def split_fields(line: Column, separator: Column) -> Column:
-    """Array of the line's fields, still in their quotes. An unclosed quote runs to the end of the line."""
-    return F.regexp_extract_all(F.concat(separator, line), field_pattern(separator), 1)
+    A field that equals one of ``blank`` comes out empty. Inner quotes stay doubled; see :func:`field_text`.
+    """
+    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}"))
+    pattern = F.replace(F.lit(_FIELD.replace("BLANK", "|".join(blank))), F.lit("SEPARATOR"), escaped)
+    return F.regexp_extract_all(F.concat(separator, line, separator, F.lit(_END_MARK)), pattern, 2)
 
 
-def is_misshapen(fields: Column, header: Column) -> Column:
-    """Whether split fields outnumber the header's or end inside a quote."""
-    last = F.element_at(fields, -1)
-    quotes = F.octet_length(last) - F.octet_length(F.replace(last, F.lit('"')))
-    return (F.size(fields) > F.size(header)) | (quotes % 2 == 1)
+def if_well_formed(fields: Column) -> Column:
+    """Split fields without their end mark; null if a quote that does not close its field stopped the split."""
+    return F.when(F.try_element_at(fields, F.lit(-1)) == _END_MARK, F.slice(fields, 1, F.size(fields) - 1))
 
 
-def unquote(field: Column) -> Column:
-    """A split field's text, without enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def field_text(field: Column) -> Column:
+    """A split field with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def missing_to_null(text: Column) -> Column:
-    """Null for any of the :data:`MISSING_VALUES`."""
-    return F.when(~text.isin(*MISSING_VALUES), text)
+def header_names(line: Column, separator: Column) -> Column:
+    """Array of the column names in a header line."""
+    return F.transform(F.array_remove(split_fields(line, separator), _END_MARK), field_text)

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_INTEGER = r"\A[+-]?+[0-9]++\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_INTEGER = r"[+-]?+[0-9]++"
 
 
 def nan_to_null(value: Column) -> Column:
@@ -30,8 +30,8 @@ def clip(value: Column, limit: float) -> Column:
 
 
 def percent_change(value: Column, base: Column) -> Column:
-    """Change from ``base`` in percent; null if either is missing or the base is zero."""
-    return F.try_divide(value - base, base) * 100
+    """Change from ``base`` in percent; null if either is missing, or the base is zero or infinite."""
+    return nan_to_null(F.try_divide(value - base, base) * 100)
 
 
 def round_to_hundredths(value: Column) -> Column:
@@ -45,9 +45,14 @@ def round_to_hundredths(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number with a point, else null. A bare cast would also take padding, ``1d`` or ``inf``."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), text.try_cast("double"))
+
+
+def are_decimals(*fields: str) -> Column:
+    """Whether each of a line's fields is null or fit for :func:`parse_decimal`, found in a single match."""
+    return F.concat_ws("\n", *fields).rlike(rf"\A(?:{_DECIMAL}(?:\n|\z))*+\z")
 
 
 def parse_integer(text: Column) -> Column:
     """A whole number that fits 64 bits, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))

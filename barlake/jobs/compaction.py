@@ -13,13 +13,12 @@ from barlake.sources.bar_files import (
     line_quarantine,
     read_bar_lines,
     rejected_lines,
-    without_accepted_text,
+    stored_lines,
 )
 from barlake.sources.buckets import Bucket
 from barlake.sources.date_table import DateTable
 from barlake.sources.formats import read_as_named, write_as_named
 from barlake.sources.storage import join_path
-from barlake.workspace import staged
 
 BAR_IDENTITY = ("security_id", "trade_date", "trade_time")
 _DELIVERY_SCHEMA = f"security_id bigint, {BAR_SCHEMA}, received_at timestamp_ntz"
@@ -33,7 +32,7 @@ def compact_files(spark: SparkSession, bucket: Bucket, folder: str) -> DataFrame
     """
     table = DateTable(spark, join_path(folder, "bars"), f"source_date date, {BAR_SCHEMA}", "source_date")
     quarantine = line_quarantine(spark, join_path(folder, "quarantine"))
-    parsed = staged(without_accepted_text(read_bar_lines(bucket)), "parsed-lines")
+    parsed = stored_lines(read_bar_lines(bucket))
     quarantine.replace_all(rejected_lines(parsed))
     table.replace_all(accepted_bars(parsed))
 

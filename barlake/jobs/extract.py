@@ -12,10 +12,10 @@ from barlake.errors import require_columns
 from barlake.functions.building import is_among
 from barlake.jobs.settings import ReportSettings
 from barlake.operators.bars import has_day_keys
-from barlake.operators.ohlcv import PriceRoles, summarise, with_open_and_close
+from barlake.operators.ohlcv import summarise, with_open_and_close
 from barlake.operators.report import daily_bars
 from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, BAR_TYPES, DAY_KEYS
-from barlake.sources.bar_files import QUARANTINE_COLUMNS, read_bar_lines, require_headers
+from barlake.sources.bar_files import QUARANTINE_COLUMNS, has_headers, read_bar_lines, require_headers
 from barlake.sources.buckets import Bucket
 from barlake.sources.formats import quoted_name
 from barlake.workspace import checkpoint
@@ -43,12 +43,28 @@ class FileBars:
     bucket: Bucket
 
     def extract(self, dates: Collection[date] | None, settings: ReportSettings) -> Extract:
-        if settings.required_columns:
-            require_headers(self.bucket, dates, settings.required_columns)
-        parsed = read_bar_lines(self.bucket, dates, {**BAR_HEADERS, **settings.source_names})
-        summaries, rejected = summarise_lines(parsed, settings.roles)
+        summaries, rejected = self.summaries(dates, settings)
         return Extract(with_open_and_close(summaries), rejected)
 
+    def summaries(self, dates: Collection[date] | None, settings: ReportSettings) -> tuple[DataFrame, DataFrame]:
+        """Mergeable daily summaries of the accepted lines, and the rejected lines, from one pass over the files.
+
+        Parsing is the costly part of a run. Each rejected line therefore rides through the aggregation as a
+        group of its own, and only the reduced result is stored and divided.
+        """
+        parsed = read_bar_lines(self.bucket, dates, {**BAR_HEADERS, **settings.source_names})
+        rejection = F.col("rejection")
+        marked = parsed.withColumn("rejection", F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS)))
+        is_complete = F.first(has_headers(settings.required_columns)).alias("is_complete")
+        reduced = checkpoint(summarise(marked, [*DAY_KEYS, "rejection"], settings.roles, is_complete))
+        # One file with every required column settles the matter; only without one are all headers searched.
+        if settings.required_columns and reduced.where("is_complete").isEmpty():
+            require_headers(self.bucket, dates, settings.required_columns)
+        return (
+            reduced.where(rejection.isNull() & has_day_keys()).drop("rejection", "is_complete"),
+            reduced.where(rejection.isNotNull()).select("rejection.*"),
+        )
+
 
 @dataclass(frozen=True)
 class TableBars:
@@ -69,18 +85,3 @@ class TableBars:
         if dates is not None:
             bars = bars.where(is_among("trade_date", dates))
         return Extract(checkpoint(daily_bars(bars, settings.roles)))
-
-
-def summarise_lines(parsed: DataFrame, roles: PriceRoles) -> tuple[DataFrame, DataFrame]:
-    """Daily summaries of the accepted lines, and the rejected lines, from a single pass over the files.
-
-    Parsing is the costly part of a run. Each rejected line therefore rides through the aggregation as a
-    group of its own, and only the reduced result is stored and divided.
-    """
-    rejection = F.col("rejection")
-    marked = parsed.withColumn("rejection", F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS)))
-    reduced = checkpoint(summarise(marked, [*DAY_KEYS, "rejection"], roles))
-    return (
-        reduced.where(rejection.isNull() & has_day_keys()).drop("rejection"),
-        reduced.where(rejection.isNotNull()).select("rejection.*"),
-    )

@@ -59,7 +59,10 @@ class ReportTarget:
     def read_snapshot(self, key: str | None) -> DataFrame:
         """The rows of a snapshot; none for a run that wrote none."""
         nothing = self._as_published(local_table(self.spark, REPORT_SCHEMA))
-        return nothing if key is None else read_as_named(self.spark, join_path(self.folder, key), nothing.schema)
+        if key is None:
+            return nothing
+        # CSV cannot tell an empty instrument code from null, but a report never holds a null one.
+        return read_as_named(self.spark, join_path(self.folder, key), nothing.schema).fillna("")
 
     def publish(self, report: DataFrame, dates: Collection[date], run_at: datetime) -> str | None:
         """Write a snapshot and, only once that has succeeded, record its dates. No dates write nothing."""

@@ -1,29 +1,63 @@
-"""The dominant common factor of all instruments' returns."""
+"""The dominant common factor of all instruments' returns.
+
+The instruments-by-dates matrix stays distributed by instrument. Only products with a narrow block of
+trial vectors leave the executors, and their size depends on the number of dates alone.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.building import array_literal
 from barlake.models.vectors import return_vectors, sum_of
 from barlake.workspace import checkpoint
 
 
-def factor_loadings(returns: DataFrame, min_days: int = 20) -> DataFrame:
-    """Each instrument's loading on the first right singular vector of the instruments-by-dates matrix.
+def factor_loadings(returns: DataFrame, min_days: int = 20, block: int = 128, tolerance: float = 1e-6) -> DataFrame:
+    """Each instrument's loading on the unit vector over dates that explains the most of all returns.
 
-    The matrix stays distributed by instrument; only sums over dates leave the executors. The factor's sign
-    makes the loadings add up to at least zero, so that a positive loading means moving with the market.
+    The factor's sign makes the loadings add up to at least zero, so that a positive loading means moving
+    with the market.
     """
     vectors = checkpoint(return_vectors(returns).where(F.col("return_days") >= min_days))
-    loading = F.lit(0.0) if vectors.where(F.col("moves") > 0).isEmpty() else _loading(vectors)
+    loading = F.lit(0.0)
+    if dates := vectors.select(F.size("vector")).first():
+        loading = _loading(_leading_direction(vectors, dates[0], block, tolerance))
+        if vectors.agg(F.sum(loading)).first()[0] < 0:
+            loading = -loading
     return vectors.select("isin", "return_days", loading.alias("loading"))
 
 
-def _loading(vectors: DataFrame) -> Column:
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select(array_to_vector("vector").alias("row"))))
-    factor = np.ravel(matrix.computeSVD(1).V.toArray())
-    loading = sum_of(F.zip_with("vector", F.lit(factor), lambda value, weight: value * weight))
-    return loading if vectors.agg(F.sum(loading)).first()[0] >= 0 else -loading
+def _leading_direction(vectors: DataFrame, dates: int, block: int, tolerance: float) -> np.ndarray:
+    """Subspace iteration with a Rayleigh-Ritz step. A block that spans all dates is exact in one pass."""
+    image = np.random.default_rng(0).standard_normal((dates, min(dates, block)))
+    while True:
+        basis = np.linalg.qr(image).Q
+        image = _gram_product(vectors, basis)
+        strengths, mixes = np.linalg.eigh(basis.T @ image)
+        direction = basis @ mixes[:, -1]
+        if np.linalg.norm(image @ mixes[:, -1] - strengths[-1] * direction) <= tolerance * abs(strengths[-1]):
+            return direction
+
+
+def _gram_product(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``matrix.T @ matrix @ basis``, as the sum of each task's share."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(basis)
+        for batch in batches:
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, len(basis))
+            total += rows.T @ (rows @ basis)
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    shares = vectors.select("vector").mapInArrow(share, "cell bigint, value double")
+    cells = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return cells["value"].to_numpy().reshape(basis.shape)
+
+
+def _loading(factor: np.ndarray) -> Column:
+    weights = array_literal(factor.tolist(), "double")
+    return sum_of(F.zip_with("vector", weights, lambda value, weight: value * weight))

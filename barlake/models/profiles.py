@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.building import array_literal, computed_once
 from barlake.models.vectors import sum_of
 from barlake.operators.bars import timed
 from barlake.operators.numbering import number_rows
 from barlake.workspace import checkpoint
 
-_HOURS = range(24)
+_HOURS = 24
 
 Centres = dict[int, np.ndarray]
 
@@ -23,7 +24,7 @@ def trading_profiles(bars: DataFrame, min_bars: int = 20) -> DataFrame:
         (F.sum(hour * count) / F.sum(count)).alias("mean_hour"),
         F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("by_hour"),
     )
-    shares = F.transform(F.lit(list(_HOURS)), lambda at: F.coalesce(F.col("by_hour")[at], F.lit(0)) / F.col("bars"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), lambda at: F.coalesce(F.col("by_hour")[at], F.lit(0)) / F.col("bars"))
     return instruments.where(F.col("bars") >= min_bars).select("isin", "bars", "mean_hour", shares.alias("profile"))
 
 
@@ -45,7 +46,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: fl
             break
         assigned, centres = nearest, next_centres
 
-    own = F.filter(_distances(centres or {0: np.zeros(24)}), lambda entry: entry["cluster_no"] == F.col("cluster_no"))
+    own = F.filter(_distances(centres or {0: np.zeros(_HOURS)}), lambda entry: entry["cluster_no"] == F.col("cluster_no"))
     return ranked.withColumn("cluster_no", assigned).select(
         "isin", "bars", "cluster_no", F.sqrt(own[0]["squared"]).alias("centre_distance")
     )
@@ -61,10 +62,10 @@ def _equal_groups(row_no: Column, total: int, groups: int) -> Column:
 def _means(profiles: DataFrame, assigned: Column, before: Column) -> tuple[Centres, int]:
     """The mean profile of each group, and how many profiles are in another group than before."""
     groups = (
-        profiles.select("profile", before.alias("before"), F.explode(F.array(assigned)).alias("cluster_no"))
+        profiles.select("profile", before.alias("before"), computed_once(assigned).alias("cluster_no"))
         .groupBy("cluster_no")
         .agg(
-            F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre"),
+            F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)]).alias("centre"),
             F.count_if(F.col("cluster_no") != F.col("before")).alias("moved"),
         )
         .collect()
@@ -80,4 +81,5 @@ def _distances(centres: Centres) -> Column:
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
         return F.struct(sum_of(squares).alias("squared"), number.alias("cluster_no"))
 
-    return F.zip_with(F.lit(numbers), F.array(*[F.lit(centres[number]) for number in numbers]), distance)
+    means = array_literal([centres[number].tolist() for number in numbers], "array<double>")
+    return F.zip_with(array_literal(numbers, "int"), means, distance)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.building import computed_once
 from barlake.functions.dates import (
     MONTHS_BEHIND,
     calendar_days,
@@ -24,7 +25,7 @@ def typed_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     typed = lines.select(
         *keys,
-        _source_date().alias("source_date"),
+        computed_once(_source_date()).alias("source_date"),
         parse_timestamp(F.trim("datetime_of_processing")).alias("processed_at"),
     )
     status = F.when(F.col("source_date").isNull(), "bad_date").when(F.col("processed_at").isNull(), "bad_time")

@@ -56,9 +56,9 @@ def tick(time: Column, price: Column) -> Column:
     return F.when(price.isNotNull(), F.struct(time.isNull().alias("untimed"), time.alias("time"), price.alias("price")))
 
 
-def summarise(bars: DataFrame, keys: Sequence[str], roles: PriceRoles = START_PRICES) -> DataFrame:
-    """One summary per group of bars, in a single shuffle."""
-    return bars.groupBy(*keys).agg(*_outer_ticks(roles), *_extremes_and_totals())
+def summarise(bars: DataFrame, keys: Sequence[str], roles: PriceRoles = START_PRICES, *further: Column) -> DataFrame:
+    """One summary per group of bars, along with any further aggregates, in a single shuffle."""
+    return bars.groupBy(*keys).agg(*_outer_ticks(roles), *_extremes_and_totals(), *further)
 
 
 def summarise_series(bars: DataFrame, series: Sequence[str], step: str, roles: PriceRoles = START_PRICES) -> DataFrame:
@@ -70,8 +70,8 @@ def summarise_series(bars: DataFrame, series: Sequence[str], step: str, roles: P
     gives the order. The few parts of each step then merge in the shuffle that the window needs anyway.
     """
     parts = (
-        bars.withColumns(_packing_inputs(roles))
-        .groupBy(*series, step, "_packed", _unpacked_time())
+        bars.withColumn("_minute", _minute_if_packable(roles))
+        .groupBy(*series, step, *_part_keys())
         .agg(*_outer_packed_ticks(roles), *_extremes_and_totals())
         .repartition(*series)
     )
@@ -116,25 +116,25 @@ def _extremes_and_totals() -> tuple[Column, ...]:
 
 
 @built_once
-def _packing_inputs(roles: PriceRoles) -> dict[str, Column]:
+def _minute_if_packable(roles: PriceRoles) -> Column:
     """A bar packs if its time is a clock time and each of its prices is missing or lies on the grid."""
-    minute = minute_of_day(F.col("trade_time"))
-    packs = minute.isNotNull()
-    for price in map(F.col, {roles.opening, roles.closing}):
+    on_grid = F.lit(True)
+    for price in map(F.col, sorted({roles.opening, roles.closing})):
         steps = F.rint(price * _PRICE_STEPS)
-        packs &= price.isNull() | ((steps / _PRICE_STEPS == price) & (steps >= 0) & (steps < _MINUTE_SPAN))
-    return {"_minute": minute, "_packed": packs}
+        on_grid &= price.isNull() | ((steps / _PRICE_STEPS == price) & (steps >= 0) & (steps < _MINUTE_SPAN))
+    return F.when(on_grid, minute_of_day(F.col("trade_time")))
 
 
-def _unpacked_time() -> Column:
-    return F.expr("CASE WHEN NOT _packed THEN trade_time END AS trade_time")
+@built_once
+def _part_keys() -> tuple[Column, Column]:
+    packed = F.col("_minute").isNotNull()
+    return packed.alias("_packed"), F.when(~packed, F.col("trade_time")).alias("trade_time")
 
 
 @built_once
 def _outer_packed_ticks(roles: PriceRoles) -> tuple[Column, Column]:
     def pack(price: Column) -> Column:
-        code = F.col("_minute") * _MINUTE_SPAN + F.rint(price * _PRICE_STEPS)
-        return F.when(F.col("_packed"), code).otherwise(nan_to_null(price))
+        return F.coalesce(F.col("_minute") * _MINUTE_SPAN + F.rint(price * _PRICE_STEPS), nan_to_null(price))
 
     return F.min(pack(F.col(roles.opening))).alias("first_tick"), F.max(pack(F.col(roles.closing))).alias("last_tick")
 

@@ -1,6 +1,6 @@
 """Checks for bars that would silently drop out of the report or distort it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import is_clock_time
@@ -16,7 +16,11 @@ _ISIN = r"\A[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 
 def faults_by_delivery_day(bars: DataFrame) -> DataFrame:
-    """For each day of arrival, the number of bars and of those with each kind of fault."""
+    """For each day of arrival, the number of bars and of those with each kind of fault.
+
+    Exact repeats are rows with the same arrival time and the same 128-bit fingerprint, which spares the
+    shuffle their names and prices.
+    """
     start, high, low, end = prices = [nan_to_null(F.col(name)) for name in PRICE_COLUMNS]
     received_date, volume = F.col("received_at").cast("date"), F.col("traded_volume")
     lacks_price = F.greatest(*[price.isNull() for price in prices])
@@ -30,11 +34,11 @@ def faults_by_delivery_day(bars: DataFrame) -> DataFrame:
         "bad_volume": volume.isNull() | (volume < 0),
         "late_bars": F.col("trade_date") < received_date,
     }
-    copies = F.col("_copies")
-    distinct = bars.groupBy(*bars.columns).agg(F.count("*").alias("_copies"))
+    flags = [F.coalesce(fault, F.lit(False)).alias(name) for name, fault in faults.items()]
+    distinct, copies = bars.groupBy("received_at", *_fingerprint(bars.columns), *flags).count(), F.col("count")
     return distinct.groupBy(received_date.alias("received_date")).agg(
         F.sum(copies).alias("bars"),
-        *[F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()],
+        *[F.sum(F.col(name).cast("int") * copies).alias(name) for name in faults],
         F.sum(copies - 1).alias("exact_repeats"),
     )
 
@@ -66,3 +70,9 @@ def spikes(bars: DataFrame, factor: float = 2.0, min_bars: int = 5, window_rows:
         (price == F.col("opening_price")).alias("sets_open"),
         (price == F.col("closing_price")).alias("sets_close"),
     )
+
+
+def _fingerprint(columns: list[str]) -> list[Column]:
+    # Spark's hashes pass over nulls, so the places of the nulls are hashed as well.
+    content = [*columns, *map(F.isnull, columns)]
+    return [F.xxhash64(F.lit(half), *content).alias(f"fingerprint_{half}") for half in (0, 1)]

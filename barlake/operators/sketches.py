@@ -12,6 +12,9 @@ from barlake.operators.bars import keyed
 # A theta sketch of 2**14 entries is exact up to that many codes and errs by about 0.8% beyond.
 _THETA_LOG_ENTRIES = 14
 
+# A KLL sketch of this size errs by under 0.15% in rank. Unlike percentile_approx, it keeps all 64 bits of a value.
+_KLL_SIZE = 2048
+
 # A frequent-items sketch that tracks n items is off by less than this many n-ths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
@@ -31,14 +34,16 @@ def active_instruments(bars: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
-def volume_quantiles(bars: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
-    """For each instrument, bar volumes whose rank is within ``rank_error`` of the given percentiles."""
+def volume_quantiles(bars: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """For each instrument, real bar volumes that lie close in rank to the given percentiles."""
     volume = F.col("traded_volume")
-    estimates = F.percentile_approx(volume, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
+    shares = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(volume, _KLL_SIZE), shares)
     return (
         bars.where(F.col("isin").isNotNull() & (volume >= 0))
         .groupBy("isin")
-        .agg(F.count("*").alias("bars"), *[estimates[i].alias(f"p{percent}") for i, percent in enumerate(percents)])
+        .agg(F.count("*").alias("bars"), estimates.alias("estimates"))
+        .select("isin", "bars", *[F.get("estimates", i).alias(f"p{percent}") for i, percent in enumerate(percents)])
     )
 
 

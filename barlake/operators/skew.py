@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.building import computed_once
+
 ROWS_PER_SLICE = 50_000
 
 # The broadcast list of split keys never exceeds this. Any further key holds under a ten-thousandth of
@@ -49,7 +51,7 @@ def lookup(
 
     if heaviest.num_rows == 0:
         salted_rows = rows.withColumn("_salt", F.coalesce(keyless, F.lit(0)))
-        salted_table = table.withColumn("_salt", F.explode(F.array(F.lit(0).cast("bigint"))))
+        salted_table = table.withColumn("_salt", computed_once(F.lit(0)))
     else:
         split_keys = F.broadcast(rows.sparkSession.createDataFrame(heaviest))
         is_split, slices = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_slices", F.lit(1))

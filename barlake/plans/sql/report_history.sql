@@ -13,8 +13,9 @@ days AS (
     UNION ALL
     SELECT isin, trade_date, 'archive', if(isnan(closing_price_eur), NULL, closing_price_eur), daily_traded_volume
     FROM winning_rows ANTI JOIN recent USING (isin, trade_date)
-)
-SELECT *, (closing_price - lag(closing_price) OVER history) / nullif(lag(closing_price) OVER history, 0) * 100
-              AS change_prev_close_pct
-FROM days
-WINDOW history AS (PARTITION BY isin ORDER BY trade_date)
+),
+linked AS (SELECT *, lag(closing_price) OVER (PARTITION BY isin ORDER BY trade_date) AS previous FROM days)
+SELECT * EXCLUDE (previous),
+       CASE WHEN isfinite(previous) AND previous <> 0
+            THEN (closing_price - previous) / previous * 100 END AS change_prev_close_pct
+FROM linked

@@ -16,7 +16,8 @@ fielded AS (
 SELECT object_key, line_no, line_text,
        first(fields) OVER whole_file AS header,
        line_no = first(line_no) OVER whole_file AS is_header,
-       len(fields) > len(header) OR len(regexp_extract_all(line_text, '"')) % 2 = 1 AS misshapen,
+       len(fields) > len(header)
+           OR NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]([^",]|"[^"]*")*)?)*') AS misshapen,
        [CASE WHEN field NOT IN ('', 'NA', 'NaN', 'null') THEN field END FOR field IN fields] AS cells
 FROM fielded
 WINDOW whole_file AS (PARTITION BY object_key ORDER BY line_no)

@@ -17,6 +17,7 @@ SELECT edition, isin, trade_date,
        round_even(minimum * 100, 0) / 100 + 0.0 AS minimum_price,
        round_even(maximum * 100, 0) / 100 + 0.0 AS maximum_price,
        traded_volume,
-       round_even((closing - previous) / nullif(previous, 0) * 100 * 100, 0) / 100 + 0.0 AS change_prev_close_pct
+       CASE WHEN isfinite(previous) AND previous <> 0
+            THEN round_even((closing - previous) / previous * 100 * 100, 0) / 100 + 0.0 END AS change_prev_close_pct
 FROM days
 WHERE trade_date >= DATE '2022-03-22'

@@ -16,5 +16,7 @@ periods AS (
 linked AS (
     SELECT *, lag(closing_price) OVER (PARTITION BY isin, period_kind ORDER BY period_start) AS previous FROM periods
 )
-SELECT * EXCLUDE (previous), (closing_price - previous) / nullif(previous, 0) * 100 AS change_prev_close_pct
+SELECT * EXCLUDE (previous),
+       CASE WHEN isfinite(previous) AND previous <> 0
+            THEN (closing_price - previous) / previous * 100 END AS change_prev_close_pct
 FROM linked

@@ -2,22 +2,26 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.errors import require_columns
-from barlake.functions.building import built_once
-from barlake.functions.numbers import parse_decimal, parse_integer
-from barlake.operators.files import dated
-from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS
+from barlake.functions.building import array_literal, built_once, computed_once
+from barlake.functions.csv_text import field_text
+from barlake.functions.numbers import are_decimals, parse_integer
+from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, BAR_TYPES, PRICE_COLUMNS
 from barlake.sources.buckets import Bucket
 from barlake.sources.date_table import DateTable
-from barlake.sources.lines import with_named_fields
+from barlake.sources.lines import with_fields, with_named_fields
+from barlake.workspace import staged
 
 QUARANTINE_COLUMNS = ("source_date", "object_key", "line_no", "reason", "line_text")
 QUARANTINE_SCHEMA = "source_date date, object_key string, line_no bigint, reason string, line_text string"
 
+_IS_DATED = "source_date IS NOT NULL"
+
 
 def date_prefixes(dates: Collection[date] | None) -> list[str]:
     """The key prefixes of the given dates; for ``None``, those that any date can start with."""
@@ -31,8 +35,8 @@ def parse_bar_lines(lines: DataFrame, headers: Mapping[str, str] = BAR_HEADERS)
     which would let one stray line alter another day), ``bad_price`` or ``bad_volume``. Missing values
     never reject a line.
     """
-    parsed = with_named_fields(dated(lines), headers).withColumns(_numbers())
-    return parsed.select("source_date", "object_key", "line_no", "line_text", _verdict())
+    judged = with_named_fields(with_fields(lines.where(_IS_DATED)), headers).withColumn("reason", _reason())
+    return judged.withColumns(_typed_columns()).selectExpr(*QUARANTINE_COLUMNS, "header", *BAR_COLUMNS)
 
 
 def read_bar_lines(
@@ -52,9 +56,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def without_accepted_text(parsed: DataFrame) -> DataFrame:
-    """Parsed lines made fit for storing: only rejected lines keep their text."""
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+def stored_lines(parsed: DataFrame) -> DataFrame:
+    """Parse once, for a job that needs both the bars and the rejected lines. Only the latter keep their text."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return staged(parsed.withColumn("line_text", text).drop("header"), "parsed-lines")
 
 
 def line_quarantine(spark: SparkSession, path: str) -> DateTable:
@@ -62,44 +67,33 @@ def line_quarantine(spark: SparkSession, path: str) -> DateTable:
     return DateTable(spark, path, QUARANTINE_SCHEMA, "source_date")
 
 
-def require_headers(bucket: Bucket, dates: Collection[date] | None, names: Collection[str]) -> None:
-    """Fail if the dates' files hold lines but one of ``names`` is in none of their headers.
-
-    Usually the first file that is opened has every name and ends the search.
-    """
-    lines = dated(bucket.lines(date_prefixes(dates), mark_headers=True))
-    found = F.array_intersect(F.lit(sorted(set(names))), "header")
-    if not lines.where(F.size(found) == len(set(names))).isEmpty() or lines.dropna(subset="line_text").isEmpty():
-        return
-    present = [row[0] for row in lines.select(F.explode(found)).distinct().collect()]
-    require_columns(present, names, "every source file")
+def has_headers(names: Collection[str]) -> Column:
+    """Whether a line's file has all the named columns."""
+    return F.size(F.array_except(array_literal(sorted(names), "string"), "header")) == 0
 
 
-@built_once
-def _numbers() -> dict[str, Column]:
-    prices = {f"_{name}": parse_decimal(F.col(name)) for name in PRICE_COLUMNS}
-    return {**prices, "_traded_volume": parse_integer(F.col("traded_volume"))}
+def require_headers(bucket: Bucket, dates: Collection[date] | None, names: Collection[str]) -> None:
+    """Fail if the dates' files hold lines but one of ``names`` is in none of their headers."""
+    lines = bucket.lines(date_prefixes(dates), mark_headers=True).where(_IS_DATED)
+    records, *found = lines.agg(F.count("line_text"), *[F.bool_or(has_headers([name])) for name in names]).first()
+    if records:
+        require_columns(compress(names, found), names, "every source file")
 
 
 @built_once
-def _verdict() -> Column:
-    """Generate the reason and the typed columns.
-
-    Filters cannot move below a generator. Moved there, each would repeat the parsing of its columns.
-    """
-    day, numbers = F.col("trade_date"), (*PRICE_COLUMNS, "traded_volume")
-    unreadable = {name: F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in numbers}
+def _reason() -> Column:
+    volume = F.col("traded_volume")
     reason = (
         F.when(F.col("misshapen"), "bad_shape")
-        .when(day != F.substring("object_key", 1, 10), "wrong_date")
-        .when(F.greatest(*[unreadable[name] for name in PRICE_COLUMNS]), "bad_price")
-        .when(unreadable["traded_volume"], "bad_volume")
-    )
-    columns = F.struct(
-        reason.alias("reason"),
-        "isin",
-        F.when(day.isNotNull(), F.col("source_date")).alias("trade_date"),
-        "trade_time",
-        *[F.col(f"_{name}").alias(name) for name in numbers],
+        .when(F.col("trade_date") != F.substring("object_key", 1, 10), "wrong_date")
+        .when(~are_decimals(*PRICE_COLUMNS), "bad_price")
+        .when(volume.isNotNull() & parse_integer(volume).isNull(), "bad_volume")
     )
-    return F.inline(F.array(columns))
+    return computed_once(reason)
+
+
+@built_once
+def _typed_columns() -> dict[str, Column]:
+    return {
+        name: field_text(F.col(name)) if kind == "string" else F.col(name).try_cast(kind) for name, kind in BAR_TYPES.items()
+    }

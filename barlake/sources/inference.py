@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.csv_text import missing_to_null, unquote
+from barlake.functions.csv_text import field_text
 from barlake.functions.numbers import parse_decimal, parse_integer
-from barlake.sources.lines import with_fields, with_named_fields
+from barlake.sources.lines import well_formed, with_fields, with_named_fields
 
 # From narrow to wide. A column takes the widest type that any of its values needs.
 _TYPES = ("bigint", "double", "string")
@@ -24,7 +24,7 @@ def file_schemas(lines: DataFrame) -> DataFrame:
     value, is_record = F.col("value"), F.col("is_record")
     needs = F.when(is_record, F.coalesce(_type_needed(value), F.lit(_DOUBLE)))
     return (
-        _cells(lines)
+        _cells(with_fields(lines))
         .groupBy("object_key", "column_no", "column_name")
         .agg(
             _type_name(F.max(needs)).alias("inferred_type"),
@@ -39,9 +39,12 @@ def combined_table(lines: DataFrame) -> DataFrame:
 
     ``lines`` must be read with ``mark_headers``. Columns are matched by name, are null where a file lacks
     them, and stand in the order of their first place in a header. Integers stay exact among missing values.
+    A line that repeats its header is skipped, or it would turn every column into text.
     """
+    is_unusable = F.col("misshapen") | (F.col("fields") == F.col("header"))
+    split = with_fields(lines).withColumn("misshapen", is_unusable)
     columns = (
-        _cells(lines)
+        _cells(split)
         .groupBy("column_name")
         .agg(F.min("column_no").alias("column_no"), _type_name(F.max(_type_needed(F.col("value")))).alias("type"))
         .orderBy("column_no", "column_name")
@@ -50,24 +53,25 @@ def combined_table(lines: DataFrame) -> DataFrame:
     if len(columns) > MOST_COLUMNS:
         raise ValueError(f"the files name more than {MOST_COLUMNS} different columns")
     slots = {f"_{number}": column for number, column in enumerate(columns)}
-    fields = with_named_fields(lines, {slot: column.column_name for slot, column in slots.items()})
-    row = F.struct("object_key", *[F.col(slot).cast(column.type).alias(slot) for slot, column in slots.items()])
-    table = fields.select(F.inline(F.when(~F.col("misshapen"), F.array(row))))
+    records = with_named_fields(well_formed(split), {slot: column.column_name for slot, column in slots.items()})
+    table = records.select("object_key", *[_typed(F.col(slot), column.type) for slot, column in slots.items()])
     return table.toDF("object_key", *[column.column_name for column in columns])
 
 
-def _cells(lines: DataFrame) -> DataFrame:
+def _cells(split: DataFrame) -> DataFrame:
     """One row per line and header field. Only well-formed lines are records and have values."""
     return (
-        with_fields(lines)
-        .withColumn("is_record", F.col("misshapen").eqNullSafe(False))
+        split.withColumn("is_record", ~F.col("misshapen"))
         .select("*", F.posexplode("header").alias("place", "column_name"))
         .withColumn("value", F.when(F.col("is_record"), F.get("fields", "place")))
-        .withColumn("value", unquote(F.col("value")))
-        .withColumns({"value": missing_to_null(F.col("value")), "column_no": F.col("place") + 1})
+        .withColumns({"value": F.nullif("value", F.lit("")), "column_no": F.col("place") + 1})
     )
 
 
+def _typed(field: Column, kind: str) -> Column:
+    return field_text(field) if kind == "string" else field.cast(kind)
+
+
 def _type_needed(value: Column) -> Column:
     return (
         F.when(parse_integer(value).isNotNull(), _BIGINT)

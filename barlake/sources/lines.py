@@ -1,5 +1,6 @@
-"""CSV files as a table of lines: ``object_key``, the file's ``header``, ``line_no`` and ``line_text``.
+"""CSV files as a table of lines: ``object_key``, ``source_date``, ``header``, ``line_no`` and ``line_text``.
 
+``source_date`` is the date that the key starts with, if any, and ``header`` the array of the file's column names.
 A leading byte-order mark and empty lines are ignored, and the first remaining line is the header. It is
 not a row itself, unless ``mark_headers`` is set: it then gives a row with a null ``line_text``, so that a
 file without further lines still shows its columns. ``line_no`` counts all of a file's lines from 1.
@@ -12,15 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.building import built_once
+from barlake.functions.building import built_once, computed_once
 from barlake.functions.csv_text import (
-    is_misshapen,
-    missing_to_null,
+    MISSING_VALUES,
+    header_names,
+    if_well_formed,
     split_fields,
     split_lines,
-    unquote,
     without_byte_order_mark,
 )
+from barlake.functions.dates import key_date
 
 LINES_PER_CHUNK = 5_000
 
@@ -62,7 +64,8 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
         "block",
         "_shift",
         F.min(F.col("_top_row") + F.col("_shift")).over(so_far).alias("_header_no"),
-        _header_names(top, has_separator=False).alias("header"),
+        header_names(top, F.lit(",")).alias("header"),
+        key_date(F.col("object_key")).alias("source_date"),
     )
     # One row per block: no more than the list of tasks that Spark already holds for this scan.
     numbered = scanned.join(F.broadcast(placed), ["object_key", "block"]).withColumn("line_no", row + F.col("_shift"))
@@ -70,17 +73,22 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, still quoted, and whether it is ``misshapen``."""
+    """Add each line's ``fields``, missing values empty, and whether an open quote or surplus makes it ``misshapen``."""
     return reduce(_with_step, _splitting(_has_separator(lines)), lines)
 
 
-def with_named_fields(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Add ``misshapen`` and, as text, one column per entry of ``headers``: column name to header name.
+def well_formed(split: DataFrame) -> DataFrame:
+    """The rows of :func:`with_fields` that are not misshapen."""
+    return split.withColumn("misshapen", computed_once(F.col("misshapen"))).where("NOT misshapen")
+
+
+def with_named_fields(split: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """To the rows of :func:`with_fields`, add one text column per entry of ``headers``: column name to header name.
 
     Each file's own header places the fields, so files may order, add and omit columns freely. An absent
-    or missing value is null.
+    or missing value is null. Columns that stay text still need :func:`~barlake.functions.csv_text.field_text`.
     """
-    return reduce(_with_step, _picking(tuple(headers.items())), with_fields(lines))
+    return reduce(_with_step, _picking(tuple(headers.items())), split)
 
 
 @built_once
@@ -89,7 +97,11 @@ def _chunking(has_separator: bool) -> Steps:
     return [
         {"_lines": split_lines(F.col("csv_text"))},
         {"_top": F.get(F.array_remove(lines, ""), 0)},
-        {"header": _header_names(top, has_separator), "_header_no": F.array_position(lines, top)},
+        {
+            "source_date": key_date(F.col("object_key")),
+            "header": header_names(top, _separator(has_separator)),
+            "_header_no": F.coalesce(F.array_position(lines, top), F.lit(0)),
+        },
         {"_start": F.explode(F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_CHUNK)))},
         {"_lines": F.slice(lines, "_start", LINES_PER_CHUNK)},
     ]
@@ -98,8 +110,9 @@ def _chunking(has_separator: bool) -> Steps:
 @built_once
 def _splitting(has_separator: bool) -> Steps:
     return [
-        {"fields": split_fields(F.col("line_text"), _separator(has_separator))},
-        {"misshapen": is_misshapen(F.col("fields"), F.col("header"))},
+        {"fields": split_fields(F.col("line_text"), _separator(has_separator), MISSING_VALUES)},
+        {"fields": if_well_formed(F.col("fields"))},
+        {"misshapen": F.col("fields").isNull() | (F.size("fields") > F.size("header"))},
     ]
 
 
@@ -107,8 +120,7 @@ def _splitting(has_separator: bool) -> Steps:
 def _picking(headers: tuple[tuple[str, str], ...]) -> Steps:
     return [
         {column: F.get("fields", F.array_position("header", name).cast("int") - 1) for column, name in headers},
-        {column: unquote(F.col(column)) for column, _ in headers},
-        {column: missing_to_null(F.col(column)) for column, _ in headers},
+        {column: F.nullif(column, F.lit("")) for column, _ in headers},
     ]
 
 
@@ -124,12 +136,8 @@ def _separator(has_separator: bool) -> Column:
     return F.col("separator") if has_separator else F.lit(",")
 
 
-def _header_names(line: Column, has_separator: bool) -> Column:
-    return F.transform(split_fields(line, _separator(has_separator)), unquote)
-
-
 def _after_header(numbered: DataFrame, mark_headers: bool) -> DataFrame:
-    file_columns = ["object_key", "separator", "header"] if _has_separator(numbered) else ["object_key", "header"]
+    file_columns = [name for name in ("object_key", "source_date", "separator", "header") if name in numbered.columns]
     filled = numbered.where("line_text != ''")
     if mark_headers:
         return filled.selectExpr(*file_columns, "line_no", "if(line_no > _header_no, line_text, NULL) AS line_text")

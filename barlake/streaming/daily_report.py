@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.jobs.extract import summarise_lines
+from barlake.jobs.extract import FileBars
 from barlake.jobs.settings import ReportSettings
 from barlake.jobs.target import ReportTarget
 from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, with_open_and_close
-from barlake.schemas import BAR_HEADERS, DAY_KEYS
-from barlake.sources.bar_files import QUARANTINE_SCHEMA, read_bar_lines
+from barlake.schemas import DAY_KEYS
+from barlake.sources.bar_files import QUARANTINE_SCHEMA
 from barlake.sources.buckets import TableBucket
 from barlake.streaming.job import StreamJob
+from barlake.workspace import checkpoint
 
 
 class DailyReportStream(StreamJob):
@@ -24,14 +25,11 @@ class DailyReportStream(StreamJob):
         self.quarantine = self.journal("quarantine", QUARANTINE_SCHEMA, "source_date")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        settings = self.target.settings
-        parsed = read_bar_lines(TableBucket(batch), headers={**BAR_HEADERS, **settings.source_names})
-        summaries, rejected = summarise_lines(parsed, settings.roles)
+        summaries, rejected = FileBars(TableBucket(batch)).summaries(None, self.target.settings)
         self.quarantine.add(rejected, batch_id)
         if dates := self.summaries.add(summaries, batch_id):
             days = with_open_and_close(merge_summaries(self.summaries.read(dates), DAY_KEYS))
-            self.target.daily.replace_dates(days)
-            self.target.merge_report(self.target.daily.read(), min(dates))
+            self.target.merge_report(self.target.store_days(checkpoint(days), dates), min(dates))
 
     def result(self) -> DataFrame:
         return self.target.report.read()

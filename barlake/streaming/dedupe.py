@@ -1,6 +1,7 @@
 """The live feed without repeats and re-sent copies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators.bars import without_nan
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA
@@ -22,10 +23,10 @@ class DistinctBarsStream(StreamJob):
         self.bars = self.journal("bars", f"security_id bigint, {BAR_SCHEMA}")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = without_nan(batch).distinct()
-        stored = self.bars.read(dates_in(batch))
-        is_copy = [arrived[name].eqNullSafe(stored[name]) for name in self.columns]
-        self.bars.add(arrived.join(stored.where(stored.batch_id < batch_id), is_copy, "left_anti"), batch_id)
+        stored = self.bars.read(dates_in(batch)).where(F.col("batch_id") < batch_id)
+        sightings = without_nan(batch).withColumn("batch_id", F.lit(batch_id)).unionByName(stored)
+        first_sightings = sightings.groupBy(*self.columns).agg(F.min("batch_id").alias("batch_id"))
+        self.bars.add(first_sightings.where(F.col("batch_id") == batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("batch_id")
