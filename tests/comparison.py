@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,9 +20,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, in an order that tiny differences between doubles do not change."""
+    """All rows as tuples, :func:`in_order`."""
     columns = (table.toArrow() if isinstance(table, DataFrame) else table).columns
-    return sorted(zip(*[column.to_pylist() for column in columns], strict=True), key=_sort_key)
+    return in_order(zip(*[column.to_pylist() for column in columns], strict=True))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows with nulls last, in an order that tiny differences between doubles do not change."""
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
