@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("settings", type=Path, help="the job's settings, as JSON or YAML")
         job.add_argument("--source", required=True, help="folder or URI of the CSV files")
         job.add_argument("--target", required=True, help="folder or URI of the snapshots, ledger and tables")
-        job.add_argument("--run-at", type=datetime.fromisoformat, default=now, help="the run's time; now, in UTC, by default")
+        job.add_argument("--run-at", type=datetime.fromisoformat, default=now, help="the run's time (now, in UTC)")
         job.set_defaults(action=_run_job)
 
     query = commands.add_parser("query", help="run one ready-made query over a folder of tables")

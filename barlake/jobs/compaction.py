@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import without_nan
+from barlake.operators.bars import has_identity, without_nan
 from barlake.operators.files import dated
 from barlake.operators.ledgers import processed_days, undated_lines
-from barlake.schemas import BAR_SCHEMA
+from barlake.schemas import BAR_IDENTITY, BAR_SCHEMA
 from barlake.sources.bar_files import (
     accepted_bars,
     date_prefixes,
@@ -20,7 +20,6 @@ from barlake.sources.date_table import DateTable
 from barlake.sources.formats import read_as_named, write_as_named
 from barlake.sources.storage import join_path
 
-BAR_IDENTITY = ("security_id", "trade_date", "trade_time")
 _DELIVERY_SCHEMA = f"security_id bigint, {BAR_SCHEMA}, received_at timestamp_ntz"
 
 
@@ -67,6 +66,5 @@ class CorrectedBars:
 
         Those that lack part of a bar's identity are added to the quarantine, once for each time they come.
         """
-        is_identified = F.least(*[F.col(name).isNotNull() for name in BAR_IDENTITY])
-        self.table.upsert(without_nan(deliveries.where(is_identified)), BAR_IDENTITY, "received_at")
-        write_as_named(deliveries.where(~is_identified), self.quarantine_path, mode="append")
+        self.table.upsert(without_nan(deliveries.where(has_identity())), BAR_IDENTITY, "received_at")
+        write_as_named(deliveries.where(~has_identity()), self.quarantine_path, mode="append")

@@ -6,19 +6,21 @@ stops anywhere is completed by simply running again.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.building import is_among
-from barlake.jobs.extract import BarSource
+from barlake.jobs.extract import BarSource, Extract
 from barlake.jobs.target import ReportTarget
 from barlake.operators.files import with_lateness
 from barlake.operators.ledgers import due_days
 from barlake.schemas import REPORT_SCHEMA
+from barlake.session import side_by_side
 from barlake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -63,16 +65,24 @@ class ReportJob:
 
     def write_outputs(self, dates: Collection[date], run_at: datetime) -> Run:
         """All of :meth:`process` but the ledger update, so the dates stay pending."""
-        target, settings = self.target, self.settings
-        key, changes = None, local_table(target.spark, f"{REPORT_SCHEMA}, action string")
-        if dates:
-            history = self._load(dates, run_at)
-            if settings.keep_report_table:
-                changes = target.merge_report(history, min(dates))
-            reported = [day for day in dates if day >= settings.first_date]
-            if settings.write_snapshots and target.daily.has_rows(reported):
-                rows = target.report_since(history, min(reported)).where(is_among("trade_date", reported))
-                key = target.write_snapshot(rows, run_at)
+        if not dates:
+            return Run((), None, self._no_changes())
+        target = self.target
+        if target.daily.is_complete():
+            extract = self.source.extract(dates, self.settings)
+            history, stores = target.history_with(extract.daily, dates), self._stores(extract, dates)
+        else:
+            # A ledger without daily bars was taken over from elsewhere. Its days are read once, for their closes.
+            wanted = {*dates, *self.dates_in_scope(run_at)} if target.ledger.exists() else dates
+            extract = self.source.extract(wanted, self.settings)
+            history, stores = extract.daily, self._stores(extract)
+
+        key, changes, *_ = side_by_side(
+            target.spark,
+            lambda: self._snapshot(history, extract.daily, dates, run_at),
+            lambda: target.merge_report(history, min(dates)) if self.settings.keep_report_table else self._no_changes(),
+            *stores,
+        )
         return Run(tuple(sorted(dates)), key, changes)
 
     def restate_late_files(self, listing: DataFrame, run_at: datetime) -> Run:
@@ -87,8 +97,9 @@ class ReportJob:
 
     def rebuild(self, dates: Collection[date] | None = None) -> None:
         """Replace the job's tables with a recompute over ``dates``, or over all bars. The ledger stays."""
-        history = self._load_afresh(dates)
-        self.target.report.replace_all(self.target.report_since(history, self.settings.first_date))
+        extract = self.source.extract(dates, self.settings)
+        report = self.target.report_since(extract.daily, self.settings.first_date)
+        side_by_side(self.target.spark, partial(self.target.report.replace_all, report), *self._stores(extract))
 
     def dates_in_scope(self, run_at: datetime) -> set[date]:
         """Every day whose bars matter by this time: from the eve of the first date to the horizon."""
@@ -96,20 +107,20 @@ class ReportJob:
         days = due_days(self.target.spark, eve, run_at, self.settings.months_behind)
         return {row.source_date for row in days.collect()}
 
-    def _load(self, dates: Collection[date], run_at: datetime) -> DataFrame:
-        """Store the daily bars of ``dates`` and return those of all dates."""
-        target = self.target
-        if not target.daily.is_complete():
-            # A ledger without daily bars was taken over from elsewhere. Its days are read once, for their closes.
-            return self._load_afresh({*dates, *self.dates_in_scope(run_at)} if target.ledger.exists() else dates)
-        extract = self.source.extract(dates, self.settings)
-        if extract.rejected is not None:
-            target.quarantine.replace_dates(extract.rejected, also_empty=dates)
-        return target.store_days(extract.daily, dates)
-
-    def _load_afresh(self, dates: Collection[date] | None) -> DataFrame:
-        extract = self.source.extract(dates, self.settings)
-        if extract.rejected is not None:
-            self.target.quarantine.replace_all(extract.rejected)
-        self.target.daily.replace_all(extract.daily)
-        return extract.daily
+    def _stores(self, extract: Extract, dates: Collection[date] | None = None) -> list[Callable[[], None]]:
+        """The writes that make an extract the stored state of ``dates``, or all of the stored state."""
+        tables = {self.target.daily: extract.daily, self.target.quarantine: extract.rejected}
+        return [
+            partial(table.replace_all, rows) if dates is None else partial(table.replace_dates, rows, also_empty=dates)
+            for table, rows in tables.items()
+            if rows is not None
+        ]
+
+    def _snapshot(self, history: DataFrame, fresh: DataFrame, dates: Collection[date], run_at: datetime) -> str | None:
+        is_reported = is_among("trade_date", [day for day in dates if day >= self.settings.first_date])
+        if not self.settings.write_snapshots or fresh.where(is_reported).isEmpty():
+            return None
+        return self.target.write_snapshot(self.target.report_since(history, min(dates)).where(is_reported), run_at)
+
+    def _no_changes(self) -> DataFrame:
+        return local_table(self.target.spark, f"{REPORT_SCHEMA}, action string")

@@ -1,6 +1,5 @@
 """The settings of one report job, checked in full before the job reads or writes anything."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -129,8 +128,9 @@ class ReportSettings:
 
     def snapshot_key(self, run_at: datetime) -> str:
         """The key of the snapshot that a run at this time writes."""
-        fields = {directive: f"{getattr(run_at, name):0{width}}" for directive, (name, width) in TIME_DIRECTIVES.items()}
-        stamp = re.sub("|".join(fields), lambda match: fields[match[0]], self.time_pattern)
+        stamp = self.time_pattern
+        for directive, (name, width) in TIME_DIRECTIVES.items():
+            stamp = stamp.replace(directive, f"{getattr(run_at, name):0{width}}")
         return f"{self.snapshot_prefix}{stamp}.{self.file_format.removeprefix('.')}"
 
     def _rules(self) -> dict[str, bool]:

@@ -16,7 +16,7 @@ from barlake.sources.bar_files import line_quarantine
 from barlake.sources.date_table import DateTable, dates_in
 from barlake.sources.formats import read_as_named, write_as_named
 from barlake.sources.ledger import Ledger
-from barlake.sources.storage import join_path
+from barlake.sources.storage import holds_data, join_path
 from barlake.sources.tables import local_table
 from barlake.workspace import checkpoint
 
@@ -51,9 +51,11 @@ class ReportTarget:
         return sorted(row.source_date for row in days.collect())
 
     def write_snapshot(self, report: DataFrame, run_at: datetime) -> str:
-        """Write report rows under the run's own key, which is returned. A key that exists raises."""
+        """Write report rows under the run's own key, which is returned. A key in use raises."""
         key = self.settings.snapshot_key(run_at)
-        write_as_named(self._as_published(report), join_path(self.folder, key), mode="errorifexists")
+        path = join_path(self.folder, key)
+        # A write that failed can leave an empty folder behind, which must not block the next attempt.
+        write_as_named(self._as_published(report), path, "errorifexists" if holds_data(self.spark, path) else "append")
         return key
 
     def read_snapshot(self, key: str | None) -> DataFrame:
@@ -70,9 +72,8 @@ class ReportTarget:
         self.ledger.record(dates, run_at)
         return key
 
-    def store_days(self, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
-        """Make ``fresh`` the daily bars of ``dates``, and return the daily bars of all dates."""
-        self.daily.replace_dates(fresh, also_empty=dates)
+    def history_with(self, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
+        """The daily bars of all dates: ``fresh`` for ``dates``, and the stored ones for the others."""
         return self.daily.read(self.daily.dates() - set(dates)).unionByName(fresh)
 
     def report_since(self, history: DataFrame, since: date) -> DataFrame:
@@ -86,9 +87,9 @@ class ReportTarget:
         later rows are compared too. Only dates with a difference are rewritten. Returns the rows that
         differ, each with its ``action``.
         """
-        if not self.report.has_rows():
-            since = self.settings.first_date
-        stored = self.report.read([day for day in self.report.dates() if day >= since])
+        reported = self.report.dates()
+        since = since if reported else self.settings.first_date
+        stored = self.report.read([day for day in reported if day >= since])
         compared = checkpoint(compare_versions(stored, self.report_since(history, since), DAY_KEYS))
         changes = compared.where(F.col("action") != UNCHANGED)
         if affected := dates_in(changes):
@@ -97,4 +98,4 @@ class ReportTarget:
         return changes
 
     def _as_published(self, report: DataFrame) -> DataFrame:
-        return report.select(*REPORT_COLUMNS).toDF(*self.settings.published_names)
+        return report.selectExpr(*REPORT_COLUMNS).toDF(*self.settings.published_names)

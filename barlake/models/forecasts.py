@@ -44,7 +44,8 @@ def volume_forecasts(bars: DataFrame, forecast_from: date) -> DataFrame:
         future = LinearRegression(solver="normal", regParam=0.01).fit(past).transform(future)
     else:
         future = future.withColumn("prediction", F.lit(0.0))
-    return future.select(*DAY_KEYS, "actual_volume", F.exp(F.col("level") + F.col("prediction")).alias("predicted_volume"))
+    predicted = F.exp(F.col("level") + F.col("prediction"))
+    return future.select(*DAY_KEYS, "actual_volume", predicted.alias("predicted_volume"))
 
 
 def direction_forecasts(closes: DataFrame, forecast_from: date) -> DataFrame:
@@ -55,10 +56,9 @@ def direction_forecasts(closes: DataFrame, forecast_from: date) -> DataFrame:
     """
     move, days = F.col("move"), instrument_days()
     usual_move = _past_mean(F.abs(move), None)
-    features = [
-        *[F.coalesce(F.tanh(F.try_divide(F.lag(move, back).over(days), 2 * usual_move)), F.lit(0.0)) for back in (1, 2)],
-        _past_mean((move == 0).cast("double"), None),
-    ]
+    last_moves = [F.tanh(F.try_divide(F.lag(move, back).over(days), 2 * usual_move)) for back in (1, 2)]
+    share_unchanged = _past_mean((move == 0).cast("double"), None)
+    features = [*[F.coalesce(last_move, F.lit(0.0)) for last_move in last_moves], share_unchanged]
     moves = closes.withColumns({"move": daily_return(), "went_up": F.col("closing_price") > F.col("previous_close")})
     past, future = _examples(moves, features, F.col("went_up").cast("double"), forecast_from)
 
@@ -78,7 +78,8 @@ def _examples(days: DataFrame, features: list[Column], label: Column, split: dat
     """The days with enough history, with ``features`` and ``label``: those before ``split``, and the rest."""
     history = F.row_number().over(instrument_days()) - 1
     prepared = days.withColumns({"features": F.array(*features), "label": label, "history": history})
-    examples = checkpoint(prepared.where(F.col("history") >= MIN_HISTORY)).withColumn("features", array_to_vector("features"))
+    stored = checkpoint(prepared.where(F.col("history") >= MIN_HISTORY))
+    examples = stored.withColumn("features", array_to_vector("features"))
     is_past = F.col("trade_date") < split
     return examples.where(is_past), examples.where(~is_past)
 

@@ -24,7 +24,8 @@ def trading_profiles(bars: DataFrame, min_bars: int = 20) -> DataFrame:
         (F.sum(hour * count) / F.sum(count)).alias("mean_hour"),
         F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("by_hour"),
     )
-    shares = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), lambda at: F.coalesce(F.col("by_hour")[at], F.lit(0)) / F.col("bars"))
+    clock = F.sequence(F.lit(0), F.lit(_HOURS - 1))
+    shares = F.transform(clock, lambda at: F.coalesce(F.col("by_hour")[at], F.lit(0)) / F.col("bars"))
     return instruments.where(F.col("bars") >= min_bars).select("isin", "bars", "mean_hour", shares.alias("profile"))
 
 
@@ -46,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: fl
             break
         assigned, centres = nearest, next_centres
 
-    own = F.filter(_distances(centres or {0: np.zeros(_HOURS)}), lambda entry: entry["cluster_no"] == F.col("cluster_no"))
+    own = F.filter(_distances(centres), lambda entry: entry["cluster_no"] == F.col("cluster_no"))
     return ranked.withColumn("cluster_no", assigned).select(
         "isin", "bars", "cluster_no", F.sqrt(own[0]["squared"]).alias("centre_distance")
     )

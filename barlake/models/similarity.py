@@ -29,7 +29,7 @@ class Banding:
     bands: int
 
     @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_rate: float, bucket_rows: int = 64) -> "Banding":
+    def sized_for(cls, vectors: int, threshold: float, miss_rate: float, bucket_rows: int = 128) -> "Banding":
         """Enough bits to keep buckets small, and enough bands to miss a pair at the threshold that rarely."""
         bits = max(4, math.ceil(math.log2(max(vectors, 1) / bucket_rows)))
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
@@ -55,9 +55,8 @@ def similar_pairs(
 
     def check(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         band, _, low_block, high_block = (part.as_py() for part in key)
-        vector, buckets = (
-            tile[name].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1) for name in ("vector", "buckets")
-        )
+        vector = tile["vector"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
+        buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
         unit = vector / np.linalg.norm(vector, axis=1, keepdims=True)
         low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
         cosines = unit[low] @ unit[high].T
@@ -67,7 +66,8 @@ def similar_pairs(
         for earlier in range(band):
             is_new = buckets[low[i], earlier] != buckets[high[j], earlier]
             i, j = i[is_new], j[is_new]
-        return pa.table({"one": tile["isin"].take(low[i]), "other": tile["isin"].take(high[j]), "cosine": cosines[i, j]})
+        codes = tile["isin"]
+        return pa.table({"one": codes.take(low[i]), "other": codes.take(high[j]), "cosine": cosines[i, j]})
 
     pairs = tiles.groupBy(*_TILE_KEYS).applyInArrow(check, "one string, other string, cosine double")
     return pairs.select(

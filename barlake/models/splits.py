@@ -38,7 +38,7 @@ def split_adjusted(daily: DataFrame, tolerance: float = 0.08, days_around: int =
 
 
 def _with_splits(around: DataFrame, tolerance: float) -> DataFrame:
-    """Judge each day from the logarithms of the prices around it."""
+    """Decide for each day from the logarithms of the prices around it."""
 
     def level(side: str) -> Column:
         return F.get(side, F.shiftright(F.size(side), 1))
@@ -65,11 +65,11 @@ def _with_splits(around: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _restated(judged: DataFrame) -> DataFrame:
+def _restated(days_with_splits: DataFrame) -> DataFrame:
     days, ratio, adjusted = instrument_days(), F.coalesce("split_ratio", F.lit(1.0)), F.col("adjusted_close")
     whole_history = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     still_to_come = F.product(ratio).over(whole_history) / F.product(ratio).over(days)
-    return judged.select(
+    return days_with_splits.select(
         *DAY_KEYS,
         "closing_price",
         "traded_volume",

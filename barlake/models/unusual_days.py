@@ -1,5 +1,7 @@
 """A score for how unusual each instrument's day is, for review before the report goes out."""
 
+from operator import mul
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def unusual_day_scores(daily: DataFrame, review_above: float = 6.0) -> DataFrame
     deviations = checkpoint(_deviations(_traits(daily)))
     scaled = deviations.withColumns(_z_scores(deviations))
     z = [F.col(f"{trait}_z") for trait in TRAITS]
-    whitened = [sum(float(weight) * value for weight, value in zip(row, z, strict=True)) for row in _whitening(scaled, z)]
+    whitened = [sum(map(mul, z, weights)) for weights in _whitening(scaled, z).tolist()]
     distance = F.sqrt(sum(value * value for value in whitened))
     sizes = [F.struct(F.abs(f"{trait}_z").alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS]
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barlake.functions.building import built_once
 from barlake.functions.dates import is_clock_time, minute_of_day
 from barlake.functions.numbers import is_finite_positive, nan_to_null
-from barlake.schemas import PRICE_COLUMNS
+from barlake.operators.versions import latest_versions
+from barlake.schemas import BAR_COLUMNS, BAR_IDENTITY, PRICE_COLUMNS
 
 
 @built_once
@@ -15,6 +16,11 @@ def has_day_keys() -> Column:
     return F.col("isin").isNotNull() & F.col("trade_date").isNotNull()
 
 
+def has_identity() -> Column:
+    """Whether a delivery names its listing, day and minute, so that later ones can correct it."""
+    return F.least(*[F.col(name).isNotNull() for name in BAR_IDENTITY])
+
+
 def keyed(bars: DataFrame) -> DataFrame:
     """Bars that name their instrument and day."""
     return bars.where(has_day_keys())
@@ -39,3 +45,10 @@ def timed(bars: DataFrame) -> DataFrame:
 def without_nan(bars: DataFrame) -> DataFrame:
     """All bars, with NaN prices made null."""
     return bars.withColumns({name: nan_to_null(F.col(name)) for name in PRICE_COLUMNS if name in bars.columns})
+
+
+def corrected(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each bar, and every delivery that lacks the identity to be corrected."""
+    bars = without_nan(deliveries).select("security_id", *BAR_COLUMNS, "received_at")
+    latest = latest_versions(bars.where(has_identity()), BAR_IDENTITY, "received_at")
+    return latest.unionByName(bars.where(~has_identity()))

@@ -50,8 +50,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in [("high", "low"), ("low", "high")]]
-    return links.select(F.inline(F.array(*ways)))
+    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
 def _with_least_neighbour(pairs: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def with_lateness(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     """The dated files, with ``is_late``: whether each was uploaded after its date was last processed."""
     processed = processed_days(ledger_lines).select("source_date", "last_processed")
     is_late = F.coalesce(F.col("last_modified") > F.col("last_processed"), F.lit(False))
-    return join_by_date(dated(files), processed, "source_date", "left").withColumn("is_late", is_late).drop("last_processed")
+    compared = join_by_date(dated(files), processed, "source_date", "left")
+    return compared.withColumn("is_late", is_late).drop("last_processed")
 
 
 def reconcile(files: DataFrame, ledger_lines: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.numbers import percent_change
 from barlake.operators.bars import keyed
 from barlake.operators.components import component_roots
 from barlake.operators.report import instrument_days
 from barlake.operators.skew import join_by_date, with_group_values
+from barlake.operators.versions import latest_versions
 from barlake.schemas import DAY_KEYS
 from barlake.workspace import checkpoint
 
@@ -79,3 +81,18 @@ def lineages(bars: DataFrame) -> DataFrame:
     return with_group_values(codes, ["lineage_isin"], "isin", *totals).select(
         "isin", "lineage_isin", "codes", "current_isin"
     )
+
+
+def lineage_closes(daily: DataFrame, codes: DataFrame) -> DataFrame:
+    """One close history for each of the :func:`lineages`, whose percent change carries on across a new code.
+
+    On a day with several of its codes, the one with the most bars speaks for the lineage.
+    """
+    candidates = daily.join(codes, "isin").select("current_isin", "trade_date", "isin", "closing_price", "bars")
+    days, close = Window.partitionBy("current_isin").orderBy("trade_date"), F.col("closing_price")
+    return (
+        latest_versions(candidates, ["current_isin", "trade_date"], "bars")
+        .withColumn("previous_isin", F.lag("isin").over(days))
+        .withColumn("change_prev_close_pct", percent_change(close, F.lag(close).over(days)))
+        .drop("bars")
+    )

@@ -80,7 +80,8 @@ def summarise_series(bars: DataFrame, series: Sequence[str], step: str, roles: P
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Merge the summaries that share ``keys``, along with any further aggregates."""
-    return summaries.groupBy(*keys).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _MERGES.items()], *further)
+    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _MERGES.items()]
+    return summaries.groupBy(*keys).agg(*merged, *further)
 
 
 def with_open_and_close(summaries: DataFrame) -> DataFrame:

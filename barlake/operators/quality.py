@@ -61,10 +61,10 @@ def spikes(bars: DataFrame, factor: float = 2.0, min_bars: int = 5, window_rows:
     suspects = lookup(usable, suspect_days, DAY_KEYS, "inner", counts=suspect_days)
 
     is_heavy = count > window_rows
-    judged = suspects.where(~is_heavy).withColumn("median", F.median(price).over(Window.partitionBy(*DAY_KEYS)))
+    measured = suspects.where(~is_heavy).withColumn("median", F.median(price).over(Window.partitionBy(*DAY_KEYS)))
     if not suspect_days.where(is_heavy).isEmpty():
-        judged = judged.unionByName(with_group_median(suspects.where(is_heavy), DAY_KEYS, "start_price"))
-    return judged.where((median > 0) & ((price > median * factor) | (price < median / factor))).select(
+        measured = measured.unionByName(with_group_median(suspects.where(is_heavy), DAY_KEYS, "start_price"))
+    return measured.where((median > 0) & ((price > median * factor) | (price < median / factor))).select(
         *usable.columns,
         median.alias("day_median"),
         (price == F.col("opening_price")).alias("sets_open"),

@@ -13,9 +13,10 @@ from barlake.errors import require_columns
 from barlake.functions.building import built_once
 from barlake.functions.dates import periods_of
 from barlake.functions.numbers import percent_change, round_to_hundredths
-from barlake.operators.bars import keyed
+from barlake.operators.bars import corrected, keyed
 from barlake.operators.ohlcv import START_PRICES, PriceRoles, summarise_series, total_volume, with_open_and_close
-from barlake.schemas import BAR_COLUMNS, REPORT_COLUMNS, SUMMARY_PRICES
+from barlake.operators.versions import UNCHANGED, compare_versions
+from barlake.schemas import BAR_COLUMNS, DAY_KEYS, REPORT_COLUMNS, SUMMARY_PRICES
 
 
 @built_once
@@ -54,7 +55,7 @@ def with_previous_close_since(daily: DataFrame, since: date) -> DataFrame:
 
 def report_rows(days: DataFrame) -> DataFrame:
     """Turn daily bars that carry their previous close into published rows. Rounding comes last."""
-    return days.withColumns(_published_figures()).select(*REPORT_COLUMNS)
+    return days.withColumns(_published_figures()).selectExpr(*REPORT_COLUMNS)
 
 
 def price_report(bars: DataFrame, first_date: date, roles: PriceRoles = START_PRICES) -> DataFrame:
@@ -63,6 +64,12 @@ def price_report(bars: DataFrame, first_date: date, roles: PriceRoles = START_PR
     return report_rows(with_previous_close(daily_bars(bars, roles))).where(F.col("trade_date") >= first_date)
 
 
+def correction_effects(deliveries: DataFrame, first_date: date) -> DataFrame:
+    """The report rows that change, and how, when re-sent bars count once and corrections replace their originals."""
+    as_delivered, as_corrected = (price_report(bars, first_date) for bars in (deliveries, corrected(deliveries)))
+    return compare_versions(as_delivered, as_corrected, DAY_KEYS).where(F.col("action") != UNCHANGED)
+
+
 def period_report(daily: DataFrame, *kinds: str) -> DataFrame:
     """Roll daily bars up to longer periods, each with its unrounded change from the period before."""
     day = F.col("trade_date")

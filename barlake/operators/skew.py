@@ -18,6 +18,8 @@ ROWS_PER_SLICE = 50_000
 # the rows and is joined unsplit.
 MOST_SPLIT_KEYS = 10_000
 
+# More slices than a cluster has tasks would spread a key no further.
+_MOST_SLICES = 100_000
 _SALTS = 1024
 
 
@@ -42,7 +44,7 @@ def lookup(
         .limit(MOST_SPLIT_KEYS)
         .select(F.xxhash64(*keys).alias("_key"), F.ceil(F.col("count") / rows_per_slice).alias("_slices"))
         .groupBy("_key")
-        .agg(F.max("_slices").alias("_slices"))
+        .agg(F.least(F.max("_slices"), F.lit(_MOST_SLICES)).alias("_slices"))
         .toArrow()
     )
     scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)

@@ -129,5 +129,6 @@ def exponential_trend(closes: DataFrame, fast: int = 12, slow: int = 26, signal:
         row = F.struct(day["trade_date"], close, quick, steady, ratio, average(ratio, before[names[2]], signal))
         return F.concat(rows, F.array(row).cast(rows_type))
 
-    series = closes.groupBy("isin").agg(F.sort_array(F.collect_list(F.struct("trade_date", "closing_price"))).alias("days"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("trade_date", "closing_price")))
+    series = closes.groupBy("isin").agg(in_date_order.alias("days"))
     return series.select("isin", F.inline(F.aggregate("days", F.array().cast(rows_type), advance)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.compaction import CorrectedBars
 from barlake.operators import instruments, intraday, quality
-from barlake.operators.bars import without_nan
+from barlake.operators.bars import priced, without_nan
 from barlake.operators.numbering import number_rows
+from barlake.operators.report import daily_bars
 from barlake.plans.house import price_bars
 from barlake.schemas import DAY_KEYS
 from barlake.streaming.replay import deliveries
@@ -80,6 +81,12 @@ def instrument_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return instruments.lineages(price_bars(spark, data_dir))
 
 
+def lineage_close_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes under each instrument's current code, continued across its earlier codes."""
+    bars = price_bars(spark, data_dir)
+    return instruments.lineage_closes(daily_bars(priced(bars)), instruments.lineages(bars))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an instrument had no bars although the market was open."""
     return instruments.absences(price_bars(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.jobs.settings import ReportSettings
 from barlake.jobs.target import ReportTarget
 from barlake.operators.trends import daily_closes
-from barlake.sources.buckets import TableBucket
+from barlake.sources.buckets import FolderBucket, TableBucket
+from barlake.sources.object_store import unpack
 from barlake.sources.tables import read_table
 from barlake.workspace import scratch_folder
 
@@ -27,10 +28,17 @@ def closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_bucket(spark: SparkSession, data_dir: str) -> TableBucket:
-    """The bucket of CSV bar files."""
+    """The CSV bar files, packed one to a row."""
     return TableBucket(read_table(spark, data_dir, "source_files"))
 
 
+def unpacked_bucket(spark: SparkSession, data_dir: str) -> FolderBucket:
+    """The same files, each written out at its key in a new folder."""
+    root = scratch_folder(spark, "bucket")
+    unpack(source_bucket(spark, data_dir).files, root)
+    return FolderBucket(spark, root)
+
+
 def empty_target(spark: SparkSession, settings: ReportSettings = SETTINGS) -> ReportTarget:
     """A target that no run has written to."""
     return ReportTarget(spark, scratch_folder(spark, "target"), settings)

@@ -29,7 +29,8 @@ def parse_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each ledger's distinct dates, with how often and when they were processed."""
-    return compact_ledger_lines(read_table(spark, data_dir, "job_ledgers"), "meta_key", scratch_folder(spark, "ledgers"))
+    lines = read_table(spark, data_dir, "job_ledgers")
+    return compact_ledger_lines(lines, "meta_key", scratch_folder(spark, "ledgers"))
 
 
 def ledger_holes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.jobs.extract import TableBars
 from barlake.jobs.settings import ReportSettings
 from barlake.operators.numbering import number_rows
-from barlake.operators.report import daily_bars, period_report, price_report, with_previous_close
+from barlake.operators.report import correction_effects, daily_bars, period_report, price_report, with_previous_close
 from barlake.plans.house import FIRST_DATE, RUN_AT, empty_target, price_bars
 from barlake.schemas import DAY_KEYS
 from barlake.sources.formats import read_as_named, write_in_order
@@ -57,3 +57,8 @@ def daily_bars_with_previous_close(spark: SparkSession, data_dir: str) -> DataFr
 def weekly_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded price report per calendar week and per month."""
     return period_report(daily_bars(price_bars(spark, data_dir)), "week", "month")
+
+
+def restate_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that repeats and superseded bars distort, with the values that they should have."""
+    return correction_effects(price_bars(spark, data_dir), FIRST_DATE)

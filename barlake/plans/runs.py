@@ -1,7 +1,7 @@
 """Runs of the report job in each situation that it meets in service."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 from barlake.functions.building import is_among
 from barlake.jobs.extract import FileBars, TableBars
 from barlake.jobs.report_job import ReportJob
+from barlake.jobs.target import ReportTarget
 from barlake.operators.files import with_lateness
 from barlake.operators.ledgers import processed_days, typed_lines
 from barlake.operators.ohlcv import total_volume
 from barlake.operators.report import price_report
 from barlake.operators.skew import join_by_date
 from barlake.operators.versions import UNCHANGED
-from barlake.plans.house import FIRST_DATE, RUN_AT, SETTINGS, empty_target, price_bars, source_bucket, target_with_ledger
+from barlake.plans.house import (
+    FIRST_DATE,
+    RUN_AT,
+    SETTINGS,
+    empty_target,
+    price_bars,
+    source_bucket,
+    target_with_ledger,
+    unpacked_bucket,
+)
 from barlake.schemas import BAR_HEADERS, DAY_KEYS, REPORT_COLUMNS
-from barlake.sources.buckets import TableBucket
+from barlake.sources.buckets import Bucket, TableBucket
 from barlake.sources.date_table import dates_in
 from barlake.sources.tables import local_table
 
+ALL_COLUMNS = replace(SETTINGS, required_columns=tuple(BAR_HEADERS.values()))
 STANDING_TABLE = replace(SETTINGS, keep_report_table=True, write_snapshots=False)
 RESTART_AT = datetime(2023, 6, 3, 7)
 
@@ -38,16 +49,17 @@ SCHEDULE = (
 
 def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the source files for the dates that the ledger lacks; return the published snapshot."""
-    target = target_with_ledger(spark, data_dir, replace(SETTINGS, required_columns=tuple(BAR_HEADERS.values())))
-    run = ReportJob(FileBars(source_bucket(spark, data_dir)), target).run(RUN_AT)
-    return target.read_snapshot(run.snapshot_key)
+    return _snapshot_of_run(source_bucket(spark, data_dir), target_with_ledger(spark, data_dir, ALL_COLUMNS))
+
+
+def incremental_report_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the packed source files to a folder and run the job on that, as it would on an object store."""
+    return _snapshot_of_run(unpacked_bucket(spark, data_dir), target_with_ledger(spark, data_dir, ALL_COLUMNS))
 
 
 def first_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job without a ledger, which takes the three days around the first date; return the snapshot."""
-    target = empty_target(spark)
-    run = ReportJob(FileBars(source_bucket(spark, data_dir)), target).run(RUN_AT)
-    return target.read_snapshot(run.snapshot_key)
+    return _snapshot_of_run(source_bucket(spark, data_dir), empty_target(spark))
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +71,9 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     recorded = typed_lines(target.ledger.lines()).where(is_among("source_date", dates))
     lines = recorded.select(
-        "source_date", F.col("processed_at").alias("datetime_of_processing"), F.lit(key).cast("string").alias("snapshot_key")
+        "source_date",
+        F.col("processed_at").alias("datetime_of_processing"),
+        F.lit(key).cast("string").alias("snapshot_key"),
     )
     published = _totals(target.read_snapshot(key).withColumnRenamed("trade_date", "source_date"), "source_date")
     return lines.join(published, "source_date", "left").fillna(0)
@@ -91,7 +105,9 @@ def scheduled_runs_log(spark: SparkSession, data_dir: str) -> DataFrame:
             for number, run in runs.items()
         ],
     )
-    snapshots = [target.read_snapshot(run.snapshot_key).withColumn("run_no", F.lit(number)) for number, run in runs.items()]
+    snapshots = [
+        target.read_snapshot(run.snapshot_key).withColumn("run_no", F.lit(number)) for number, run in runs.items()
+    ]
     logged = log.join(_totals(reduce(DataFrame.unionByName, snapshots), "run_no"), "run_no", "left").fillna(0)
     return logged.select(*log.columns[:-1], "report_rows", "traded_volume", "snapshot_key")
 
@@ -123,5 +139,9 @@ def rebuild_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.report.read()
 
 
+def _snapshot_of_run(bucket: Bucket, target: ReportTarget) -> DataFrame:
+    return target.read_snapshot(ReportJob(FileBars(bucket), target).run(RUN_AT).snapshot_key)
+
+
 def _totals(report: DataFrame, key: str) -> DataFrame:
     return report.groupBy(key).agg(F.count("*").alias("report_rows"), total_volume())

@@ -8,7 +8,8 @@ report_bars AS (
 SELECT * EXCLUDE (edition),
        CASE WHEN trade_date IN (FROM pending) THEN 'inserted'
             WHEN change_prev_close_pct IS DISTINCT FROM
-                 max(change_prev_close_pct) FILTER (edition = 'before') OVER (PARTITION BY isin, trade_date) THEN 'updated'
+                 max(change_prev_close_pct) FILTER (edition = 'before') OVER (PARTITION BY isin, trade_date)
+                THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM report
 QUALIFY edition = 'after'

@@ -7,7 +7,7 @@ SELECT received_at::DATE AS received_date,
        count(*) AS bars,
        count(*) FILTER (isin IS NULL OR trade_date IS NULL) AS missing_key,
        count(*) FILTER (NOT regexp_full_match(isin, '[A-Z]{2}[A-Z0-9]{9}[0-9]')) AS malformed_isin,
-       count(*) FILTER (NOT coalesce(regexp_full_match(trade_time, '([01][0-9]|2[0-3]):[0-5][0-9]'), false)) AS bad_time,
+       count(*) FILTER (regexp_full_match(trade_time, '([01][0-9]|2[0-3]):[0-5][0-9]') IS NOT TRUE) AS bad_time,
        count(*) FILTER (lacks_price) AS missing_price,
        count(*) FILTER (list_bool_or([price <= 0 OR isinf(price) FOR price IN prices])) AS bad_price,
        count(*) FILTER (NOT lacks_price AND (start_price < min_price OR end_price < min_price

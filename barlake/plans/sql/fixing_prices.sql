@@ -5,7 +5,9 @@ quotes AS (
     WHERE isfinite(start_price) AND start_price > 0
     GROUP BY isin, moment
 ),
-fixings AS (SELECT DISTINCT priced_at::DATE + unnest([TIME '10:00', TIME '13:00', TIME '16:00']) AS fixing_at FROM quotes),
+fixings AS (
+    SELECT DISTINCT priced_at::DATE + unnest([TIME '10:00', TIME '13:00', TIME '16:00']) AS fixing_at FROM quotes
+),
 wanted AS (
     SELECT isin, fixing_at
     FROM (SELECT isin, min(priced_at) AS listed_at FROM quotes GROUP BY isin) JOIN fixings ON fixing_at >= listed_at

@@ -1,3 +1,4 @@
 WITH {{job_lines}}
-SELECT *, CASE WHEN source_date IS NULL THEN 'bad_date' WHEN processed_at IS NULL THEN 'bad_time' ELSE 'ok' END AS status
+SELECT *,
+       CASE WHEN source_date IS NULL THEN 'bad_date' WHEN processed_at IS NULL THEN 'bad_time' ELSE 'ok' END AS status
 FROM job_lines

@@ -1,6 +1,7 @@
 WITH {{closes}},
 directed AS (
-    SELECT *, CASE WHEN closing_price > previous_close THEN 'up' WHEN closing_price < previous_close THEN 'down' END AS direction
+    SELECT *, CASE WHEN closing_price > previous_close THEN 'up'
+                   WHEN closing_price < previous_close THEN 'down' END AS direction
     FROM closes
 ),
 islands AS (

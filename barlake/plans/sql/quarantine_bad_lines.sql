@@ -1,2 +1,2 @@
-WITH {{judged_lines}}
-SELECT object_key, line_no, reason, line_text FROM judged_lines WHERE reason IS NOT NULL
+WITH {{checked_lines}}
+SELECT object_key, line_no, reason, line_text FROM checked_lines WHERE reason IS NOT NULL

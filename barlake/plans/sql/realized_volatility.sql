@@ -7,7 +7,8 @@ slots AS (
     GROUP BY ALL
 ),
 steps AS (SELECT *, ln(price / lag(price) OVER (PARTITION BY isin, trade_date ORDER BY slot)) AS step FROM slots)
-SELECT isin, trade_date, count(*) AS moves, sqrt(sum(step * step)) AS realized_volatility, max(abs(step)) AS largest_move
+SELECT isin, trade_date, count(*) AS moves,
+       sqrt(sum(step * step)) AS realized_volatility, max(abs(step)) AS largest_move
 FROM steps
 WHERE step IS NOT NULL
 GROUP BY isin, trade_date

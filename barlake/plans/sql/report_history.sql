@@ -2,7 +2,8 @@ WITH {{clean_bars}},
 {{winning_rows}},
 recent AS (
     SELECT isin, trade_date, 'bars' AS origin,
-           last(start_price ORDER BY trade_time NULLS LAST, start_price) FILTER (start_price IS NOT NULL) AS closing_price,
+           last(start_price ORDER BY trade_time NULLS LAST, start_price)
+               FILTER (start_price IS NOT NULL) AS closing_price,
            coalesce(sum(traded_volume), 0)::BIGINT AS traded_volume
     FROM clean_bars
     WHERE isin IS NOT NULL AND trade_date IS NOT NULL

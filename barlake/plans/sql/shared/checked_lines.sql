@@ -14,8 +14,8 @@ SELECT source_date, last_modified, object_key, line_no, line_text,
             WHEN trade_date <> left(object_key, 10) THEN 'wrong_date'
             WHEN NOT list_bool_and([regexp_full_match(price, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                                     FOR price IN [start_price, max_price, min_price, end_price]]) THEN 'bad_price'
-            WHEN traded_volume IS NOT NULL
-                 AND NOT (regexp_full_match(traded_volume, '[+-]?\d+') AND try_cast(traded_volume AS BIGINT) IS NOT NULL)
+            WHEN NOT regexp_full_match(traded_volume, '[+-]?\d+')
+                 OR (traded_volume IS NOT NULL AND try_cast(traded_volume AS BIGINT) IS NULL)
                 THEN 'bad_volume'
        END AS reason
 FROM file_lines JOIN dated_files USING (object_key)

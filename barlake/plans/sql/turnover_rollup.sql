@@ -6,7 +6,9 @@ named AS (
     WHERE traded_volume > 0
 )
 SELECT (3 - grouping(named.security_type) - grouping(named.trade_month))::INTEGER AS group_depth,
-       currency, coalesce(named.security_type, 'all') AS security_type, coalesce(named.trade_month, 'all') AS trade_month,
+       currency,
+       coalesce(named.security_type, 'all') AS security_type,
+       coalesce(named.trade_month, 'all') AS trade_month,
        count(DISTINCT isin) AS instruments,
        count(*) AS bars,
        sum(traded_volume)::BIGINT AS traded_volume,

@@ -7,6 +7,7 @@ from barlake.streaming.alerts import PriceAlertsStream
 from barlake.streaming.bursts import TradingBurstsStream
 from barlake.streaming.daily_report import DailyReportStream
 from barlake.streaming.dedupe import DistinctBarsStream
+from barlake.streaming.feed_delays import FeedDelaysStream
 from barlake.streaming.hourly_bars import HourlyBarsStream
 from barlake.streaming.job import StreamJob
 from barlake.streaming.quotes import QuoteBoardStream
@@ -45,5 +46,10 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_bars(PriceAlertsStream, spark, data_dir)
 
 
+def stream_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour of arrival, how far the feed lagged behind the market."""
+    return _follow_bars(FeedDelaysStream, spark, data_dir)
+
+
 def _follow_bars(job_class: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job_class(spark, scratch_folder(spark, "stream")), price_bars(spark, data_dir), "received_at")

@@ -5,6 +5,8 @@ FORMATS = ("csv", "parquet")
 # A snapshot's time pattern needs at least these, or the runs of different days would share a key.
 DAY_DIRECTIVES = ("%Y", "%m", "%d")
 
+# A bar can be delivered several times, as a repeat or a correction; these columns say which bar it is.
+BAR_IDENTITY = ("security_id", "trade_date", "trade_time")
 DAY_KEYS = ("isin", "trade_date")
 PRICE_COLUMNS = ("start_price", "max_price", "min_price", "end_price")
 

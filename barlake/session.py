@@ -1,8 +1,11 @@
-"""Spark sessions and session settings."""
+"""Spark sessions, their settings, and running several actions in one session at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -11,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the actions that run inside the block."""
     before = spark.conf.get(name, None)
+    if before == value:
+        # Another thread may be inside such a block; restoring the setting is then left to it.
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
@@ -39,3 +47,13 @@ def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's tasks fill the cores that another leaves idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

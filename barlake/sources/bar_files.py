@@ -95,5 +95,6 @@ def _reason() -> Column:
 @built_once
 def _typed_columns() -> dict[str, Column]:
     return {
-        name: field_text(F.col(name)) if kind == "string" else F.col(name).try_cast(kind) for name, kind in BAR_TYPES.items()
+        name: field_text(F.col(name)) if kind == "string" else F.col(name).try_cast(kind)
+        for name, kind in BAR_TYPES.items()
     }

@@ -74,11 +74,11 @@ class FolderBucket:
         is_wanted, is_small = has_prefix(key, prefixes), F.col("_metadata.file_size") <= self.whole_file_bytes
         whole = self.spark.read.text(pattern, wholetext=True, recursiveFileLookup=True).where(is_wanted & is_small)
         split = self.spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).where(is_wanted & ~is_small)
-        texts = whole.select(key.alias("object_key"), F.col("value").alias("csv_text"))
+        lines = lines_of_texts(whole.select(key.alias("object_key"), F.col("value").alias("csv_text")), mark_headers)
+        if split.isEmpty():
+            return lines
         blocks = split.select(key.alias("object_key"), F.col("_metadata.file_block_start").alias("block"), "value")
-        return lines_of_texts(texts, mark_headers=mark_headers).unionByName(
-            lines_of_blocks(blocks, mark_headers=mark_headers)
-        )
+        return lines.unionByName(lines_of_blocks(blocks, mark_headers))
 
     def arrivals(self) -> DataFrame:
         """A stream of ``object_key`` and ``csv_text``, with one row for each file as it appears."""

@@ -40,23 +40,17 @@ class DateTable:
         """Whether :meth:`replace_all` has ever run to its end."""
         return storage.is_file(self.spark, storage.join_path(self.path, "_SUCCESS"))
 
-    def dates(self, among: Dates | None = None, holding: str | None = None) -> set[date | None]:
-        """The stored dates, from the names of their folders; with ``holding``, those that have that inner folder."""
-        pattern = self._folders(among) if holding is None else storage.join_path(self._folders(among), holding)
-        paths = storage.matching_paths(self.spark, pattern)
-        values = [path.rpartition(f"/{self.date_column}=")[2].partition("/")[0] for path in paths]
+    def dates(self, among: Dates | None = None) -> set[date | None]:
+        """The dates that have a folder: all of them, or those ``among`` the given ones."""
+        values = [path.rpartition("=")[2] for path in storage.matching_paths(self.spark, self._folders(among))]
         return {None if value == _NULL_FOLDER else date.fromisoformat(value) for value in values}
 
-    def has_rows(self, dates: Dates | None = None) -> bool:
-        """Whether any row is stored, on the given dates or at all."""
-        return storage.matches_any(self.spark, self._folders(dates))
-
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the files of any other."""
-        if not self.has_rows(dates):
+        if not storage.matches_any(self.spark, self._folders(dates)):
             return local_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(self._folders(dates)).select(*self._columns())
+        return reader.parquet(self._folders(dates)).selectExpr(*self._columns())
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -82,7 +76,7 @@ class DateTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Opening files is
         # slow, so even little data is not merged into a single task that would write every date in turn.
-        writer = rows.select(*self._columns()).hint("rebalance", self.date_column).write
+        writer = rows.selectExpr(*self._columns()).hint("rebalance", self.date_column).write
         writer = writer.partitionBy(self.date_column, *self.inner_partitions)
         with overridden(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")

@@ -41,16 +41,16 @@ class Ledger:
         return whole.select(*LEDGER_COLUMNS)
 
     def append(self, lines: DataFrame) -> None:
-        """Add lines, creating the ledger if need be. They go into one file, so all arrive or none."""
+        """Add lines, creating the ledger if need be."""
         place = self._overflow() if storage.is_file(self.spark, self.path) else self.path
-        write_csv(lines.select(*LEDGER_COLUMNS).coalesce(1), place, mode="append")
+        write_csv(lines.select(*LEDGER_COLUMNS), place, mode="append")
 
     def record(self, dates: Iterable[date], processed_at: datetime) -> None:
-        """Add one line per date, with the time of the run that processed it."""
+        """Add one line per date, with the time of the run. They go into one file, so all arrive or none."""
         stamp = processed_at.isoformat(sep=" ", timespec="seconds")
         lines = [(day.isoformat(), stamp) for day in sorted(dates)]
         if lines:
-            self.append(local_table(self.spark, LEDGER_SCHEMA, lines))
+            self.append(local_table(self.spark, LEDGER_SCHEMA, lines).coalesce(1))
 
     def _places(self) -> list[str]:
         return [place for place in (self.path, self._overflow()) if storage.holds_data(self.spark, place)]

@@ -23,6 +23,7 @@ from barlake.functions.csv_text import (
     without_byte_order_mark,
 )
 from barlake.functions.dates import key_date
+from barlake.workspace import staged
 
 LINES_PER_CHUNK = 5_000
 
@@ -31,8 +32,8 @@ Steps = list[dict[str, Column]]
 
 def lines_of_texts(files: DataFrame, mark_headers: bool = False) -> DataFrame:
     """The lines of files that are held whole in ``csv_text``."""
-    chunks = reduce(_with_step, _chunking(_has_separator(files)), files)
-    lines = _spread_if_narrow(chunks, "object_key", "_start").selectExpr("*", "posexplode(_lines) AS (_place, line_text)")
+    chunks = _spread_if_narrow(reduce(_with_step, _chunking(_has_separator(files)), files), "object_key", "_start")
+    lines = chunks.selectExpr("*", "posexplode(_lines) AS (_place, line_text)")
     return _after_header(lines.withColumn("line_no", F.expr("bigint(_start) + _place")), mark_headers)
 
 
@@ -40,15 +41,13 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
     """The lines of files too large for one task, from a text scan that splits them into blocks.
 
     ``raw`` has ``object_key``, the byte offset ``block`` and each LF-ended line as ``value``, in file
-    order. A first pass counts each block's lines and finds each header; no line is shuffled.
+    order. Each block's line count and each file's header are joined back to the lines, none of which is
+    shuffled. The scan is stored first, because a second one could be cut into other blocks if the cluster
+    has changed in size.
     """
     row, text = F.col("_row"), F.col("line_text")
-    scanned = raw.select(
-        "object_key",
-        "block",
-        F.monotonically_increasing_id().alias("_row"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+    places = {"_row": F.monotonically_increasing_id(), "line_text": F.regexp_replace("value", r"\r\z", "")}
+    scanned = staged(raw.withColumns(places).drop("value"), "long-files")
     filled_row = F.when(text != "", row)
     blocks = scanned.groupBy("object_key", "block").agg(
         F.count("*").alias("_lines"),

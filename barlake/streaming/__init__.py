@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-A bar counts however late it comes, so no watermark could ever release anything from Spark's state store.
-These jobs keep their state in tables stored by date instead: a batch reads and rewrites the dates that it
-touches, and all other days rest in storage.
+A bar counts however late it comes, so no watermark on trading time could ever release anything from Spark's
+state store. Jobs that group by trading time keep their state in tables stored by date instead: a batch
+rewrites the dates that it touches, and all other days rest in storage.
 """

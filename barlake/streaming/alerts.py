@@ -13,7 +13,7 @@ from barlake.operators.skew import lookup
 from barlake.schemas import DAY_KEYS
 from barlake.sources.date_table import dates_in
 from barlake.streaming.job import StreamJob
-from barlake.workspace import checkpoint, staged
+from barlake.workspace import checkpoint
 
 _DAY_SCHEMA = "isin string, trade_date date"
 _LEVEL_SCHEMA = f"{_DAY_SCHEMA}, start_price double, first_tick {TICK_TYPE}, last_tick {TICK_TYPE}, bars bigint"
@@ -24,7 +24,7 @@ class PriceAlertsStream(StreamJob):
     """One alert per instrument and day with a price outside ``lower`` to ``upper`` times the previous close.
 
     A late bar can change a close and with it the next day's band. The job therefore keeps each day's
-    distinct prices, and judges them again whenever their previous close may have moved; an alert that no
+    distinct prices, and checks them again whenever their previous close may have moved; an alert that no
     longer holds is withdrawn.
     """
 
@@ -39,13 +39,15 @@ class PriceAlertsStream(StreamJob):
         self.alerts = self.table("alerts", _ALERT_SCHEMA)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.levels.add(price_levels(priced(batch), DAY_KEYS), batch_id)
+        bars = priced(batch)
+        touched = dates_in(bars)
         if not touched:
             return
+        self.levels.add(price_levels(bars, DAY_KEYS), batch_id)
         self._update_closes(touched)
-        days = staged(with_previous_close_since(self.closes.read(), min(touched)), "previous-closes")
+        days = checkpoint(with_previous_close_since(self.closes.read(), min(touched)))
         affected = touched | dates_in(days.where(is_among("previous_date", touched)))
-        self.alerts.replace_dates(checkpoint(self._judge(self.levels.read(affected), days)), also_empty=affected)
+        self.alerts.replace_dates(checkpoint(self._breaches(self.levels.read(affected), days)), also_empty=affected)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -55,11 +57,15 @@ class PriceAlertsStream(StreamJob):
         close = F.max("last_tick")["price"]
         self.closes.replace_dates(days.agg(close.alias("closing_price"), F.count("*").alias("count")))
 
-    def _judge(self, levels: DataFrame, days: DataFrame) -> DataFrame:
+    def _breaches(self, levels: DataFrame, days: DataFrame) -> DataFrame:
         price, base, first = F.col("start_price"), F.col("previous_close"), F.min("first_tick")
         return (
             lookup(levels, days.select(*DAY_KEYS, base), DAY_KEYS, "inner", counts=days)
             .where((price > base * self.upper) | (price < base * self.lower))
             .groupBy(*DAY_KEYS, base)
-            .agg(first["time"].alias("alert_time"), first["price"].alias("alert_price"), F.sum("bars").alias("breaches"))
+            .agg(
+                first["time"].alias("alert_time"),
+                first["price"].alias("alert_price"),
+                F.sum("bars").alias("breaches"),
+            )
         )

@@ -9,10 +9,12 @@ from barlake.functions.dates import at_minute, slot_start
 from barlake.operators.bars import timed
 from barlake.operators.ohlcv import total_volume
 from barlake.schemas import DAY_KEYS
+from barlake.sources.date_table import dates_in
 from barlake.streaming.job import StreamJob
 
 _SPAN_SCHEMA = (
-    "isin string, trade_date date, burst_start timestamp_ntz, burst_end timestamp_ntz, bars bigint, traded_volume bigint"
+    "isin string, trade_date date, burst_start timestamp_ntz, burst_end timestamp_ntz, "
+    "bars bigint, traded_volume bigint"
 )
 
 
@@ -37,7 +39,8 @@ class TradingBurstsStream(StreamJob):
         bars = timed(batch).withColumns(
             {"slot": slot_start(minute, self.gap_minutes), "burst_start": moment, "burst_end": moment, "bars": F.lit(1)}
         )
-        if dates := self.spans.add(_by_slot(bars), batch_id):
+        if dates := dates_in(bars):
+            self.spans.add(_by_slot(bars), batch_id)
             self.bursts.replace_dates(join_spans(_by_slot(self.spans.read(dates)), DAY_KEYS, self.gap_minutes))
 
     def result(self) -> DataFrame:

@@ -7,8 +7,10 @@ from barlake.jobs.settings import ReportSettings
 from barlake.jobs.target import ReportTarget
 from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, with_open_and_close
 from barlake.schemas import DAY_KEYS
+from barlake.session import side_by_side
 from barlake.sources.bar_files import QUARANTINE_SCHEMA
 from barlake.sources.buckets import TableBucket
+from barlake.sources.date_table import dates_in
 from barlake.streaming.job import StreamJob
 from barlake.workspace import checkpoint
 
@@ -22,14 +24,26 @@ class DailyReportStream(StreamJob):
         super().__init__(spark, folder)
         self.target = ReportTarget(spark, folder, settings)
         self.summaries = self.journal("summaries", f"isin string, trade_date date, {PARTIAL_SUMMARY_SCHEMA}")
-        self.quarantine = self.journal("quarantine", QUARANTINE_SCHEMA, "source_date")
+        self.quarantine = self.journal("rejected_lines", QUARANTINE_SCHEMA, "source_date")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         summaries, rejected = FileBars(TableBucket(batch)).summaries(None, self.target.settings)
-        self.quarantine.add(rejected, batch_id)
-        if dates := self.summaries.add(summaries, batch_id):
-            days = with_open_and_close(merge_summaries(self.summaries.read(dates), DAY_KEYS))
-            self.target.merge_report(self.target.store_days(checkpoint(days), dates), min(dates))
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.add(rejected, batch_id),
+            lambda: self._add(summaries, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.target.report.read()
+
+    def _add(self, summaries: DataFrame, batch_id: int) -> None:
+        if dates := dates_in(summaries):
+            self.summaries.add(summaries, batch_id)
+            days = checkpoint(with_open_and_close(merge_summaries(self.summaries.read(dates), DAY_KEYS)))
+            history = self.target.history_with(days, dates)
+            side_by_side(
+                self.spark,
+                lambda: self.target.daily.replace_dates(days),
+                lambda: self.target.merge_report(history, min(dates)),
+            )

@@ -7,6 +7,8 @@ from barlake.functions.dates import at_minute, slot_start
 from barlake.operators.bars import timed
 from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, summarise, with_open_and_close
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, DAY_KEYS, SUMMARY_SCHEMA
+from barlake.session import side_by_side
+from barlake.sources.date_table import dates_in
 from barlake.streaming.job import StreamJob
 
 _HOUR_KEYS = (*DAY_KEYS, "hour_start")
@@ -32,8 +34,13 @@ class HourlyBarsStream(StreamJob):
         day, hour = F.col("trade_date"), slot_start(F.col("minute"), 60)
         is_late = F.col("received_at") > at_minute(day, hour + 60 + self.grace_minutes)
         bars = timed(batch).withColumns({"hour_start": at_minute(day, hour), "is_late": is_late})
-        self.late.add(bars.where("is_late"), batch_id)
-        if dates := self.summaries.add(summarise(bars, [*_HOUR_KEYS, "is_late"]), batch_id):
+        dates, *_ = side_by_side(
+            self.spark,
+            lambda: dates_in(bars),
+            lambda: self.summaries.add(summarise(bars, [*_HOUR_KEYS, "is_late"]), batch_id),
+            lambda: self.late.add(bars.where("is_late"), batch_id),
+        )
+        if dates:
             self.hours.replace_dates(_hours_of(self.summaries.read(dates)))
 
     def result(self) -> DataFrame:
@@ -42,7 +49,8 @@ class HourlyBarsStream(StreamJob):
 
 def _hours_of(summaries: DataFrame) -> DataFrame:
     on_time = ~F.col("is_late")
-    values = {name: F.when(on_time, F.col(name)) for name in ("first_tick", "last_tick", "minimum_price", "maximum_price")}
+    prices = ("first_tick", "last_tick", "minimum_price", "maximum_price")
+    values = {name: F.when(on_time, F.col(name)) for name in prices}
     totals = {name: F.when(on_time, F.col(name)).otherwise(0) for name in ("traded_volume", "bars")}
     counted = summaries.withColumns({**values, **totals, "late_bars": F.when(on_time, 0).otherwise(F.col("bars"))})
     return with_open_and_close(merge_summaries(counted, _HOUR_KEYS, F.sum("late_bars").alias("late_bars")))

@@ -1,7 +1,6 @@
 """The frame that the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +23,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """The stream from which batches are taken: by default, the job's :attr:`columns` of the feed."""
+        return feed.select(*self.columns)
+
     @abstractmethod
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Work one batch of the feed's :attr:`columns` into the stored tables."""
+        """Work one batch into the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -34,7 +37,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the feed, for example with ``processingTime="5 minutes"``."""
-        writer = feed.select(*self.columns).writeStream.foreachBatch(self.take)
+        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.take)
         writer = writer.option("checkpointLocation", join_path(self.folder, "position"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -55,7 +58,6 @@ class StreamJob(ABC):
 class Journal(DateTable):
     """A table to which each batch adds rows under its own number. A repeated batch replaces only those."""
 
-    def add(self, rows: DataFrame, batch_id: int) -> set[date | None]:
-        """Store a batch's rows and return the dates that they touch."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows."""
         self.replace_dates(rows.withColumn("batch_id", F.lit(batch_id)))
-        return self.dates(holding=f"batch_id={batch_id}")

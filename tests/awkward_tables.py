@@ -51,7 +51,7 @@ SCHEMAS = {
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 CODES = ["XX0000000001", "XX0000000002", "xx0000000001", "XX0000000001 ", "XX0000000003\n", "", "Ａ", "\U0001f600"]
-NAMES = ["Plain", " padded ", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "NA", "null", "", "#1", '"', "é€"]
+NAMES = ["Plain", " padded ", 'say "hi", ok', "a\\b\\", "two\nlines", "cr\rlf\r\n", "NA", "null", "", "#1", '"', "é€"]
 TIMES = ["00:00", "00:20", "02:30", "09:00", "09:30", "09:59", "10:00", "10:01", "10:31", "13:00", "16:01", "23:50"]
 ODD_TIMES = [None, "", "9:05", "24:00", "25:61", "09:00\n", "09:00:15", "٠٩:٠٠"]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -3.5, 1 / 3, 1.015, 1e-9, 2.5e7, 100.0, 1.0]
@@ -118,17 +118,22 @@ def _bars(chance: random.Random) -> list[tuple]:
 
 
 def _bar_line(chance: random.Random, header: str, day: str) -> str:
-    odd_numbers = ["", "NA", "NaN", "null", '"NA"', '"7"', "+3", "-0", "1.", ".5", "1e2", " 1", "1d", "inf", "0x1", '"1,5"']
+    odd_numbers = ["", "NA", "NaN", "null", '"NA"', '"7"', "+3", "-0", "1.", ".5", "1e2"]
+    odd_numbers += [" 1", "1d", "inf", "0x1", '"1,5"']
+    odd_codes = ["", "NA", '"A""B"', 'A"B"C', '"A,B"', " A", '"A', 'A"', '"A"B']
     values = {
-        "ISIN": _sometimes(chance, ["", "NA", '"A""B"', 'A"B"C', '"A,B"', " A", '"A', 'A"', '"A"B'], chance.choice("ABC")),
+        "ISIN": _sometimes(chance, odd_codes, chance.choice("ABC")),
         "Date": _sometimes(chance, ["", "null", "2022-01-01", f" {day}", f'"{day}"'], day, 0.05),
         "Time": _sometimes(chance, ["", "9:05", "10:00\r "], chance.choice(TIMES)),
         "TradedVolume": _sometimes(chance, [*odd_numbers, str(2**63), str(2**33)], str(chance.randint(1, 9))),
     }
     names = header.replace('"', "").split(",")
-    fields = [values.get(name, _sometimes(chance, odd_numbers, str(chance.randint(38, 42) / 4), 0.05)) for name in names]
+    fields = [
+        values.get(name, _sometimes(chance, odd_numbers, str(chance.randint(38, 42) / 4), 0.05)) for name in names
+    ]
     line = ",".join(fields)
-    return _sometimes(chance, ["", " ", ",", header, f"{line},", f"{line},x", ",".join(fields[:-1]), ",".join(fields[:4])], line)
+    odd_lines = ["", " ", ",", header, f"{line},", f"{line},x", ",".join(fields[:-1]), ",".join(fields[:4])]
+    return _sometimes(chance, odd_lines, line)
 
 
 def _source_files(chance: random.Random) -> list[tuple]:
@@ -149,7 +154,8 @@ def _source_files(chance: random.Random) -> list[tuple]:
             uploads = [datetime(2022, 6, 1), datetime(2023, 4, 1, 10), datetime(2023, 7, 1, 0, 0, 0, 5)]
             rows.append((place.format(day), chance.choice(uploads), text))
     copied = f"{HEADER}\nA,2022-03-22,09:00,1,1,1,1,1"
-    return rows + [(f"2022-03-22/copy {number}.csv", datetime(2022, 3, 22, 9 - number // 2), copied) for number in range(4)]
+    copies = [(f"2022-03-22/copy {number}.csv", datetime(2022, 3, 22, 9 - number // 2), copied) for number in range(4)]
+    return rows + copies
 
 
 def _broker_files() -> list[tuple]:
@@ -198,18 +204,21 @@ def _ledger_lines(chance: random.Random, first: date, days: int) -> list[tuple]:
 def _job_ledgers(chance: random.Random) -> list[tuple]:
     spans = {"a": 0, "A": 1, "a ": 9, "": 30, "shared": 500, "unused": 5}
     caught_up = [("full", str(date(2022, 2, 1) + timedelta(days=number)), None) for number in range(450)]
-    return caught_up + [(key, *line) for key, days in spans.items() for line in _ledger_lines(chance, date(2022, 3, 1), days)]
+    others = [(key, *line) for key, days in spans.items() for line in _ledger_lines(chance, date(2022, 3, 1), days)]
+    return caught_up + others
 
 
 def _job_configs(chance: random.Random) -> list[tuple]:
     names = HEADER.split(",")
+    odd_names = [None, [], [None], names[1:], [*names[::-1], None, "x"], [None, *names[1:]]]
+    first_dates = ["2022-02-27", "2022-03-03", "2022-03-04", "2022-03-05", "2022-03-06"]
     runs = [datetime(2024, 2, 29, 23, 59, 59, 999_999), datetime(2023, 3, 26, 2, 30), datetime(2023, 3, 4, 5, 6, 7)]
     return [
         (
             number,
             chance.choice([None, "", "a", "A", "a ", "shared", "shared", "full", f"new{number}", f"new{number}"]),
-            _sometimes(chance, ODD_DATE_TEXTS, f"2022-{chance.choice(['02-27', '03-03', '03-04', '03-05', '03-06'])}", 0.2),
-            _sometimes(chance, [None, [], [None], names[1:], [*names[::-1], None, "x"], [None, *names[1:]]], names, 0.3),
+            _sometimes(chance, ODD_DATE_TEXTS, chance.choice(first_dates), 0.2),
+            _sometimes(chance, odd_names, names, 0.3),
             _sometimes(chance, [None, "", "%Y/"], "report_", 0.2),
             _sometimes(chance, [None, "", "yyyyMMdd", "%%Y-%m%m %d:%H%M%S%j$1\\"], "%Y%m%d", 0.3),
             _sometimes(chance, [None, "", "CSV", ".csv", "..csv", "x.parquet", "json"], "parquet", 0.4),
@@ -221,7 +230,8 @@ def _job_configs(chance: random.Random) -> list[tuple]:
 
 def _archive(chance: random.Random) -> list[tuple]:
     stamps = ["20230108_131303", "20230326_023000", "20230230_000000", "20230101_240000", "2023010_1000000"]
-    keys = [*[f"report_{stamp}.parquet" for stamp in stamps], "20230108_131303.parquet", "x_20230108_131303.csv", "2023-01-01"]
+    keys = [f"report_{stamp}.parquet" for stamp in stamps]
+    keys += ["20230108_131303.parquet", "x_20230108_131303.csv", "2023-01-01"]
     return [
         (
             key,

@@ -34,7 +34,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     """Equal column names, types and rows, in any row order; doubles may differ in their last digits."""
     found = actual.toArrow()
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types), found.schema
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for row, wanted in zip(rows_of(found), rows_of(expected), strict=True):
         assert row == wanted or all(map(_is_close, row, wanted)), f"{row} instead of {wanted}"

@@ -87,13 +87,15 @@ def test_broker_files_read_as_with_pythons_codecs_and_csv(spark, request, tables
         for record in python_records(text, separator) if text and len(separator) == 1 else []:
             prices = [attempt(float, record.get(f"{kind}Price")) for kind in ("Start", "Max", "Min", "End")]
             day, volume = attempt(date.fromisoformat, record.get("Date")), attempt(int, record.get("TradedVolume"))
-            expected.append((key, record.get("SecurityDesc"), record.get("ISIN"), day, record.get("Time"), *prices, volume))
+            name, isin, time = map(record.get, ("SecurityDesc", "ISIN", "Time"))
+            expected.append((key, name, isin, day, time, *prices, volume))
     assert rows_of(read_broker_files(spark, data_dir)) == in_order(expected)
 
 
 def test_each_unreadable_broker_file_has_a_reason(spark, awkward_dir):
     quarantined = unreadable_files(decode_files(read_table(spark, awkward_dir, "broker_files")))
-    assert rows_of(quarantined.groupBy("reason").count()) == [("bad_separator", 2), ("undecodable_bytes", 5), ("unknown_encoding", 1)]
+    reasons = dict(rows_of(quarantined.groupBy("reason").count()))
+    assert reasons == {"bad_separator": 2, "undecodable_bytes": 5, "unknown_encoding": 1}
 
 
 def test_a_folder_in_another_dialect_becomes_one_typed_table(spark, tmp_path):

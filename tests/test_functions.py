@@ -45,9 +45,17 @@ def test_percent_change_is_null_without_a_usable_base(apply):
 @pytest.mark.parametrize(
     ("function", "readable", "unreadable"),
     [
-        (numbers.parse_decimal, {"1": 1, "-.5": -0.5, "+2.": 2, "1e2": 100}, [" 1", "1\n", "1,5", "1d", "inf", ".", ""]),
+        (
+            numbers.parse_decimal,
+            {"1": 1, "-.5": -0.5, "+2.": 2, "1e2": 100},
+            [" 1", "1\n", "1,5", "1d", "inf", ".", ""],
+        ),
         (numbers.parse_integer, {"+7": 7, str(-(2**63)): -(2**63)}, [str(2**63), "1.0", " 1", "1e2", "-"]),
-        (dates.parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2022-3-05", "2022-03-05\n", "0000-01-01"]),
+        (
+            dates.parse_date,
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2022-3-05", "2022-03-05\n", "0000-01-01"],
+        ),
         (
             dates.parse_timestamp,
             {"2023-03-26 02:30:00": datetime(2023, 3, 26, 2, 30), "2023-03-26": datetime(2023, 3, 26)},

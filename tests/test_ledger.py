@@ -37,7 +37,8 @@ def target(spark, tmp_path):
 )
 def test_a_run_takes_the_pending_dates_or_three_to_start_with(target, tmp_path, recorded, run_at, taken):
     if recorded is not None:
-        write_files(tmp_path, {"ledger.csv": HEADER + "".join(f"{march(day)}, 2021-04-23 12:33:23\n" for day in recorded)})
+        lines = "".join(f"{march(day)}, 2023-03-26 12:00:00\n" for day in recorded)
+        write_files(tmp_path, {"ledger.csv": HEADER + lines})
     assert target.next_dates(run_at) == list(map(march, taken))
 
 

@@ -49,7 +49,8 @@ def assert_nearly_all_found(pairs, true_pairs):
 
 
 def test_similar_instruments_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
-    assert_nearly_all_found(models.approx_similar_instruments(spark, data_dir), all_similar_pairs(return_matrix(data_dir)))
+    true_pairs = all_similar_pairs(return_matrix(data_dir))
+    assert_nearly_all_found(models.approx_similar_instruments(spark, data_dir), true_pairs)
 
 
 def test_a_large_family_near_the_threshold_is_searched_block_by_block(spark):
@@ -82,7 +83,8 @@ def test_factor_loadings_equal_those_of_a_full_decomposition(spark, data_dir):
 def test_the_factor_is_found_by_iteration_when_the_dates_outnumber_the_block(spark):
     chance = np.random.default_rng(4)
     matrix = pd.DataFrame((chance.normal(size=(26, 40)) + chance.normal(size=40)) / 100, index=map(chr, range(65, 91)))
-    assert_leading_loadings(factor_loadings(daily_series(spark, "daily_return", dict(matrix.iterrows())), block=8), matrix)
+    returns = daily_series(spark, "daily_return", dict(matrix.iterrows()))
+    assert_leading_loadings(factor_loadings(returns, block=8), matrix)
 
 
 def test_prices_that_never_move_load_on_nothing(spark):
@@ -99,17 +101,20 @@ def test_clusters_are_settled_and_tighter_than_a_split_by_mean_hour(spark, data_
     assert found.bars.to_dict() == counts.sum(axis=1).to_dict()
     means = profiles.groupby(found.cluster_no).mean()
     assert set(means.index) <= {0, 1, 2, 3}
-    assert found.centre_distance.to_numpy() == pytest.approx(np.linalg.norm(profiles - means.loc[found.cluster_no].values, axis=1))
+    offsets = profiles - means.loc[found.cluster_no].values
+    assert found.centre_distance.to_numpy() == pytest.approx(np.linalg.norm(offsets, axis=1))
     nearest = np.linalg.norm(profiles.values[:, None] - means.values, axis=2).min(axis=1)
     assert (found.centre_distance <= nearest + 1e-12).mean() >= 0.99
     by_hour = profiles.values[np.argsort(profiles.values @ profiles.columns.values, kind="stable")]
-    assert (found.centre_distance**2).sum() <= sum(len(part) * part.var(axis=0).sum() for part in np.array_split(by_hour, 4)) + 1e-12
+    baseline = sum(len(part) * part.var(axis=0).sum() for part in np.array_split(by_hour, 4))
+    assert (found.centre_distance**2).sum() <= baseline + 1e-12
 
 
 def volume_errors(spark, data_dir) -> tuple[float, float]:
     """Root mean squared log error of the forecasts, and of repeating the last volume, on the held-out days."""
     days = frame(
-        """SELECT isin, trade_date, sum(traded_volume)::BIGINT AS actual_volume, lag(actual_volume) OVER days AS last_volume
+        """SELECT isin, trade_date, sum(traded_volume)::BIGINT AS actual_volume,
+                  lag(actual_volume) OVER days AS last_volume
            FROM price_bars WHERE isin IS NOT NULL AND trade_date IS NOT NULL AND traded_volume > 0
            GROUP BY isin, trade_date WINDOW days AS (PARTITION BY isin ORDER BY trade_date)
            QUALIFY row_number() OVER days > 5 AND trade_date >= '2022-05-16'""",
@@ -119,7 +124,8 @@ def volume_errors(spark, data_dir) -> tuple[float, float]:
     both = days.merge(forecasts)
     assert len(both) == len(days) == len(forecasts)
     assert np.isfinite(np.log(both.predicted_volume)).all()
-    return tuple(math.sqrt((np.log(guess / both.actual_volume) ** 2).mean()) for guess in (both.predicted_volume, both.last_volume))
+    errors = [np.log(guess / both.actual_volume) for guess in (both.predicted_volume, both.last_volume)]
+    return tuple(math.sqrt((error**2).mean()) for error in errors)
 
 
 def test_volume_forecasts_beat_repeating_the_last_volume(spark, data_dir):
@@ -147,7 +153,8 @@ def test_direction_forecasts_are_calibrated_and_rank_as_well_as_the_last_return(
     assert len(both) == len(days) == len(forecasts)
     assert both.probability_up.between(0, 1).all()
     assert ((both.probability_up - both.went_up) ** 2).mean() <= 0.26
-    assert area_under_curve(both.probability_up, both.went_up) >= area_under_curve(-both.last_return, both.went_up) - 0.03
+    baseline = area_under_curve(-both.last_return, both.went_up)
+    assert area_under_curve(both.probability_up, both.went_up) >= baseline - 0.03
 
 
 @pytest.mark.parametrize(
@@ -247,7 +254,8 @@ def test_planted_splits_are_undone_and_bad_prints_and_crashes_are_left(spark):
         ("I6", march(31), 10.0),
     ]
     first = adjusted.where("isin = 'I0' AND trade_date = '2022-03-01'").first()
-    assert (first.adjusted_close, first.adjusted_volume) == pytest.approx((first.closing_price / 10, first.traded_volume * 10))
+    assert first.adjusted_close == pytest.approx(first.closing_price / 10)
+    assert first.adjusted_volume == pytest.approx(first.traded_volume * 10)
     assert {row.isin for row in adjusted.where("abs(adjusted_change_pct) > 10").collect()} == {"I3", "I4", "I5", "I7"}
 
 

@@ -16,6 +16,8 @@ from barlake.jobs.report_job import ReportJob
 from barlake.jobs.settings import ReportSettings
 from barlake.jobs.target import ReportTarget
 from barlake.sources.buckets import FolderBucket
+from barlake.sources.date_table import DateTable
+from barlake.sources.ledger import Ledger
 from tests.builders import bar_file, files_below, flat_bars, march, write_files
 from tests.comparison import rows_of
 
@@ -88,7 +90,16 @@ def test_filling_a_hole_repairs_the_next_day_and_rewrites_no_other(table_job):
     assert untouched <= files_below(report)
 
 
-@pytest.mark.parametrize("failing_step", ["store_days", "merge_report", "write_snapshot"])
+@pytest.mark.parametrize(
+    "failing_step",
+    [
+        (DateTable, "replace_dates"),
+        (ReportTarget, "merge_report"),
+        (ReportTarget, "write_snapshot"),
+        (Ledger, "append"),
+    ],
+    ids=lambda step: step[1],
+)
 def test_a_run_that_fails_is_completed_by_the_next(table_job, monkeypatch, failing_step):
     def fail(*_):
         raise OSError("storage is gone")
@@ -96,7 +107,7 @@ def test_a_run_that_fails_is_completed_by_the_next(table_job, monkeypatch, faili
     target = table_job.target
     table_job.run(at(6))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
-        patch.setattr(target, failing_step, fail)
+        patch.setattr(*failing_step, fail)
         table_job.run(at(7))
     restart = table_job.run(at(8))
 
@@ -173,11 +184,12 @@ def test_a_table_must_have_every_bound_column(table_job):
 
 def test_the_command_line_runs_the_job_from_a_settings_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    settings = {"src_file_extract_date": "2022-03-22", "trg_key": "r", "trg_key_date_format": "%Y%m%d", "trg_format": "csv"}
-    (tmp_path / "job.json").write_text(json.dumps(settings))
-    places = [str(tmp_path / "job.json"), "--source", write_files(tmp_path / "in", FILES), "--target", str(tmp_path / "out")]
+    settings = tmp_path / "job.json"
+    target = {"trg_key": "r", "trg_key_date_format": "%Y%m%d", "trg_format": "csv"}
+    settings.write_text(json.dumps({"src_file_extract_date": "2022-03-22", "target": target}))
+    places = ["--source", write_files(tmp_path / "in", FILES), "--target", str(tmp_path / "out")]
 
-    cli.main(["run", *places, "--run-at", "2023-03-27 06:00"])
+    cli.main(["run", str(settings), *places, "--run-at", "2023-03-27 06:00"])
 
     assert spark.read.csv(str(tmp_path / "out" / "r20230327.csv"), header=True).count() == 3
 

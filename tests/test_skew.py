@@ -21,7 +21,8 @@ def lopsided(spark, setting):
     """6,000 rows: a third under one key, a third under none. Joins and shuffles run as they would at scale."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return spark.range(6000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key", "id")
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key"
+    return spark.range(6000, numPartitions=8).selectExpr(key, "id")
 
 
 def largest_task_share(rows) -> float:
@@ -70,4 +71,5 @@ def test_components_span_long_chains_rings_and_stars(spark):
     chain, ring, star = nodes[:500], nodes[500:520], nodes[520:]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *[(star[0], leaf) for leaf in star]]
     roots = component_roots(local_table(spark, "a int, b int", edges + edges[:9]))
-    assert rows_of(roots) == sorted((node, min(part)) for part in (chain, ring, star) for node in part if node != min(part))
+    expected = [(node, min(part)) for part in (chain, ring, star) for node in part if node != min(part)]
+    assert rows_of(roots) == sorted(expected)

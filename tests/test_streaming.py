@@ -93,4 +93,5 @@ def test_the_report_follows_real_files_as_they_appear(spark, tmp_path):
     job.catch_up(bucket.arrivals())
 
     assert rows_of(job.result()) == [("A", march(23), 3.0, 3.0, 3.0, 3.0, 1, 50.0)]
-    assert rows_of(job.quarantine.read().select("object_key", "line_no", "reason")) == [("2022-03-21_late.csv", 3, "bad_price")]
+    rejected = job.quarantine.read().select("object_key", "line_no", "reason")
+    assert rows_of(rejected) == [("2022-03-21_late.csv", 3, "bad_price")]
