@@ -10,7 +10,7 @@ from barlake.functions.building import is_among
 from barlake.jobs.settings import ReportSettings
 from barlake.operators.ledgers import pending_days, starting_days
 from barlake.operators.report import report_rows, with_previous_close_since
-from barlake.operators.versions import DELETED, UNCHANGED, compare_versions
+from barlake.operators.versions import DELETED, INSERTED, UNCHANGED, compare_versions
 from barlake.schemas import DAILY_SCHEMA, DAY_KEYS, REPORT_COLUMNS, REPORT_SCHEMA
 from barlake.sources.bar_files import line_quarantine
 from barlake.sources.date_table import DateTable, dates_in
@@ -87,9 +87,12 @@ class ReportTarget:
         later rows are compared too. Only dates with a difference are rewritten. Returns the rows that
         differ, each with its ``action``.
         """
-        reported = self.report.dates()
-        since = since if reported else self.settings.first_date
-        stored = self.report.read([day for day in reported if day >= since])
+        if not self.report.is_complete():
+            rows = checkpoint(self.report_since(history, self.settings.first_date))
+            self.report.replace_all(rows)
+            return rows.withColumn("action", F.lit(INSERTED))
+
+        stored = self.report.read([day for day in self.report.dates() if day >= since])
         compared = checkpoint(compare_versions(stored, self.report_since(history, since), DAY_KEYS))
         changes = compared.where(F.col("action") != UNCHANGED)
         if affected := dates_in(changes):

@@ -47,9 +47,9 @@ def _is_close(value, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    def place(value):
+    def place(value, digits):
         if value is None or value != value:
             return (1 if value is None else 2,)
-        return (0, float(f"{value:.8g}") if isinstance(value, float) else value)
+        return (0, float(f"{value:.{digits}g}") if isinstance(value, float) else value)
 
-    return tuple(map(place, row))
+    return [place(value, 8) for value in row], [place(value, 17) for value in row if isinstance(value, float)]
