@@ -4,7 +4,7 @@ Nothing here passes through a zoned timestamp, so results are the same in every
 also in the hour that daylight saving skips.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def key_date(object_key: Column) -> Column:
     return parse_date(F.substring(object_key, 1, 10))
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant. ``lit`` fails before the year 1000, where a corrupt bar can well lie."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A clock time as a zone-free constant. ``lit`` would attach the machine's zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -80,6 +85,11 @@ def at_minute(day: Column, minute: Column) -> Column:
     return F.timestamp_add("MINUTE", minute, day.cast("timestamp_ntz"))
 
 
+def minutes_between(first_day: Column, first_minute: Column, last_day: Column, last_minute: Column) -> Column:
+    """The minutes from one day and minute to another, on a clock without daylight saving."""
+    return F.datediff(last_day, first_day).cast("bigint") * MINUTES_PER_DAY + last_minute - first_minute
+
+
 def horizon_date(run_at: Column, months_behind: int = MONTHS_BEHIND) -> Column:
     """The last day that a run may process. A year before 29 February is 28 February."""
     return F.add_months(run_at.cast("date"), -months_behind)

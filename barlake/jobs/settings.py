@@ -121,6 +121,11 @@ class ReportSettings:
         """The bar prices that give the open and the close."""
         return PriceRoles(self.opening_role, self.closing_role)
 
+    @property
+    def extension(self) -> str:
+        """The end of each snapshot's key."""
+        return f".{self.file_format.removeprefix('.')}"
+
     @property
     def published_names(self) -> list[str]:
         """The report's column names as they are published, in order."""
@@ -131,7 +136,7 @@ class ReportSettings:
         stamp = self.time_pattern
         for directive, (name, width) in TIME_DIRECTIVES.items():
             stamp = stamp.replace(directive, f"{getattr(run_at, name):0{width}}")
-        return f"{self.snapshot_prefix}{stamp}.{self.file_format.removeprefix('.')}"
+        return f"{self.snapshot_prefix}{stamp}{self.extension}"
 
     def _rules(self) -> dict[str, bool]:
         names = self.published_names

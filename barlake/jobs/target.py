@@ -13,10 +13,11 @@ from barlake.operators.report import report_rows, with_previous_close_since
 from barlake.operators.versions import DELETED, INSERTED, UNCHANGED, compare_versions
 from barlake.schemas import DAILY_SCHEMA, DAY_KEYS, REPORT_COLUMNS, REPORT_SCHEMA
 from barlake.sources.bar_files import line_quarantine
+from barlake.sources.buckets import key_below
 from barlake.sources.date_table import DateTable, dates_in
-from barlake.sources.formats import read_as_named, write_as_named
+from barlake.sources.formats import read_together, write_as_named
 from barlake.sources.ledger import Ledger
-from barlake.sources.storage import holds_data, join_path
+from barlake.sources.storage import holds_data, join_path, names_in
 from barlake.sources.tables import local_table
 from barlake.workspace import checkpoint
 
@@ -58,13 +59,27 @@ class ReportTarget:
         write_as_named(self._as_published(report), path, "errorifexists" if holds_data(self.spark, path) else "append")
         return key
 
-    def read_snapshot(self, key: str | None) -> DataFrame:
-        """The rows of a snapshot; none for a run that wrote none."""
+    def snapshot_keys(self) -> list[str]:
+        """The keys of the published snapshots, which lie side by side unless the time pattern holds a slash."""
+        parent, slash, start = self.settings.snapshot_prefix.rpartition("/")
+        names = names_in(self.spark, join_path(self.folder, parent))
+        return sorted(
+            parent + slash + name for name in names if name.startswith(start) and name.endswith(self.settings.extension)
+        )
+
+    def read_snapshots(self, keys: Collection[str]) -> DataFrame:
+        """The rows of the given snapshots, each with its ``snapshot_key``: an archive to audit or merge."""
         nothing = self._as_published(local_table(self.spark, REPORT_SCHEMA))
-        if key is None:
-            return nothing
+        if not keys:
+            return nothing.select(F.lit("").alias("snapshot_key"), "*")
+        rows = read_together(self.spark, [join_path(self.folder, key) for key in keys], nothing.schema)
+        key = F.regexp_replace(key_below(self.spark, self.folder), "/[^/]*$", "")
         # CSV cannot tell an empty instrument code from null, but a report never holds a null one.
-        return read_as_named(self.spark, join_path(self.folder, key), nothing.schema).fillna("")
+        return rows.select(key.alias("snapshot_key"), "*").fillna("")
+
+    def read_snapshot(self, key: str | None) -> DataFrame:
+        """The rows of one snapshot; none for a run that wrote none."""
+        return self.read_snapshots([key] if key else []).drop("snapshot_key")
 
     def publish(self, report: DataFrame, dates: Collection[date], run_at: datetime) -> str | None:
         """Write a snapshot and, only once that has succeeded, record its dates. No dates write nothing."""

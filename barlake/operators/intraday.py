@@ -10,7 +10,7 @@ from datetime import time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import MINUTES_PER_DAY, at_minute, clock_text, minute_of_day, slot_start
+from barlake.functions.dates import at_minute, clock_text, minute_of_day, minutes_between, slot_start
 from barlake.operators.bars import priced, timed, traded, without_nan
 from barlake.operators.instruments import market_days
 from barlake.operators.ohlcv import summarise, summarise_series, with_open_and_close
@@ -119,11 +119,11 @@ def prices_as_of(bars: DataFrame, fixings: Sequence[time]) -> DataFrame:
         .withColumn("day_no", F.floor(fixing_no / per_day))
     )
     fixing_minute = F.get(F.lit(fixing_minutes), (fixing_no % per_day).cast("int"))
-    days_apart = F.datediff("fixing_date", "trade_date").cast("bigint")
+    fixing, bar = (F.col("fixing_date"), fixing_minute), (F.col("trade_date"), F.col("minute"))
     return join_by_date(valid, days.select("day_no", F.col("trade_date").alias("fixing_date")), "day_no").select(
         "isin",
-        at_minute(F.col("fixing_date"), fixing_minute).alias("fixing_at"),
+        at_minute(*fixing).alias("fixing_at"),
         "price",
-        at_minute(F.col("trade_date"), F.col("minute")).alias("priced_at"),
-        (days_apart * MINUTES_PER_DAY + fixing_minute - F.col("minute")).alias("age_minutes"),
+        at_minute(*bar).alias("priced_at"),
+        minutes_between(*bar, *fixing).alias("age_minutes"),
     )

@@ -1,8 +1,8 @@
 """Row numbers and exact medians, without a window that would hold a table or a huge group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import lookup
@@ -39,11 +39,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     )
 
 
-def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each group's exact ``median`` to its rows, for groups of any size. Keys and values are not null."""
+def with_group_median(
+    rows: DataFrame, keys: Sequence[str], value: str, further: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add each group's exact ``median``, and any further aggregates, to its rows.
+
+    Groups may be of any size. Keys and values must not be null.
+    """
     numbered = number_rows(rows, [*keys, value])
     ends = F.min("row_no") + F.max("row_no")
-    groups = numbered.groupBy(*keys).agg(F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("middle"))
-    middles = staged(groups.select(F.explode("middle").alias("row_no")), "middles")
-    medians = numbered.join(middles, "row_no", "left_semi").groupBy(*keys).agg(F.median(value).alias("median"))
-    return lookup(numbered.drop("row_no"), staged(medians, "medians"), keys)
+    middle = F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1))
+    figures = [figure.alias(name) for name, figure in {"_middle": middle, **(further or {})}.items()]
+    groups = staged(numbered.groupBy(*keys).agg(*figures), "groups")
+    middle_rows = numbered.join(groups.select(F.explode("_middle").alias("row_no")), "row_no", "left_semi")
+    medians = middle_rows.groupBy(*keys).agg(F.median(value).alias("median"))
+    return lookup(numbered.drop("row_no"), staged(medians.join(groups.drop("_middle"), list(keys)), "medians"), keys)

@@ -7,7 +7,7 @@ from barlake.functions.dates import is_clock_time
 from barlake.functions.numbers import is_finite, is_finite_positive, nan_to_null
 from barlake.operators.bars import has_day_keys, keyed
 from barlake.operators.numbering import with_group_median
-from barlake.operators.report import daily_bars
+from barlake.operators.ohlcv import tick
 from barlake.operators.skew import ROWS_PER_SLICE, lookup
 from barlake.schemas import DAY_KEYS, PRICE_COLUMNS
 from barlake.workspace import staged
@@ -52,23 +52,24 @@ def spikes(bars: DataFrame, factor: float = 2.0, min_bars: int = 5, window_rows:
     """
     price, median, count = F.col("start_price"), F.col("median"), F.col("count")
     usable = keyed(bars).where(is_finite(price)).select(*DAY_KEYS, "trade_time", price)
-    suspect_days = staged(
-        daily_bars(usable.withColumns({"min_price": price, "max_price": price, "traded_volume": F.lit(0)}))
-        .where((F.col("bars") >= min_bars) & (F.col("maximum_price") > F.col("minimum_price") * factor))
-        .select(*DAY_KEYS, "opening_price", "closing_price", F.col("bars").alias("count")),
-        "suspect-days",
+    days = usable.groupBy(*DAY_KEYS).agg(
+        F.count("*").alias("count"), (F.max(price) > F.min(price) * factor).alias("is_wide")
     )
+    suspect_days = staged(days.where((count >= min_bars) & F.col("is_wide")).drop("is_wide"), "suspect-days")
     suspects = lookup(usable, suspect_days, DAY_KEYS, "inner", counts=suspect_days)
 
-    is_heavy = count > window_rows
-    measured = suspects.where(~is_heavy).withColumn("median", F.median(price).over(Window.partitionBy(*DAY_KEYS)))
+    place, day, is_heavy = tick(F.col("trade_time"), price), Window.partitionBy(*DAY_KEYS), count > window_rows
+    ends = {"first_tick": F.min(place), "last_tick": F.max(place)}
+    figures = {**ends, "median": F.median(price)}
+    measured = suspects.where(~is_heavy).withColumns({name: figure.over(day) for name, figure in figures.items()})
     if not suspect_days.where(is_heavy).isEmpty():
-        measured = measured.unionByName(with_group_median(suspects.where(is_heavy), DAY_KEYS, "start_price"))
+        heavy = with_group_median(suspects.where(is_heavy), DAY_KEYS, "start_price", ends)
+        measured = measured.unionByName(heavy)
     return measured.where((median > 0) & ((price > median * factor) | (price < median / factor))).select(
         *usable.columns,
         median.alias("day_median"),
-        (price == F.col("opening_price")).alias("sets_open"),
-        (price == F.col("closing_price")).alias("sets_close"),
+        (price == F.col("first_tick.price")).alias("sets_open"),
+        (price == F.col("last_tick.price")).alias("sets_close"),
     )
 
 

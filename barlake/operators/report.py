@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.errors import require_columns
 from barlake.functions.building import built_once
-from barlake.functions.dates import periods_of
+from barlake.functions.dates import date_literal, periods_of
 from barlake.functions.numbers import percent_change, round_to_hundredths
 from barlake.operators.bars import corrected, keyed
 from barlake.operators.ohlcv import START_PRICES, PriceRoles, summarise_series, total_volume, with_open_and_close
@@ -44,7 +44,7 @@ def with_previous_close_since(daily: DataFrame, since: date) -> DataFrame:
     Earlier days shrink to each instrument's last one before the shuffle, so a run that adds one day
     does not move the whole history.
     """
-    is_recent = F.col("trade_date") >= since
+    is_recent = F.col("trade_date") >= date_literal(since)
     carried = (
         daily.where(~is_recent)
         .groupBy("isin")

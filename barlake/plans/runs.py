@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,10 +104,8 @@ def scheduled_runs_log(spark: SparkSession, data_dir: str) -> DataFrame:
             for number, run in runs.items()
         ],
     )
-    snapshots = [
-        target.read_snapshot(run.snapshot_key).withColumn("run_no", F.lit(number)) for number, run in runs.items()
-    ]
-    logged = log.join(_totals(reduce(DataFrame.unionByName, snapshots), "run_no"), "run_no", "left").fillna(0)
+    published = _totals(target.read_snapshots(target.snapshot_keys()), "snapshot_key")
+    logged = log.join(published, "snapshot_key", "left").fillna(0)
     return logged.select(*log.columns[:-1], "report_rows", "traded_volume", "snapshot_key")
 
 

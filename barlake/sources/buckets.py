@@ -70,10 +70,13 @@ class FolderBucket:
         if not prefixes or not storage.matches_any(self.spark, pattern):
             return lines_of_texts(local_table(self.spark, FILES_SCHEMA))
 
+        with storage.reading_patterns(self.spark):
+            whole = self.spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
+            split = self.spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
         key = key_below(self.spark, self.root)
         is_wanted, is_small = has_prefix(key, prefixes), F.col("_metadata.file_size") <= self.whole_file_bytes
-        whole = self.spark.read.text(pattern, wholetext=True, recursiveFileLookup=True).where(is_wanted & is_small)
-        split = self.spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).where(is_wanted & ~is_small)
+        whole, split = whole.where(is_wanted & is_small), split.where(is_wanted & ~is_small)
+
         lines = lines_of_texts(whole.select(key.alias("object_key"), F.col("value").alias("csv_text")), mark_headers)
         if split.isEmpty():
             return lines

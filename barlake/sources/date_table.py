@@ -50,10 +50,14 @@ class DateTable:
         if not storage.matches_any(self.spark, self._folders(dates)):
             return local_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(self._folders(dates)).selectExpr(*self._columns())
+        with storage.reading_patterns(self.spark):
+            return reader.parquet(self._folders(dates)).selectExpr(*self._columns())
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A folder that holds anything but this table's dates is refused."""
+        for name in storage.names_in(self.spark, self.path):
+            if not name.startswith(f"{self.date_column}="):
+                raise FileExistsError(f"{self.path} holds {name}, which replacing the table would destroy")
         self._write(rows, "static")
 
     def replace_dates(self, rows: DataFrame, also_empty: Dates = ()) -> None:

@@ -42,14 +42,14 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.csv(path, mode=mode, emptyValue=empty, nullValue=empty)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """Read CSV as :func:`write_csv` writes it; without a schema every column is text.
 
     A header that differs from the schema, or a value that does not fit its type, fails the read.
     """
     mode = "PERMISSIVE" if schema is None else "FAILFAST"
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode=mode)
-    return reader.csv(literal_glob(path), schema)
+    return reader.csv(list(map(literal_glob, paths)), schema)
 
 
 def write_as_named(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -62,9 +62,14 @@ def write_as_named(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_as_named(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_as_named` wrote."""
-    if format_of(path) == "csv":
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(literal_glob(path))
+    return read_together(spark, [path], schema)
+
+
+def read_together(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read several tables of one format and schema in a single scan."""
+    if format_of(paths[0]) == "csv":
+        return read_csv(spark, paths, schema)
+    return spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
 
 def write_in_order(rows: DataFrame, path: str, order: Sequence[str]) -> None:

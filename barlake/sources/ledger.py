@@ -33,7 +33,7 @@ class Ledger:
 
     def lines(self) -> DataFrame:
         """Every line as text, exactly as written; none if there is no ledger."""
-        parts = [read_csv(self.spark, place) for place in self._places()]
+        parts = [read_csv(self.spark, [place]) for place in self._places()]
         for part in parts:
             require_columns(part.columns, ["source_date"], f"the ledger {self.path}")
         nothing = local_table(self.spark, LEDGER_SCHEMA)

@@ -1,10 +1,13 @@
 """Questions about single paths, answered by the file system that Spark itself would use."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from barlake.session import overridden
+
 
 def join_path(folder: str, key: str) -> str:
     """The path of ``key`` inside ``folder``."""
@@ -21,6 +24,11 @@ def any_of_glob(names: Iterable[str]) -> str:
     return "{" + ",".join(map(literal_glob, names)) + "}"
 
 
+def reading_patterns(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark does not look for a streaming sink's log below a pattern, fail, and log the failure."""
+    return overridden(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, target = _resolve(spark, path)
@@ -49,9 +57,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without markers and unfinished writes; none if it is absent.
+
+    Unlike Hadoop's patterns, this copes with a colon, which the time stamp in a snapshot's key may hold.
+    """
+    file_system, target = _resolve(spark, folder)
+    for status in file_system.listStatus(target) if file_system.exists(target) else []:
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file, or a folder with more in it than markers and unfinished writes."""
-    return is_file(spark, path) or matches_any(spark, join_path(literal_glob(path), "[!_.]*"))
+    """Whether the path is a file, or a folder with something in it."""
+    return is_file(spark, path) or any(names_in(spark, path))
 
 
 def _glob(spark: SparkSession, pattern: str):

@@ -1,9 +1,11 @@
 """How far the live feed lags behind the market."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import MINUTES_PER_DAY, at_minute, slot_start
+from barlake.functions.dates import at_minute, date_literal, minutes_between, slot_start
 from barlake.operators.bars import timed
 from barlake.schemas import DAY_KEYS
 from barlake.streaming.job import StreamJob
@@ -33,9 +35,9 @@ class FeedDelaysStream(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         day, minute = F.col("received_at").cast("date"), F.hour("received_at") * 60 + F.minute("received_at")
-        delay = F.datediff(day, "trade_date").cast("bigint") * MINUTES_PER_DAY + minute - F.col("minute")
-        # Watermarks need a zoned timestamp. Reading the stamp as UTC keeps daylight saving out of it.
-        instant = F.timestamp_seconds((F.unix_date(day).cast("bigint") * MINUTES_PER_DAY + minute) * 60)
+        delay = minutes_between(F.col("trade_date"), F.col("minute"), day, minute)
+        # Watermarks need a zoned timestamp after 1970. Counting from the calendar's first day always gives one.
+        instant = F.timestamp_seconds(minutes_between(date_literal(date.min), F.lit(0), day, minute) * 60)
         stamps = {"received_date": day, "received_hour": at_minute(day, slot_start(minute, 60)), "instant": instant}
         return (
             timed(feed)

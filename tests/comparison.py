@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and Python's."""
 
 import math
 from collections.abc import Iterable
@@ -19,6 +19,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(with_shared_parts(statement)).arrow())
 
 
+def python_decode(data: bytes, encoding: str) -> str | None:
+    """The text by Python's strict codecs, else ``None``. UTF-16 must start with a byte-order mark."""
+    if encoding == "utf-16" and data[:2] not in (b"\xff\xfe", b"\xfe\xff"):
+        return None
+    try:
+        return data.decode(encoding)
+    except UnicodeDecodeError:
+        return None
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, :func:`in_order`."""
     columns = (table.toArrow() if isinstance(table, DataFrame) else table).columns

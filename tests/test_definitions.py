@@ -1,5 +1,7 @@
 """Each query against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barlake.plans.catalog import all_queries
@@ -7,10 +9,26 @@ from barlake.plans.definitions import defined_queries, definition
 from tests.comparison import assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("name", defined_queries())
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_query_returns_what_its_sql_states(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def compare_with_sql(spark, data_dir, name):
     expected = run_sql(definition(name), data_dir)
     assert expected.num_rows > 0
     assert_same_table(all_queries()[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_dir, sample_dir, request):
+    """Start the selected cases a few at a time; on small tables a single query leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+    cases = {item: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item: pool.submit(compare_with_sql, spark, folders[case["tables"]], case["name"])
+        for item, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_returns_what_its_sql_states(comparisons, request, tables, name):
+    comparisons[request.node].result()

@@ -19,9 +19,8 @@ from barlake.sources.formats import read_as_named, write_as_named
 from barlake.sources.inference import combined_table
 from barlake.sources.tables import local_table, read_table
 from tests.awkward_tables import BOM
-from tests.builders import march
-from tests.comparison import assert_same_table, in_order, rows_of
-from tests.test_functions import python_decode
+from tests.builders import march, write_files
+from tests.comparison import assert_same_table, in_order, python_decode, rows_of
 
 hard_text = st.one_of(st.text(min_size=1), st.text(f' ,"\\\r\n\t#\0a{BOM}', min_size=1))
 any_row = st.tuples(hard_text, st.floats(allow_nan=False), st.integers(-(2**63), 2**63 - 1), st.dates(), hard_text)
@@ -132,6 +131,13 @@ def test_a_date_table_replaces_and_empties_only_the_dates_it_is_told(spark, tmp_
     assert table.read([]).isEmpty()
 
 
+def test_a_date_table_does_not_replace_a_folder_of_other_files(spark, tmp_path):
+    table = DateTable(spark, write_files(tmp_path, {"notes.txt": "keep"}), "trade_date date, n int")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        table.replace_all(local_table(spark, table.schema))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_corrections_merge_to_the_same_table_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     bars = read_table(spark, awkward_dir, "price_bars").where("trade_date < '2022-03-15' OR trade_date IS NULL")
     at_once, piecemeal = (CorrectedBars(spark, str(tmp_path / name)) for name in ("once", "pieces"))

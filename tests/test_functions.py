@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlake.functions import csv_text, dates, numbers
 from barlake.functions.encodings import ENCODINGS, try_decode
 from barlake.sources.tables import local_table
+from tests.comparison import python_decode
 
 
 @pytest.fixture(scope="session")
@@ -117,15 +118,6 @@ def test_second_line_search_agrees_with_splitting(apply, texts):
     assert apply(csv_text.has_second_line, "string", texts) == [count > 1 for count in counts]
 
 
-def python_decode(data: bytes, encoding: str) -> str | None:
-    if encoding == "utf-16" and data[:2] not in (b"\xff\xfe", b"\xfe\xff"):
-        return None
-    try:
-        return data.decode(encoding)
-    except UnicodeDecodeError:
-        return None
-
-
 @given(st.lists(st.binary(max_size=6), min_size=20), st.lists(st.text(max_size=4), min_size=5))
 def test_decoding_is_as_strict_as_pythons(apply, noise, texts):
     samples = [mark + data for data in noise for mark in (b"", b"\xff\xfe", b"\xfe\xff")]

@@ -70,8 +70,9 @@ def test_successive_runs_publish_the_rows_of_a_full_recompute_once(file_job, tmp
 
     assert first.dates == tuple(map(march, range(21, 24)))
     assert second.dates == tuple(map(march, range(24, 28)))
-    snapshots = [job.target.read_snapshot(run.snapshot_key) for run in (first, second)]
-    assert changes(snapshots[0].union(snapshots[1])) == changes(job.target.report.read()) == CHANGES
+    archive = job.target.read_snapshots(job.target.snapshot_keys())
+    assert changes(archive) == changes(job.target.report.read()) == CHANGES
+    assert rows_of(archive.groupBy("snapshot_key").count()) == [(first.snapshot_key, 3), (second.snapshot_key, 3)]
 
     written = files_below(job.target.folder)
     assert job.run(at(8)).dates == ()
@@ -101,7 +102,7 @@ def test_filling_a_hole_repairs_the_next_day_and_rewrites_no_other(table_job):
     ids=lambda step: step[1],
 )
 def test_a_run_that_fails_is_completed_by_the_next(table_job, monkeypatch, failing_step):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("storage is gone")
 
     target = table_job.target
@@ -123,6 +124,13 @@ def test_an_earlier_snapshot_is_never_replaced(table_job):
     assert table_job.target.next_dates(at(6))[0] == march(24)
 
 
+def test_the_remains_of_a_failed_write_do_not_block_a_snapshot(table_job):
+    key = SETTINGS.snapshot_key(at(6))
+    Path(table_job.target.folder, key, "_temporary").mkdir(parents=True)
+    assert table_job.run(at(6)).snapshot_key == key
+    assert table_job.target.read_snapshot(key).count() == 3
+
+
 def test_dates_without_files_are_recorded_without_a_snapshot(file_job):
     job = file_job({}, replace(SETTINGS, required_columns=("ISIN",)))
     run = job.run(at(6))
@@ -165,13 +173,14 @@ def test_source_columns_and_outputs_take_the_configured_names(file_job):
         SETTINGS,
         source_names={"isin": "Code", "start_price": "Px.First"},
         output_names={"isin": "ISIN", "change_prev_close_pct": "change.prev_%"},
+        snapshot_prefix="out/daily_",
         time_pattern="%Y-%m-%d %H:%M",
         file_format="csv",
     )
     job = file_job({"2022-03-22.csv": "Date,Px.First,Code\n2022-03-22,3,A\n"}, settings)
     run = job.run(at(6))
 
-    assert run.snapshot_key == "daily_report_2023-03-27 06:00.csv"
+    assert job.target.snapshot_keys() == [run.snapshot_key] == ["out/daily_2023-03-27 06:00.csv"]
     published = job.target.read_snapshot(run.snapshot_key)
     assert (published.columns[0], published.columns[-1]) == ("ISIN", "change.prev_%")
     assert rows_of(published) == [("A", march(22), 3.0, 3.0, None, None, 0, None)]

@@ -1,5 +1,7 @@
 """Streams must reach the same result in any arrival order, and through a crash."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -61,6 +63,12 @@ def test_a_late_bar_withdraws_the_next_days_alert(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_a_bar_with_an_absurdly_early_date_does_not_stop_the_alerts(spark, tmp_path):
+    job = PriceAlertsStream(spark, str(tmp_path))
+    job.take(flat_bars(spark, [("A", date.min, "09:00", 1.0, 1), ("A", march(1), "09:00", 2.0, 1)]), 0)
+    assert job.result().count() == 1
+
+
 def test_a_late_bar_joins_two_bursts_across_midnight(spark, tmp_path):
     job = TradingBurstsStream(spark, str(tmp_path))
     job.take(flat_bars(spark, [("A", march(1), "23:30", 1.0, 1), ("A", march(2), "00:30", 1.0, 2)]), 0)
