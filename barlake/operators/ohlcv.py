@@ -118,7 +118,7 @@ def _extremes_and_totals() -> tuple[Column, ...]:
 
 @built_once
 def _minute_if_packable(roles: PriceRoles) -> Column:
-    """A bar packs if its time is a clock time and each of its prices is missing or lies on the grid."""
+    """A bar packs if its time is a clock time and each of its prices is missing or has at most six decimals."""
     on_grid = F.lit(True)
     for price in map(F.col, sorted({roles.opening, roles.closing})):
         steps = F.rint(price * _PRICE_STEPS)

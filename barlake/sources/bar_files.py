@@ -35,8 +35,8 @@ def parse_bar_lines(lines: DataFrame, headers: Mapping[str, str] = BAR_HEADERS)
     which would let one stray line alter another day), ``bad_price`` or ``bad_volume``. Missing values
     never reject a line.
     """
-    judged = with_named_fields(with_fields(lines.where(_IS_DATED)), headers).withColumn("reason", _reason())
-    return judged.withColumns(_typed_columns()).selectExpr(*QUARANTINE_COLUMNS, "header", *BAR_COLUMNS)
+    checked = with_named_fields(with_fields(lines.where(_IS_DATED)), headers).withColumn("reason", _reason())
+    return checked.withColumns(_typed_columns()).selectExpr(*QUARANTINE_COLUMNS, "header", *BAR_COLUMNS)
 
 
 def read_bar_lines(

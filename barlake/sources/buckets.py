@@ -85,7 +85,9 @@ class FolderBucket:
 
     def arrivals(self) -> DataFrame:
         """A stream of ``object_key`` and ``csv_text``, with one row for each file as it appears."""
-        files = self.spark.readStream.text(storage.literal_glob(self.root), wholetext=True, recursiveFileLookup=True)
+        # By default Spark passes over a file dated a week before the newest, as one that is moved in can be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        files = reader.text(storage.literal_glob(self.root), wholetext=True, recursiveFileLookup=True)
         return files.select(key_below(self.spark, self.root).alias("object_key"), F.col("value").alias("csv_text"))
 
     def _pattern(self, prefixes: Collection[str]) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.csv_text import field_text
+from barlake.functions.csv_text import MISSING_VALUES, field_text
 from barlake.functions.numbers import parse_decimal, parse_integer
 from barlake.sources.lines import well_formed, with_fields, with_named_fields
 
@@ -41,8 +41,9 @@ def combined_table(lines: DataFrame) -> DataFrame:
     them, and stand in the order of their first place in a header. Integers stay exact among missing values.
     A line that repeats its header is skipped, or it would turn every column into text.
     """
-    is_unusable = F.col("misshapen") | (F.col("fields") == F.col("header"))
-    split = with_fields(lines).withColumn("misshapen", is_unusable)
+    starts_alike = F.get("fields", 0) == F.get("header", 0)
+    repeats_header = starts_alike & F.forall(F.zip_with("fields", "header", _is_name), lambda matches: matches)
+    split = with_fields(lines).withColumn("misshapen", F.col("misshapen") | repeats_header)
     columns = (
         _cells(split)
         .groupBy("column_name")
@@ -68,6 +69,10 @@ def _cells(split: DataFrame) -> DataFrame:
     )
 
 
+def _is_name(field: Column, name: Column) -> Column:
+    return field_text(field).eqNullSafe(F.when(name.isin(*MISSING_VALUES), "").otherwise(name))
+
+
 def _typed(field: Column, kind: str) -> Column:
     return field_text(field) if kind == "string" else field.cast(kind)
 

@@ -105,16 +105,18 @@ def test_a_folder_in_another_dialect_becomes_one_typed_table(spark, tmp_path):
     assert rows_of(table) == [("a.csv", "Grün", 1.0, 9007199254740993, None), ("b.csv", None, 2.5, None, None)]
 
 
-def test_combined_source_files_hold_every_well_formed_line(spark, sample_dir):
-    table = combine_source_files(spark, sample_dir)
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_combined_source_files_hold_every_well_formed_line(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    table = combine_source_files(spark, data_dir)
     readers = {name: {"string": str, "double": float, "bigint": int}[kind] for name, kind in table.dtypes[1:]}
     expected = [
         (key, *[read(record[name]) if name in record else None for name, read in readers.items()])
-        for key, _, text in rows_of(read_table(spark, sample_dir, "source_files"))
+        for key, _, text in rows_of(read_table(spark, data_dir, "source_files"))
         for record in python_records(text, ",")
         if record.get("ISIN") != "ISIN"
     ]
-    assert readers["SecurityID"] is int
+    assert readers.get("SecurityID", int) is int
     assert rows_of(table) == in_order(expected)
 
 

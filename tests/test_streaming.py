@@ -1,5 +1,6 @@
 """Streams must reach the same result in any arrival order, and through a crash."""
 
+import os
 from datetime import date
 
 import pytest
@@ -93,11 +94,12 @@ def test_the_side_table_holds_every_bar_that_was_counted_late(spark, awkward_dir
     assert 0 < job.late.read().count() == job.result().agg(F.sum("late_bars")).first()[0]
 
 
-def test_the_report_follows_real_files_as_they_appear(spark, tmp_path):
+def test_the_report_follows_real_files_however_old_they_are(spark, tmp_path):
     bucket = FolderBucket(spark, write_files(tmp_path / "in", {"2022-03-23/a b.csv": bar_file(march(23), {"A": 3.0})}))
     job = DailyReportStream(spark, str(tmp_path / "out"), SETTINGS)
     job.catch_up(bucket.arrivals())
     write_files(tmp_path / "in", {"2022-03-21_late.csv": bar_file(march(21), {"A": 2.0, "B": "halted"})})
+    os.utime(tmp_path / "in" / "2022-03-21_late.csv", (0, 1_000_000_000))
     job.catch_up(bucket.arrivals())
 
     assert rows_of(job.result()) == [("A", march(23), 3.0, 3.0, 3.0, 3.0, 1, 50.0)]
