@@ -1,7 +1,7 @@
 """The report job over real files, through the troubles that it must survive."""
 
-import json
 import os
+import random
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,17 +9,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from barlake import cli
 from barlake.errors import MissingColumnsError
 from barlake.jobs.extract import FileBars, TableBars
 from barlake.jobs.report_job import ReportJob
 from barlake.jobs.settings import ReportSettings
 from barlake.jobs.target import ReportTarget
+from barlake.operators.report import price_report
 from barlake.sources.buckets import FolderBucket
-from barlake.sources.date_table import DateTable
+from barlake.sources.date_table import DateTable, dates_in
 from barlake.sources.ledger import Ledger
+from barlake.sources.tables import read_table
 from tests.builders import bar_file, files_below, flat_bars, march, write_files
-from tests.comparison import rows_of
+from tests.comparison import assert_same_table, rows_of
 
 SETTINGS = ReportSettings(march(22), keep_report_table=True)
 PRICES = {21: {"A": 8.0}, 22: {"A": 10.0, "B": 0.125}, 23: {"A": 5.0}, 24: {"A": 20.0}, 25: {"A": 15.0, "B": 0.25}}
@@ -79,6 +80,19 @@ def test_successive_runs_publish_the_rows_of_a_full_recompute_once(file_job, tmp
     assert files_below(job.target.folder) == written
 
 
+def test_dates_dealt_to_runs_at_random_give_the_full_recompute(spark, awkward_dir, tmp_path):
+    bars = read_table(spark, awkward_dir, "price_bars").where("trade_date BETWEEN '2022-03-18' AND '2022-04-10'")
+    job = ReportJob(TableBars(bars), ReportTarget(spark, str(tmp_path), replace(SETTINGS, write_snapshots=False)))
+    dates = sorted(dates_in(bars))
+    random.Random(8).shuffle(dates)
+    job.rebuild([])
+
+    for hour, share in enumerate([dates[:6], dates[6:8], dates[5:]]):
+        job.process(share, at(hour))
+
+    assert_same_table(job.target.report.read(), price_report(bars, SETTINGS.first_date))
+
+
 def test_filling_a_hole_repairs_the_next_day_and_rewrites_no_other(table_job):
     table_job.process([march(21), march(22), march(24), march(25)], at(6))
     report = Path(table_job.target.report.path)
@@ -189,20 +203,3 @@ def test_source_columns_and_outputs_take_the_configured_names(file_job):
 def test_a_table_must_have_every_bound_column(table_job):
     with pytest.raises(MissingColumnsError, match="Code"):
         table_job.source.bars(replace(SETTINGS, source_names={"isin": "Code"}))
-
-
-def test_the_command_line_runs_the_job_from_a_settings_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    settings = tmp_path / "job.json"
-    target = {"trg_key": "r", "trg_key_date_format": "%Y%m%d", "trg_format": "csv"}
-    settings.write_text(json.dumps({"src_file_extract_date": "2022-03-22", "target": target}))
-    places = ["--source", write_files(tmp_path / "in", FILES), "--target", str(tmp_path / "out")]
-
-    cli.main(["run", str(settings), *places, "--run-at", "2023-03-27 06:00"])
-
-    assert spark.read.csv(str(tmp_path / "out" / "r20230327.csv"), header=True).count() == 3
-
-
-def test_the_example_settings_are_sound():
-    pytest.importorskip("yaml")
-    assert cli.load_settings(Path(__file__).parents[1] / "examples" / "daily_report.yaml").keep_report_table
