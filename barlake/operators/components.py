@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import with_group_values
-from barlake.workspace import checkpoint
+from barlake.workspace import checkpoint, staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
     while True:
-        links = checkpoint(links.distinct())
+        # A checkpoint would keep Spark's size estimate, which each join squares until planning grinds to a halt.
+        links = staged(links.distinct(), "links")
         if _are_stars(links):
             return links.toDF("node", "root")
         links = _small_star(checkpoint(_large_star(links)))

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Where every task's share of one side is seen to be this small, a join hashes it and sorts neither side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # One run or stream batch generates more classes than the default of 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -41,9 +41,8 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
     """The lines of files too large for one task, from a text scan that splits them into blocks.
 
     ``raw`` has ``object_key``, the byte offset ``block`` and each LF-ended line as ``value``, in file
-    order. Each block's line count and each file's header are joined back to the lines, none of which is
-    shuffled. The scan is stored first, because a second one could be cut into other blocks if the cluster
-    has changed in size.
+    order. Each block's line count and each file's header are joined back to the lines. The scan is stored
+    first, because a second one could be cut into other blocks if the cluster has changed in size.
     """
     row, text = F.col("_row"), F.col("line_text")
     places = {"_row": F.monotonically_increasing_id(), "line_text": F.regexp_replace("value", r"\r\z", "")}
@@ -66,9 +65,9 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
         header_names(top, F.lit(",")).alias("header"),
         key_date(F.col("object_key")).alias("source_date"),
     )
-    # One row per block: no more than the list of tasks that Spark already holds for this scan.
-    numbered = scanned.join(F.broadcast(placed), ["object_key", "block"]).withColumn("line_no", row + F.col("_shift"))
-    return _after_header(numbered, mark_headers)
+    # Once the blocks are stored Spark knows their size, and broadcasts them unless there are very many.
+    numbered = scanned.join(staged(placed, "blocks"), ["object_key", "block"])
+    return _after_header(numbered.withColumn("line_no", row + F.col("_shift")), mark_headers)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -73,3 +73,8 @@ def test_components_span_long_chains_rings_and_stars(spark):
     roots = component_roots(local_table(spark, "a int, b int", edges + edges[:9]))
     expected = [(node, min(part)) for part in (chain, ring, star) for node in part if node != min(part)]
     assert rows_of(roots) == sorted(expected)
+
+
+def test_a_chain_that_takes_many_passes_is_still_planned_and_finished(spark):
+    roots = component_roots(spark.range(10_000).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 10_000)]
