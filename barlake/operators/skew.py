@@ -14,14 +14,13 @@ from barlake.functions.building import computed_once
 
 ROWS_PER_SLICE = 50_000
 
-# The broadcast list of split keys never exceeds this. Any further key holds under a ten-thousandth of
-# the rows and is joined unsplit.
-MOST_SPLIT_KEYS = 10_000
-
-# More slices than a cluster has tasks would spread a key no further.
-_MOST_SLICES = 100_000
+# A slice holds at least this share of all rows, which is less than a task's share on any cluster. Fewer than
+# 100,000 keys can be larger than such a slice, and that bounds the broadcast list of split keys.
+_LEAST_SLICE_SHARE = 1e-5
 _SALTS = 1024
 
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -30,32 +29,34 @@ def lookup(
     how: str = "left",
     counts: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Left or inner join of many rows to a table with one row per key, splitting the heaviest keys.
+    """Left or inner join of many rows to a table with one row per key, splitting every heavy key.
 
     ``counts`` has the keys and a ``count`` of their rows. Pass it where it is already known, to save a
-    pass over ``rows``; it only steers the split and cannot change the result.
+    pass over ``rows``; it only steers the split and cannot change the result. The rows of a heavy key are
+    dealt out by the hash of ``spread_by``, which defaults to all columns.
     """
     keys = list(keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    heaviest = (
-        counts.where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"))
-        .limit(MOST_SPLIT_KEYS)
-        .select(F.xxhash64(*keys).alias("_key"), F.ceil(F.col("count") / rows_per_slice).alias("_slices"))
+    total = counts.agg(F.sum("count")).scalar()
+    slice_rows = F.greatest(F.lit(rows_per_slice), total * _LEAST_SLICE_SHARE)
+    heavy = (
+        counts.where(F.col("count") > slice_rows)
+        .select(F.xxhash64(*keys).alias("_key"), F.ceil(F.col("count") / slice_rows).alias("_slices"))
         .groupBy("_key")
-        .agg(F.least(F.max("_slices"), F.lit(_MOST_SLICES)).alias("_slices"))
+        .agg(F.max("_slices").alias("_slices"))
         .toArrow()
     )
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    scatter = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
     # Rows with a null key match nothing, so they may go to any task.
     keyless = F.when(F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys]), scatter)
 
-    if heaviest.num_rows == 0:
+    if heavy.num_rows == 0:
         salted_rows = rows.withColumn("_salt", F.coalesce(keyless, F.lit(0)))
         salted_table = table.withColumn("_salt", computed_once(F.lit(0)))
     else:
-        split_keys = F.broadcast(rows.sparkSession.createDataFrame(heaviest))
+        split_keys = F.broadcast(rows.sparkSession.createDataFrame(heavy))
         is_split, slices = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_slices", F.lit(1))
         salted_rows = rows.join(split_keys, is_split, "left").select(
             *rows.columns, F.coalesce(keyless, F.pmod(scatter, slices)).alias("_salt")
@@ -66,6 +67,23 @@ def lookup(
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+    most_broadcast_rows: int = MOST_BROADCAST_ROWS,
+) -> DataFrame:
+    """A :func:`lookup` in a stored table of a few fixed-width columns.
+
+    The table is counted first. If it is small it is broadcast, so that wide ``rows`` stay where they are.
+    """
+    if table.count() <= most_broadcast_rows:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, spread_by=spread_by)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *values: Column) -> DataFrame:
     """Add aggregates of each row's group to the row. Rows with a null key are left out.
 

@@ -74,6 +74,15 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or any(names_in(spark, path))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, target = _resolve(spark, pattern)
     return file_system.globStatus(target)
