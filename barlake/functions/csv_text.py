@@ -3,7 +3,7 @@
 Spark's CSV source binds columns by position, takes one dialect per read and cannot say on which line
 a fault lies. Source files differ in their headers and must be audited line by line, so they are split
 with these expressions instead. A line is one record; a field may be double-quoted, with inner quotes
-doubled.
+doubled. In a field that does not start with a quote, quotes are ordinary characters.
 """
 
 from collections.abc import Sequence
@@ -20,10 +20,12 @@ MISSING_VALUES = ("NA", "NaN", "null")
 _END_MARK = "\n"
 
 _FIELD = r"""(?x)
-    \G SEPARATOR ("?+)                                                  # a field starts where the last one ended
+    \G SEPARATOR                                    # a field starts where the last one ended
+    ( (?: " (?= [^"]*+ " SEPARATOR ) )?+ )          # quotes around a text that has none are dropped
     (?: (?: BLANK ) (?= \1 SEPARATOR )
-      | ( (?<=") [^"]*+ (?: "" [^"]*+ )*+                               # within quotes, quotes are doubled
-        | (?<!") [^"SEPARATOR]*+ (?: " [^"]*+ " [^"SEPARATOR]*+ )*+ )   # elsewhere they must come in pairs
+      | ( (?<=") [^"]*+
+        | (?!") [^SEPARATOR]*+                      # a quote that is not a field's first character is plain text
+        | " [^"]*+ (?: "" [^"]*+ )++ " )            # a field with doubled quotes keeps its outer ones
     ) \1
 """
 
@@ -47,10 +49,11 @@ def has_second_line(text: Column) -> Column:
 def split_fields(line: Column, separator: Column, blank: Sequence[str] = ()) -> Column:
     """Array of the line's fields without their enclosing quotes, then an end mark if the line is well-formed.
 
-    A field that equals one of ``blank`` comes out empty. Inner quotes stay doubled; see :func:`field_text`.
+    A field among ``blank`` comes out empty. One with doubled quotes stays quoted; see :func:`field_text`.
     """
     escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}"))
-    pattern = F.replace(F.lit(_FIELD.replace("BLANK", "|".join(blank))), F.lit("SEPARATOR"), escaped)
+    spellings = "|".join("".join(rf"\x{{{ord(character):x}}}" for character in spelling) for spelling in blank)
+    pattern = F.replace(F.lit(_FIELD.replace("BLANK", spellings)), F.lit("SEPARATOR"), escaped)
     return F.regexp_extract_all(F.concat(separator, line, separator, F.lit(_END_MARK)), pattern, 2)
 
 
@@ -60,10 +63,23 @@ def if_well_formed(fields: Column) -> Column:
 
 
 def field_text(field: Column) -> Column:
-    """A split field with its doubled quotes made single."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    """The value of a split field: if it is still quoted, its inside with doubled quotes made single."""
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def header_names(line: Column, separator: Column) -> Column:
     """Array of the column names in a header line."""
     return F.transform(F.array_remove(split_fields(line, separator), _END_MARK), field_text)
+
+
+def unique_names(header: Column) -> Column:
+    """The names of a header, in which a name's repeats become ``name.1``, ``name.2``, skipping names that are taken."""
+
+    def add(names: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(header)), lambda number: F.concat_ws(".", name, number))
+        free = F.get(F.array_except(numbered, F.concat(header, names)), 0)
+        return F.concat(names, F.array(F.when(F.array_contains(names, name), free).otherwise(name)))
+
+    has_repeats = F.size(F.array_distinct(header)) < F.size(header)
+    return F.when(has_repeats, F.aggregate(header, F.array().cast("array<string>"), add)).otherwise(header)

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -102,10 +103,26 @@ def test_splitting_undoes_pythons_csv_writer(apply, records, separator, quoting)
 
 
 def test_a_quote_that_does_not_close_its_field_spoils_the_line(apply):
-    lines = ['"a', 'a,"b,c', 'a"b', '"a"b,c', '"a""', 'a",b']
+    lines = ['"a', 'a,"b,c', '"a"b,c', '"a""', '"a""b"c']
     assert apply(_fields, "string string", [(line, ",") for line in lines]) == [None] * len(lines)
 
 
+def test_every_short_raw_line_splits_as_in_pythons_csv_reader(apply):
+    def read(line):
+        try:
+            return next(csv.reader([line], strict=True))
+        except csv.Error:
+            return None
+
+    lines = ["".join(line) for length in range(1, 9) for line in product('a,"', repeat=length)]
+    assert apply(_fields, "string string", [(line, ",") for line in lines]) == list(map(read, lines))
+
+
+def test_repeated_names_are_numbered_around_those_that_are_taken(apply):
+    headers = [["a", "b"], ["a", "a", "a.1", "a", "a.1"]]
+    assert apply(csv_text.unique_names, "array<string>", headers) == [["a", "b"], ["a", "a.2", "a.1", "a.3", "a.1.1"]]
+
+
 def test_a_very_long_field_is_split_whole(apply):
     field = 'a"' * 100_000
     line = '"' + field.replace('"', '""') + '",b'
