@@ -6,12 +6,10 @@ first one that they forecast, so no forecast can see its own outcome.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.models.regression import fit_weights, fitted
 from barlake.operators.bars import traded
 from barlake.operators.report import instrument_days
 from barlake.operators.trends import daily_return
@@ -20,8 +18,8 @@ from barlake.workspace import checkpoint
 
 MIN_HISTORY = 5
 
-# With fewer examples than this a fit would be mostly noise, and a plain rule is used instead.
-MIN_EXAMPLES = 100
+# How firmly weights are held to their prior: about as firmly as by a few hundred examples.
+PRIOR_STRENGTH = 25.0
 
 _MONDAY_TO_THURSDAY = range(4)
 
@@ -30,21 +28,18 @@ def volume_forecasts(bars: DataFrame, forecast_from: date) -> DataFrame:
     """``actual_volume`` and ``predicted_volume`` of each instrument's days from ``forecast_from`` on.
 
     One ridge regression over all instruments learns, in logarithms, how a day departs from the instrument's
-    recent level: how much of the last days' excess persists, and what the weekday adds.
+    recent level: how much of the last days' excess persists, and what the weekday adds. Its prior is that level.
     """
     logged, level = F.ln("actual_volume"), _past_mean(F.ln("actual_volume"), 20)
     days = traded(bars).groupBy(*DAY_KEYS).agg(F.sum("traded_volume").alias("actual_volume"))
     features = [
+        F.lit(1.0),
         *[_past_mean(logged, span) - level for span in (1, 3, 8, None)],
         *[(F.weekday("trade_date") == weekday).cast("double") for weekday in _MONDAY_TO_THURSDAY],
     ]
     past, future = _examples(days.withColumn("level", level), features, logged - level, forecast_from)
 
-    if _is_enough(past):
-        future = LinearRegression(solver="normal", regParam=0.01).fit(past).transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(0.0))
-    predicted = F.exp(F.col("level") + F.col("prediction"))
+    predicted = F.exp(F.col("level") + fitted(fit_weights(past, [0.0] * len(features), PRIOR_STRENGTH)))
     return future.select(*DAY_KEYS, "actual_volume", predicted.alias("predicted_volume"))
 
 
@@ -52,21 +47,19 @@ def direction_forecasts(closes: DataFrame, forecast_from: date) -> DataFrame:
     """``went_up`` and the ``probability_up`` forecast for it, for each close from ``forecast_from`` on.
 
     A logistic regression weighs the last returns. They are scaled by the instrument's usual move and
-    squashed, so that one model fits calm and wild instruments and a bad print cannot dominate it.
+    squashed, so that one model fits calm and wild instruments and a bad print cannot dominate it. Its prior is that a close
+    tends to take back part of the last return, as prices that bounce between bid and ask do.
     """
     move, days = F.col("move"), instrument_days()
     usual_move = _past_mean(F.abs(move), None)
     last_moves = [F.tanh(F.try_divide(F.lag(move, back).over(days), 2 * usual_move)) for back in (1, 2)]
     share_unchanged = _past_mean((move == 0).cast("double"), None)
-    features = [*[F.coalesce(last_move, F.lit(0.0)) for last_move in last_moves], share_unchanged]
+    features = [*[F.coalesce(last_move, F.lit(0.0)) for last_move in last_moves], share_unchanged, F.lit(1.0)]
     moves = closes.withColumns({"move": daily_return(), "went_up": F.col("closing_price") > F.col("previous_close")})
     past, future = _examples(moves, features, F.col("went_up").cast("double"), forecast_from)
 
-    probability = F.lit(0.5)
-    if _is_enough(past):
-        future = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(past).transform(future)
-        probability = vector_to_array("probability")[1]
-    return future.select(*DAY_KEYS, "went_up", probability.alias("probability_up"))
+    weights = fit_weights(past, [-0.5, 0.0, 0.0, 0.0], PRIOR_STRENGTH, logistic=True)
+    return future.select(*DAY_KEYS, "went_up", fitted(weights, logistic=True).alias("probability_up"))
 
 
 def _past_mean(value: Column, days: int | None) -> Column:
@@ -78,11 +71,6 @@ def _examples(days: DataFrame, features: list[Column], label: Column, split: dat
     """The days with enough history, with ``features`` and ``label``: those before ``split``, and the rest."""
     history = F.row_number().over(instrument_days()) - 1
     prepared = days.withColumns({"features": F.array(*features), "label": label, "history": history})
-    stored = checkpoint(prepared.where(F.col("history") >= MIN_HISTORY))
-    examples = stored.withColumn("features", array_to_vector("features"))
+    examples = checkpoint(prepared.where(F.col("history") >= MIN_HISTORY))
     is_past = F.col("trade_date") < split
     return examples.where(is_past), examples.where(~is_past)
-
-
-def _is_enough(examples: DataFrame) -> bool:
-    return examples.count() >= MIN_EXAMPLES

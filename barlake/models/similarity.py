@@ -1,12 +1,14 @@
 """Pairs of instruments whose returns point the same way, found without comparing all with all.
 
-Random hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", STOC 2002) put
-alike vectors into the same bucket in at least one of several bands. Buckets are checked with one matrix
-product each, and only pairs that truly qualify ever become rows. The task functions are nested and use
-nothing else from this package, so it need not be installed on executors.
+Each vector gets a signature of 64 bytes: its sides of 512 random hyperplanes (Charikar, "Similarity Estimation
+Techniques from Rounding Algorithms", STOC 2002). Alike vectors agree on a few chosen bits in at least one of several
+bands, and only signatures are copied into those bands' buckets. A bucket is screened with one matrix product, and the
+full vectors are fetched for the pairs whose signatures are close. The task functions are nested and use nothing else
+from this package, so it need not be installed on executors.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,26 +16,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.models.vectors import return_vectors
-from barlake.operators.skew import lookup
-from barlake.workspace import checkpoint, staged
+from barlake.models.vectors import return_vectors, sum_of
+from barlake.operators.skew import narrow_lookup
+from barlake.workspace import staged
 
 _TILE_KEYS = ("band", "bucket", "low_block", "high_block")
+_SIGNATURE_BITS = 512
 
 
 @dataclass(frozen=True)
 class Banding:
-    """``bands`` independent hashings of ``bits`` hyperplanes each."""
+    """``bands`` hashings, each by ``bits`` bits of the signature."""
 
     bits: int
     bands: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float, bucket_rows: int = 128) -> "Banding":
-        """Enough bits to keep buckets small, and enough bands to miss a pair at the threshold that rarely."""
+        """Enough bits to keep buckets small, and enough bands to miss a pair at the threshold about that rarely."""
         bits = max(4, math.ceil(math.log2(max(vectors, 1) / bucket_rows)))
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(-math.log(miss_rate) / same_bucket))
+        return cls(bits, math.ceil(-math.log(miss_rate) / _agreement(threshold) ** bits))
+
+    def places(self, seed: int) -> np.ndarray:
+        """For each band, which bits of the signature it takes."""
+        chance = np.random.default_rng(seed)
+        return np.array([chance.choice(_SIGNATURE_BITS, self.bits, replace=False) for _ in range(self.bands)])
 
 
 def similar_pairs(
@@ -46,61 +53,76 @@ def similar_pairs(
 ) -> DataFrame:
     """``isin_a``, ``isin_b`` and their true cosine ``similarity``, for pairs at or above the threshold.
 
-    A pair right at the threshold is missed with a chance below ``miss_rate``, a closer one far more rarely.
-    No bucket is cut short: one of over ``block_rows`` vectors is checked block against block in many tasks.
+    A pair right at the threshold is missed with a chance of about ``miss_rate``, a closer one far more rarely.
+    No bucket is cut short: one of over ``block_rows`` vectors is screened block against block in many tasks.
     """
-    vectors = checkpoint(return_vectors(returns).where(F.col("moves") >= min_moves).select("isin", "vector"))
-    banding = Banding.sized_for(vectors.count(), threshold, miss_rate)
-    tiles = _tiles(checkpoint(_with_buckets(vectors, banding, seed)), block_rows)
 
-    def check(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        band, _, low_block, high_block = (part.as_py() for part in key)
-        vector = tile["vector"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
-        buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
-        unit = vector / np.linalg.norm(vector, axis=1, keepdims=True)
-        low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-        cosines = unit[low] @ unit[high].T
-        is_close = cosines >= threshold
-        i, j = np.nonzero(np.triu(is_close, 1) if low_block == high_block else is_close)
-        # A pair is reported by the first band that brings it together, so no step has to remove repeats.
-        for earlier in range(band):
-            is_new = buckets[low[i], earlier] != buckets[high[j], earlier]
-            i, j = i[is_new], j[is_new]
-        codes = tile["isin"]
-        return pa.table({"one": codes.take(low[i]), "other": codes.take(high[j]), "cosine": cosines[i, j]})
-
-    pairs = tiles.groupBy(*_TILE_KEYS).applyInArrow(check, "one string, other string, cosine double")
-    return pairs.select(
-        F.least("one", "other").alias("isin_a"),
-        F.greatest("one", "other").alias("isin_b"),
-        F.least("cosine", F.lit(1.0)).alias("similarity"),
-    )
+    @F.arrow_udf("binary")
+    def signature_of(column: pa.Array) -> pa.Array:
+        matrix = column.flatten().to_numpy().reshape(len(column), -1)
+        sides = matrix @ np.random.default_rng(seed).standard_normal((matrix.shape[1], _SIGNATURE_BITS)) > 0
+        return pa.array(map(bytes, np.packbits(sides, axis=1)), pa.binary())
 
+    length = F.sqrt(sum_of(F.transform("vector", lambda value: value * value))).alias("length")
+    moving = return_vectors(returns).where(F.col("moves") >= min_moves)
+    signed = staged(moving.select("isin", "vector", length, signature_of("vector").alias("signature")), "vectors")
+    places = Banding.sized_for(signed.count(), threshold, miss_rate).places(seed)
+    pairs = _screened(_tiles(signed.select("isin", "signature"), places, block_rows), places, threshold)
 
-def _with_buckets(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:
-    """Add ``buckets``: for each band, the sides of its hyperplanes on which the vector lies, as one number."""
-    bits, bands = banding.bits, banding.bands
+    for side in "ab":
+        pairs = pairs.join(signed.toDF(*[f"{name}_{side}" for name in signed.columns]), f"isin_{side}")
+    cosine = sum_of(F.zip_with("vector_a", "vector_b", lambda a, b: a * b)) / F.col("length_a") / F.col("length_b")
+    measured = pairs.select("isin_a", "isin_b", F.least(cosine, F.lit(1.0)).alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold)
 
-    @F.arrow_udf("array<bigint>")
-    def buckets_of(column: pa.Array) -> pa.Array:
-        matrix = column.flatten().to_numpy().reshape(len(column), -1)
-        chance = np.random.default_rng(seed)
-        sides = (matrix @ chance.standard_normal((matrix.shape[1], bits)) > 0 for _ in range(bands))
-        buckets = np.column_stack([side @ (1 << np.arange(bits)) for side in sides])
-        return pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * bands, buckets.ravel())
 
-    return vectors.withColumn("buckets", buckets_of("vector"))
+def _agreement(cosine: float) -> float:
+    """The chance that two vectors with this cosine lie on the same side of a random hyperplane."""
+    return 1 - math.acos(cosine) / math.pi
 
 
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Copy each vector into its bucket of every band; in a large bucket, once for each block it must meet."""
-    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+def _tiles(signatures: DataFrame, places: np.ndarray, block_rows: int) -> DataFrame:
+    """Copy each signature into its bucket of every band; in a large bucket, once for each block it must meet."""
+
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)
+            sides = np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS)
+            for band, chosen in enumerate(places):
+                buckets = pa.array(sides[:, chosen] @ (1 << np.arange(len(chosen))))
+                yield batch.append_column("band", pa.repeat(band, len(batch))).append_column("bucket", buckets)
+
+    members = signatures.mapInArrow(banded, "isin string, signature binary, band bigint, bucket bigint")
     large = staged(members.groupBy("band", "bucket").count().where(F.col("count") > block_rows), "large-buckets")
     blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
     return (
-        lookup(members, large, ["band", "bucket"], counts=large)
+        narrow_lookup(members, large, ["band", "bucket"])
         .withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE_KEYS, "block", *hashed.columns)
+        .select(*_TILE_KEYS, "block", *signatures.columns)
     )
+
+
+def _screened(tiles: DataFrame, places: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs in each tile whose signatures agree as at the threshold, less four standard errors."""
+    expected = _agreement(threshold)
+    least_agreement = expected - 4 * math.sqrt(expected * (1 - expected) / _SIGNATURE_BITS)
+
+    def screen(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        band, _, low_block, high_block = (part.as_py() for part in key)
+        packed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+        signs = np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS) * np.float32(2) - 1
+        low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
+        is_close = signs[low] @ signs[high].T >= (2 * least_agreement - 1) * _SIGNATURE_BITS
+        i, j = np.nonzero(np.triu(is_close, 1) if low_block == high_block else is_close)
+        one, other = low[i], high[j]
+        # A pair is reported by the first band that brings it together, so no step has to remove repeats.
+        for chosen in places[:band] if len(one) else ():
+            buckets = (signs[:, chosen] > 0) @ (1 << np.arange(len(chosen)))
+            is_new = buckets[one] != buckets[other]
+            one, other = one[is_new], other[is_new]
+        return pa.table({"one": tile["isin"].take(one), "other": tile["isin"].take(other)})
+
+    pairs = tiles.groupBy(*_TILE_KEYS).applyInArrow(screen, "one string, other string")
+    return pairs.select(F.least("one", "other").alias("isin_a"), F.greatest("one", "other").alias("isin_b"))

@@ -1,80 +1,91 @@
-"""Share splits, recognised in the bars, and closes restated for them."""
+"""Share splits, recognised in daily closes and volumes, and closes restated for them."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barlake.functions.building import array_literal, computed_once
 from barlake.functions.numbers import percent_change
 from barlake.operators.report import instrument_days
 from barlake.schemas import DAY_KEYS
 
-# New shares for one old share in the usual splits. Reverse splits have the reciprocals.
-SPLIT_RATIOS = (2, 3, 4, 5, 8, 10, 20, 25, 50, 100)
+# New shares for one old share. Reverse splits have the reciprocals.
+SPLIT_RATIOS = (1.5, *range(2, 21), 25, 50, 100)
 
 
-def split_adjusted(daily: DataFrame, tolerance: float = 0.08, days_around: int = 3) -> DataFrame:
+def split_adjusted(daily: DataFrame, tolerance: float = 0.05, days_around: int = 5) -> DataFrame:
     """Restate daily bars of positive prices in the shares of each instrument's last day.
 
-    A split is a lasting step in price by a usual ratio, give or take ``tolerance``. Most opens and closes of
-    the days before it must agree on one level and most of those from it on another, which a bad print
-    cannot achieve. Where one side has only a single bar, volume must have stepped the other way too.
+    A split is a jump from one close to the next by a usual ratio, give or take ``tolerance``, that lasts: the median
+    closes of the days before it and of those from it on differ by that ratio too, which a bad print cannot achieve.
+
+    Median volume weighs in three ways. If it moves twofold with the price, the step is a collapse or a rally and no
+    split. If it stays level or moves against the price by about the ratio, the tolerance doubles. And where one side
+    has a single bar, it must have moved against the price.
 
-    ``split_ratio`` and ``volume_confirms`` are set on the first day after a split and null on others.
+    ``split_ratio`` is set on the first day after a split and is 1 on all others.
     """
-    days = instrument_days()
-    sides = {"before": days.rowsBetween(-days_around, -1), "after": days.rowsBetween(0, days_around - 1)}
-    opening, closing = F.ln("opening_price"), F.ln("closing_price")
-    marks = F.when(F.col("bars") > 1, F.array(opening, closing)).otherwise(F.array(closing))
-    logged_volume = F.ln(F.when(F.col("traded_volume") > 0, F.col("traded_volume")))
-    around = daily.withColumn("marks", marks).withColumns(
+    days, close = instrument_days(), F.col("closing_price")
+    before, after = days.rowsBetween(-days_around, -1), days.rowsBetween(0, days_around - 1)
+    around = daily.withColumns(
         {
-            **{side: F.sort_array(F.flatten(F.collect_list("marks").over(frame))) for side, frame in sides.items()},
-            "eve_marks": F.lag("marks").over(days),
-            "volume_step": F.avg(logged_volume).over(sides["after"]) - F.avg(logged_volume).over(sides["before"]),
+            "jump": F.lag(close).over(days) / close,
+            "fewest_bars": F.least(F.sum("bars").over(before), F.sum("bars").over(after)),
+            **_sorted_values("before", before),
+            **_sorted_values("after", after),
         }
     )
-    return _restated(_with_splits(around, math.log1p(tolerance)))
+    stepped = around.withColumn("step", _median("closes_before") / _median("closes_after"))
+    nearest = stepped.withColumn("nearest", computed_once(_nearest_ratio()))
+    ratio = F.when(_is_split(tolerance), F.col("nearest.ratio")).otherwise(1.0)
+    return _restated(nearest.withColumn("split_ratio", ratio))
 
 
-def _with_splits(around: DataFrame, tolerance: float) -> DataFrame:
-    """Decide for each day from the logarithms of the prices around it."""
+def _sorted_values(side: str, frame: WindowSpec) -> dict[str, Column]:
+    columns = {"closes": "closing_price", "volumes": "traded_volume"}
+    return {f"{name}_{side}": F.sort_array(F.collect_list(column).over(frame)) for name, column in columns.items()}
 
-    def level(side: str) -> Column:
-        return F.get(side, F.shiftright(F.size(side), 1))
 
-    def near(marks: str, side: str) -> Column:
-        return F.size(F.filter(marks, lambda mark: F.abs(mark - level(side)) <= tolerance))
+def _median(values: str) -> Column:
+    size = F.size(values)
+    return F.get(values, F.shiftright(size - 1, 1)) / 2 + F.get(values, F.shiftright(size, 1)) / 2
 
-    step, ratio = level("before") - level("after"), F.col("ratio")
-    ratios = [float(usual) ** power for usual in SPLIT_RATIOS for power in (1, -1)]
-    usual_ratio = F.coalesce(*[F.when(F.abs(step - math.log(usual)) <= tolerance, usual) for usual in ratios])
-    volume_confirms = F.coalesce(F.col("volume_step") / F.ln(ratio) >= 0.5, F.lit(False))
-    is_split = (
-        ratio.isNotNull()
-        & (near("eve_marks", "before") > 0)
-        & (near("marks", "after") > 0)
-        & (near("before", "before") * 2 > F.size("before"))
-        & (near("after", "after") * 2 > F.size("after"))
-        & ((F.least(F.size("before"), F.size("after")) > 1) | volume_confirms)
-    )
+
+def _nearest_ratio() -> Column:
+    """The ``ratio`` that jump and step fit best and their greater relative ``miss``; null on an ordinary day."""
+    jump, step = F.col("jump"), F.col("step")
+
+    def fit(ratio: Column) -> Column:
+        miss = F.greatest(F.abs(jump / ratio - 1), F.abs(step / ratio - 1))
+        return F.struct(miss.alias("miss"), ratio.alias("ratio"))
+
+    ratios = array_literal([float(ratio) ** power for ratio in SPLIT_RATIOS for power in (1, -1)], "double")
+    return F.when(~jump.between(0.8, 1.25), F.array_min(F.transform(ratios, fit)))
+
+
+def _is_split(tolerance: float) -> Column:
+    ratio, before, after = F.col("nearest.ratio"), _median("volumes_before"), _median("volumes_after")
+    # Units traded at the lower and at the higher of the two prices. A split gives the lower price more of them.
+    when_cheap, when_dear = F.when(ratio > 1, after).otherwise(before), F.when(ratio > 1, before).otherwise(after)
+    factor = F.greatest(ratio, 1 / ratio)
+    contradicts = (when_dear > 0) & (when_cheap * 2 <= when_dear)
+    is_plausible = when_cheap <= when_dear * factor * 2
+    confirms = (when_dear > 0) & (when_cheap >= when_dear * F.sqrt(factor))
     return (
-        around.withColumn("ratio", usual_ratio)
-        .withColumn("split_ratio", F.when(is_split, ratio))
-        .withColumn("volume_confirms", F.when(F.col("split_ratio").isNotNull(), volume_confirms))
+        (F.col("nearest.miss") <= F.when(is_plausible, 2 * tolerance).otherwise(tolerance))
+        & ~contradicts
+        & ((F.col("fewest_bars") > 1) | confirms)
     )
 
 
 def _restated(days_with_splits: DataFrame) -> DataFrame:
-    days, ratio, adjusted = instrument_days(), F.coalesce("split_ratio", F.lit(1.0)), F.col("adjusted_close")
+    days, adjusted = instrument_days(), F.col("adjusted_close")
     whole_history = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    still_to_come = F.product(ratio).over(whole_history) / F.product(ratio).over(days)
+    still_to_come = F.product("split_ratio").over(whole_history) / F.product("split_ratio").over(days)
     return days_with_splits.select(
         *DAY_KEYS,
         "closing_price",
         "traded_volume",
         "split_ratio",
-        "volume_confirms",
         (F.col("closing_price") / still_to_come).alias("adjusted_close"),
         (F.col("traded_volume") * still_to_come).alias("adjusted_volume"),
-    ).withColumn("adjusted_change_pct", percent_change(adjusted, F.lag(adjusted).over(days)))
+    ).withColumn("change_pct", percent_change(adjusted, F.lag(adjusted).over(days)))

@@ -16,6 +16,8 @@ from barlake.schemas import DAY_KEYS
 # A daily return beyond this is more likely a bad print or a split than a move.
 RETURN_LIMIT = 0.2
 
+_FOLDED_DAYS = 16
+
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """``closing_price`` and ``previous_close`` per instrument and day, from finite positive prices only."""
@@ -112,7 +114,8 @@ def exponential_trend(closes: DataFrame, fast: int = 12, slow: int = 26, signal:
     """Fast and slow exponential averages of the closes, their ratio, and an average of that ratio.
 
     Each value depends on the one before, which no window can express, so an instrument's closes are
-    gathered into an array and folded.
+    gathered into an array and folded. Appending to an array copies it, so the fold runs over short blocks of days,
+    each seeded with the last row of the block before.
     """
     names = f"ema_{fast}", f"ema_{slow}", f"signal_{signal}"
     figures = ", ".join(f"{name} double" for name in ("closing_price", *names[:2], "trend_ratio", names[2]))
@@ -122,13 +125,25 @@ def exponential_trend(closes: DataFrame, fast: int = 12, slow: int = 26, signal:
         weight = 2 / (span + 1)
         return F.coalesce(weight * value + (1 - weight) * before, value)
 
-    def advance(rows: Column, day: Column) -> Column:
-        before, close = F.try_element_at(rows, F.lit(-1)), day["closing_price"]
-        quick, steady = average(close, before[names[0]], fast), average(close, before[names[1]], slow)
-        ratio = F.try_divide(quick, steady)
-        row = F.struct(day["trade_date"], close, quick, steady, ratio, average(ratio, before[names[2]], signal))
-        return F.concat(rows, F.array(row).cast(rows_type))
+    def block_after(seed: Column, start: Column) -> Column:
+        def advance(rows: Column, day: Column) -> Column:
+            before, close = F.coalesce(last(rows), seed), day["closing_price"]
+            quick, steady = average(close, before[names[0]], fast), average(close, before[names[1]], slow)
+            ratio = F.try_divide(quick, steady)
+            row = F.struct(day["trade_date"], close, quick, steady, ratio, average(ratio, before[names[2]], signal))
+            return F.concat(rows, F.array(row).cast(rows_type))
+
+        places = F.sequence(start, F.least(start + _FOLDED_DAYS, F.size("days")) - 1)
+        return F.aggregate(F.transform(places, lambda place: F.col("days")[place]), F.array().cast(rows_type), advance)
+
+    def last(values: Column) -> Column:
+        return F.try_element_at(values, F.lit(-1))
+
+    def add_block(blocks: Column, start: Column) -> Column:
+        return F.concat(blocks, F.array(block_after(last(last(blocks)), start)))
 
     in_date_order = F.sort_array(F.collect_list(F.struct("trade_date", "closing_price")))
     series = closes.groupBy("isin").agg(in_date_order.alias("days"))
-    return series.select("isin", F.inline(F.aggregate("days", F.array().cast(rows_type), advance)))
+    starts = F.sequence(F.lit(0), F.size("days") - 1, F.lit(_FOLDED_DAYS))
+    blocks = F.aggregate(starts, F.array().cast(f"array<{rows_type}>"), add_block)
+    return series.select("isin", F.inline_outer(F.flatten(blocks)))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.models.factor import factor_loadings
 from barlake.models.forecasts import direction_forecasts, volume_forecasts
@@ -14,6 +15,7 @@ from barlake.operators.bars import priced
 from barlake.operators.report import daily_bars
 from barlake.operators.trends import daily_returns
 from barlake.plans.house import closes, price_bars
+from barlake.sources.tables import read_table
 
 FORECAST_FROM = date(2022, 5, 16)
 
@@ -49,5 +51,7 @@ def score_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjust_closes_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes, volumes and percent changes restated so that share splits show no false crashes."""
-    return split_adjusted(daily_bars(priced(price_bars(spark, data_dir))))
+    """The closes of both market segments, restated so that share splits show no false crashes."""
+    bars = priced(price_bars(spark, data_dir).unionByName(read_table(spark, data_dir, "venture_bars")))
+    traded_only = bars.withColumn("traded_volume", F.greatest("traded_volume", F.lit(0)))
+    return split_adjusted(daily_bars(traded_only)).drop("traded_volume", "adjusted_volume")

@@ -48,6 +48,7 @@ SCHEMAS = {
         "change_prev_closing_pct": DOUBLE,
     },
 }
+SCHEMAS |= {"venture_bars": SCHEMAS["price_bars"], "edited_files": SCHEMAS["source_files"]}
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 CODES = ["XX0000000001", "XX0000000002", "xx0000000001", "XX0000000001 ", "XX0000000003\n", "", "Ａ", "\U0001f600"]
@@ -61,7 +62,7 @@ TIME_TEXTS = ["2023-03-26 02:30:00", " 2023-04-01 10:00:00", "2023-04-02", "2021
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """Write all seven tables."""
+    """Write all nine tables."""
     chance = random.Random(seed)
     tables = {
         "price_bars": _bars(chance),
@@ -71,6 +72,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "job_configs": _job_configs(chance),
         "job_ledgers": _job_ledgers(chance),
         "report_archive": _archive(chance),
+        "venture_bars": _bars(chance)[::3],
+        "edited_files": _edited_files(chance),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
@@ -155,7 +158,20 @@ def _source_files(chance: random.Random) -> list[tuple]:
             rows.append((place.format(day), chance.choice(uploads), text))
     copied = f"{HEADER}\nA,2022-03-22,09:00,1,1,1,1,1"
     copies = [(f"2022-03-22/copy {number}.csv", datetime(2022, 3, 22, 9 - number // 2), copied) for number in range(4)]
-    return rows + copies
+    quotes = f'Name,Note,{HEADER}\n5" A,7" B,A""B,2022-03-22,09:00,1,2,3,4,5'
+    odd_keys = ["2022-03-22/_b.csv", "2022-03-22/_late/c.csv", "2022-03-22/.d.csv", "2022-03-22_09:00.csv"]
+    return rows + copies + [(key, datetime(2022, 3, 23), quotes) for key in odd_keys]
+
+
+def _edited_files(chance: random.Random) -> list[tuple]:
+    headers = [f"SecurityDesc,{HEADER}", '"ISIN",ISIN,ISIN.1,isin,"Security""\nDesc",Time', "ISIN", "isin,Date", '"ISIN']
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "a", " ", "N/A", "Null", "-nan", "#N/A N/A", "2022-03-22", "1", "1.5"]
+    texts = ["", BOM, "\n"]
+    for header in headers * 12:
+        lines = [_bar_line(chance, header, "2022-03-22") for _ in range(3)]
+        lines += [header, *["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(8)]]
+        texts.append(chance.choice(["", BOM, "\r\n"]) + chance.choice(["\n", "\r\n"]).join([header, *lines]))
+    return [(f"2022-03-22/_{number}: [a].csv", datetime(2022, 3, 23), text) for number, text in enumerate(texts)]
 
 
 def _broker_files() -> list[tuple]:

@@ -157,6 +157,22 @@ def test_direction_forecasts_are_calibrated_and_rank_as_well_as_the_last_return(
     assert area_under_curve(both.probability_up, both.went_up) >= baseline - 0.03
 
 
+@pytest.mark.parametrize("training_days", [0, 1, 100])
+def test_direction_forecasts_rank_well_however_few_days_they_learn_from(spark, training_days):
+    """Fifty instruments whose closes bounce around a random walk, so there are 0, 50 or 5,000 examples."""
+    chance, length = np.random.default_rng(7), training_days + 45
+    logs = np.cumsum(chance.normal(size=(length, 50)), axis=0) + chance.normal(size=(length, 50))
+    days = [FORECAST_FROM + timedelta(days=day - training_days - 5) for day in range(length)]
+    prices = pd.DataFrame(np.exp(logs * chance.uniform(0.005, 0.02, 50)), days, map(str, range(50)))
+    bars = flat_bars(spark, [(isin, day, "09:00", price, 1) for (day, isin), price in prices.stack().items()])
+
+    found = direction_forecasts(daily_closes(bars), FORECAST_FROM).toPandas().set_index(["trade_date", "isin"])
+
+    last_returns = prices.pct_change().shift().stack().loc[found.index]
+    assert len(found) == 2_000 and ((found.probability_up - found.went_up) ** 2).mean() < 0.25
+    assert area_under_curve(found.probability_up, found.went_up) > area_under_curve(-last_returns, found.went_up) - 0.02
+
+
 @pytest.mark.parametrize(
     "forecast",
     [
@@ -172,7 +188,7 @@ class TestEveryForecast:
         altered = bars.withColumns({name: F.col(name) * scale for name in ("start_price", "traded_volume")})
         assert_same_table(*[forecast(table).where(F.col("trade_date") <= day) for table in (altered, bars)])
 
-    def test_falls_back_on_a_plain_rule_without_days_to_learn_from(self, spark, forecast):
+    def test_follows_its_prior_without_days_to_learn_from(self, spark, forecast):
         bars = flat_bars(spark, [("A", FORECAST_FROM + timedelta(days=day), "09:00", 1.0, 1) for day in range(6)])
         ((_, _, value),) = rows_of(forecast(bars))
         assert 0 < value <= 1
@@ -246,7 +262,7 @@ def test_planted_splits_are_undone_and_bad_prints_and_crashes_are_left(spark):
 
     adjusted = split_adjusted(daily_bars_of(spark, bars))
 
-    assert rows_of(adjusted.dropna(subset="split_ratio").select("isin", "trade_date", "split_ratio")) == [
+    assert rows_of(adjusted.where("split_ratio != 1").select("isin", "trade_date", "split_ratio")) == [
         ("I0", march(9), 2.0),
         ("I0", march(21), 5.0),
         ("I1", march(16), 0.1),
@@ -256,10 +272,50 @@ def test_planted_splits_are_undone_and_bad_prints_and_crashes_are_left(spark):
     first = adjusted.where("isin = 'I0' AND trade_date = '2022-03-01'").first()
     assert first.adjusted_close == pytest.approx(first.closing_price / 10)
     assert first.adjusted_volume == pytest.approx(first.traded_volume * 10)
-    assert {row.isin for row in adjusted.where("abs(adjusted_change_pct) > 10").collect()} == {"I3", "I4", "I5", "I7"}
+    assert {row.isin for row in adjusted.where("abs(change_pct) > 10").collect()} == {"I3", "I4", "I5", "I7"}
+
+
+def test_any_small_ratio_is_a_split_unless_volume_falls_with_the_price(spark):
+    steps = {"3:2": (1.5, 1.5), "6:1": (6, 6), "7:1": (7, 7), "15:1": (15, 15), "level": (2, 1), "collapse": (2, 0.1)}
+    rows = [
+        (name, march(day), "09:00", 84 / (ratio if day > 7 else 1), int(1000 * (volume if day > 7 else 1)))
+        for name, (ratio, volume) in steps.items()
+        for day in range(1, 15)
+    ]
+    adjusted = split_adjusted(daily_bars(flat_bars(spark, rows))).where(F.col("trade_date") == march(8))
+    expected = {name: (ratio, 0.0) for name, (ratio, _) in steps.items()} | {"collapse": (1.0, -50.0)}
+    assert {row.isin: (row.split_ratio, row.change_pct) for row in adjusted.collect()} == expected
 
 
-def test_every_close_is_restated(spark, data_dir):
-    adjusted = models.adjust_closes_for_splits(spark, data_dir)
-    closes = run_sql("WITH {{closes}} SELECT isin, trade_date, closing_price FROM closes", data_dir)
-    assert_same_table(adjusted.where("adjusted_close > 0").select(*closes.column_names), closes)
+def test_every_close_is_restated_for_the_clear_splits_and_no_false_ones(spark, data_dir):
+    days = frame(
+        """WITH days AS (
+               SELECT isin, trade_date, last(start_price ORDER BY trade_time NULLS LAST, start_price) AS closing_price,
+                      sum(greatest(traded_volume, 0)) AS volume
+               FROM (FROM price_bars UNION ALL FROM venture_bars)
+               WHERE isin IS NOT NULL AND trade_date IS NOT NULL AND isfinite(start_price) AND start_price > 0
+               GROUP BY ALL)
+           SELECT *, lag(closing_price) OVER series / closing_price AS jump,
+                  median(closing_price) OVER earlier / median(closing_price) OVER later AS step,
+                  median(volume) OVER later / median(volume) OVER earlier AS volume_move,
+                  count(*) OVER earlier + count(*) OVER later AS rows_around
+           FROM days
+           WINDOW series AS (PARTITION BY isin ORDER BY trade_date),
+                  earlier AS (series ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+                  later AS (series ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)""",
+        data_dir,
+    )
+    adjusted = models.adjust_closes_for_splits(spark, data_dir).toPandas()
+    both = days.merge(adjusted).sort_values(["isin", "trade_date"], ascending=False)
+    assert len(both) == len(days) == len(adjusted)
+    later_splits = both.groupby("isin").split_ratio.cumprod() / both.split_ratio
+    assert both.adjusted_close.to_numpy() == pytest.approx(both.closing_price / later_splits)
+
+    def miss(ratio):
+        return np.maximum(abs(both.jump / ratio - 1), abs(both.step / ratio - 1))
+
+    with_price = both.volume_move ** -np.sign(both.jump - 1) >= 2
+    is_round = np.any([miss(ratio**power) <= 0.05 for ratio in (1.5, *range(2, 21)) for power in (1, -1)], axis=0)
+    is_found = both.split_ratio != 1
+    assert is_found[is_round & (both.rows_around == 10) & ~with_price].all()
+    assert ((miss(both.split_ratio) <= 0.1001) & ~with_price)[is_found].all()
