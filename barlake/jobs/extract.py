@@ -12,9 +12,9 @@ from barlake.errors import require_columns
 from barlake.functions.building import is_among
 from barlake.jobs.settings import ReportSettings
 from barlake.operators.bars import has_day_keys
-from barlake.operators.ohlcv import summarise, with_open_and_close
+from barlake.operators.ohlcv import summarise_series, with_open_and_close
 from barlake.operators.report import daily_bars
-from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, BAR_TYPES, DAY_KEYS
+from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, BAR_TYPES
 from barlake.sources.bar_files import QUARANTINE_COLUMNS, has_headers, read_bar_lines, require_headers
 from barlake.sources.buckets import Bucket
 from barlake.sources.formats import quoted_name
@@ -52,11 +52,12 @@ class FileBars:
         Parsing is the costly part of a run. Each rejected line therefore rides through the aggregation as a
         group of its own, and only the reduced result is stored and divided.
         """
-        parsed = read_bar_lines(self.bucket, dates, {**BAR_HEADERS, **settings.source_names})
+        parsed = read_bar_lines(self.bucket, dates, {**BAR_HEADERS, **settings.source_names}, settings.missing_values)
         rejection = F.col("rejection")
         marked = parsed.withColumn("rejection", F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS)))
-        is_complete = F.first(has_headers(settings.required_columns)).alias("is_complete")
-        reduced = checkpoint(summarise(marked, [*DAY_KEYS, "rejection"], settings.roles, is_complete))
+        marked = marked.withColumn("is_complete", has_headers(settings.required_columns))
+        days = summarise_series(marked, ["isin", "rejection"], "trade_date", settings.roles, greatest=["is_complete"])
+        reduced = checkpoint(days)
         # One file with every required column settles the matter; only without one are all headers searched.
         if settings.required_columns and reduced.where("is_complete").isEmpty():
             require_headers(self.bucket, dates, settings.required_columns)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from typing import Any
 
 from barlake.errors import SettingsError
+from barlake.functions.csv_text import MISSING_VALUES
 from barlake.functions.dates import MONTHS_BEHIND, TIME_DIRECTIVES
 from barlake.operators.ohlcv import PriceRoles
 from barlake.schemas import BAR_COLUMNS, DAY_DIRECTIVES, FORMATS, PRICE_COLUMNS, REPORT_COLUMNS
@@ -19,6 +20,7 @@ _REQUIRED_SETTINGS = {
 }
 _OPTIONAL_SETTINGS = {
     "src_columns": "required_columns",
+    "src_missing_values": "missing_values",
     "meta_key": "ledger_key",
     "opening_role": "opening_role",
     "closing_role": "closing_role",
@@ -70,6 +72,7 @@ class ReportSettings:
         months_behind: How far behind the clock the last day of a run lies.
         write_snapshots: Whether each run publishes its days as a new snapshot.
         keep_report_table: Whether runs also keep one standing table of all days up to date.
+        missing_values: How source files spell a missing value, besides leaving the field empty.
     """
 
     first_date: date
@@ -85,6 +88,7 @@ class ReportSettings:
     months_behind: int = MONTHS_BEHIND
     write_snapshots: bool = True
     keep_report_table: bool = False
+    missing_values: tuple[str, ...] = MISSING_VALUES
 
     def __post_init__(self) -> None:
         faults = [message for message, holds in self._rules().items() if not holds]
@@ -112,8 +116,7 @@ class ReportSettings:
 
         fields = chosen(plain)
         fields["first_date"] = _as_date(fields["first_date"])
-        if isinstance(fields.get("required_columns"), list):
-            fields["required_columns"] = tuple(fields["required_columns"])
+        fields.update({name: tuple(value) for name, value in fields.items() if isinstance(value, list)})
         return cls(**fields, source_names=chosen(_SOURCE_NAME_SETTINGS), output_names=chosen(_OUTPUT_NAME_SETTINGS))
 
     @property
@@ -149,6 +152,8 @@ class ReportSettings:
             ),
             f"unknown format {self.file_format!r}": str(self.file_format).removeprefix(".") in FORMATS,
             "the required columns must be a list of names": isinstance(self.required_columns, tuple),
+            "the missing values must be a list of texts": isinstance(self.missing_values, tuple)
+            and all(isinstance(spelling, str) for spelling in self.missing_values),
             f"a role must be one of {', '.join(PRICE_COLUMNS)}": all(
                 role in PRICE_COLUMNS for role in (self.opening_role, self.closing_role)
             ),

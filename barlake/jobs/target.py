@@ -13,12 +13,12 @@ from barlake.operators.report import report_rows, with_previous_close_since
 from barlake.operators.versions import DELETED, INSERTED, UNCHANGED, compare_versions
 from barlake.schemas import DAILY_SCHEMA, DAY_KEYS, REPORT_COLUMNS, REPORT_SCHEMA
 from barlake.sources.bar_files import line_quarantine
-from barlake.sources.buckets import key_below
+from barlake.sources.close_history import CloseHistory
 from barlake.sources.date_table import DateTable, dates_in
-from barlake.sources.formats import read_together, write_as_named
+from barlake.sources.formats import write_as_named
 from barlake.sources.ledger import Ledger
+from barlake.sources.snapshots import read_reports
 from barlake.sources.storage import holds_data, join_path, names_in
-from barlake.sources.tables import local_table
 from barlake.workspace import checkpoint
 
 
@@ -39,7 +39,7 @@ class ReportTarget:
         self.settings = settings
         self.ledger = Ledger(spark, join_path(folder, settings.ledger_key))
         self.quarantine = line_quarantine(spark, join_path(folder, "quarantine"))
-        self.daily = DateTable(spark, join_path(folder, "daily_bars"), DAILY_SCHEMA)
+        self.daily = CloseHistory(spark, join_path(folder, "daily_bars"), DAILY_SCHEMA)
         self.report = DateTable(spark, join_path(folder, "report"), REPORT_SCHEMA)
 
     def next_dates(self, run_at: datetime) -> list[date]:
@@ -68,14 +68,13 @@ class ReportTarget:
         )
 
     def read_snapshots(self, keys: Collection[str]) -> DataFrame:
-        """The rows of the given snapshots, each with its ``snapshot_key``: an archive to audit or merge."""
-        nothing = self._as_published(local_table(self.spark, REPORT_SCHEMA))
-        if not keys:
-            return nothing.select(F.lit("").alias("snapshot_key"), "*")
-        rows = read_together(self.spark, [join_path(self.folder, key) for key in keys], nothing.schema)
-        key = F.regexp_replace(key_below(self.spark, self.folder), "/[^/]*$", "")
+        """The rows of the given snapshots, each with its ``snapshot_key``: an archive to audit or merge.
+
+        Legacy reports among them come under the job's own column names. One with other columns raises.
+        """
+        rows = read_reports(self.spark, self.folder, keys, self.settings.published_names)
         # CSV cannot tell an empty instrument code from null, but a report never holds a null one.
-        return rows.select(key.alias("snapshot_key"), "*").fillna("")
+        return rows.fillna("").toDF("snapshot_key", *self.settings.published_names)
 
     def read_snapshot(self, key: str | None) -> DataFrame:
         """The rows of one snapshot; none for a run that wrote none."""
@@ -88,11 +87,19 @@ class ReportTarget:
         return key
 
     def history_with(self, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
-        """The daily bars of all dates: ``fresh`` for ``dates``, and the stored ones for the others."""
-        return self.daily.read(self.daily.dates() - set(dates)).unionByName(fresh)
+        """The daily bars that the report needs when ``dates`` become ``fresh``.
+
+        Earlier days shrink to each instrument's last close, so a run opens what is new and not the whole past. Only
+        a standing report that has yet to be written in full needs them all.
+        """
+        others = self.daily.dates() - set(dates)
+        if self.settings.keep_report_table and not self.report.is_complete():
+            return self.daily.read(others).unionByName(fresh)
+        later = self.daily.read([day for day in others if day > min(dates)])
+        return later.unionByName(fresh).unionByName(self.daily.closes_before(min(dates)), allowMissingColumns=True)
 
     def report_since(self, history: DataFrame, since: date) -> DataFrame:
-        """The report rows from ``since`` on, but none before the first date, given all daily bars."""
+        """The report rows from ``since`` on, but none before the first date, given daily bars that reach back."""
         return report_rows(with_previous_close_since(history, max(since, self.settings.first_date)))
 
     def merge_report(self, history: DataFrame, since: date) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import at_minute, clock_text, minute_of_day, minutes_between, slot_start
 from barlake.operators.bars import priced, timed, traded, without_nan
 from barlake.operators.instruments import market_days
-from barlake.operators.ohlcv import summarise, summarise_series, with_open_and_close
+from barlake.operators.ohlcv import summarise_series, with_open_and_close
 from barlake.operators.report import daily_bars
 from barlake.operators.skew import join_by_date, lookup
 from barlake.schemas import DAY_KEYS
@@ -31,7 +31,8 @@ def with_day_open_and_close(bars: DataFrame, columns: Sequence[str]) -> DataFram
 def resample(bars: DataFrame, minutes: int) -> DataFrame:
     """Bars of ``minutes`` minutes each, by the rules of the daily report but unrounded."""
     start = at_minute(F.col("trade_date"), slot_start(F.col("minute"), minutes))
-    return with_open_and_close(summarise(timed(bars).withColumn("bucket_start", start), ["isin", "bucket_start"]))
+    slots = summarise_series(timed(bars).withColumn("bucket_start", start), DAY_KEYS, "bucket_start")
+    return with_open_and_close(slots.drop("trade_date"))
 
 
 def running_vwap(bars: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def prices_as_of(bars: DataFrame, fixings: Sequence[time]) -> DataFrame:
     fixings_passed = sum((F.col("minute") > minute).cast("int") for minute in fixing_minutes)
     stretches = timed(priced(bars)).withColumn("stretch", fixings_passed)
     latest = staged(
-        summarise(stretches, [*DAY_KEYS, "stretch"]).select(
+        summarise_series(stretches, DAY_KEYS, "stretch").select(
             *DAY_KEYS, "stretch", "last_tick.price", minute_of_day(F.col("last_tick.time")).alias("minute")
         ),
         "last-prices",

@@ -56,26 +56,30 @@ def tick(time: Column, price: Column) -> Column:
     return F.when(price.isNotNull(), F.struct(time.isNull().alias("untimed"), time.alias("time"), price.alias("price")))
 
 
-def summarise(bars: DataFrame, keys: Sequence[str], roles: PriceRoles = START_PRICES, *further: Column) -> DataFrame:
-    """One summary per group of bars, along with any further aggregates, in a single shuffle."""
-    return bars.groupBy(*keys).agg(*_outer_ticks(roles), *_extremes_and_totals(), *further)
+def summarise(bars: DataFrame, keys: Sequence[str], roles: PriceRoles = START_PRICES) -> DataFrame:
+    """One summary per group of bars, in a single shuffle."""
+    return bars.groupBy(*keys).agg(*_outer_ticks(roles), *_extremes_and_totals())
 
 
-def summarise_series(bars: DataFrame, series: Sequence[str], step: str, roles: PriceRoles = START_PRICES) -> DataFrame:
+def summarise_series(
+    bars: DataFrame, series: Sequence[str], step: str, roles: PriceRoles = START_PRICES, greatest: Sequence[str] = ()
+) -> DataFrame:
     """One summary per series and step, partitioned by series and sorted by step, ready for a window.
 
     Equal to :func:`summarise` but about twice as fast. Comparing ticks as structs makes Spark sort all
     bars; here each tick is packed into one number, so the bars go through a hash aggregate. A bar whose
     time or price does not pack is grouped with those of the same time text, among which the price alone
     gives the order. The few parts of each step then merge in the shuffle that the window needs anyway.
+    The columns named in ``greatest`` are kept with their greatest value.
     """
+    further = [F.max(name).alias(name) for name in greatest]
     parts = (
         bars.withColumn("_minute", _minute_if_packable(roles))
         .groupBy(*series, step, *_part_keys())
-        .agg(*_outer_packed_ticks(roles), *_extremes_and_totals())
+        .agg(*_outer_packed_ticks(roles), *_extremes_and_totals(), *further)
         .repartition(*series)
     )
-    return merge_summaries(parts.withColumns(_unpacked_ticks()), [*series, step])
+    return merge_summaries(parts.withColumns(_unpacked_ticks()), [*series, step], *further)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:

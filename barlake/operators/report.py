@@ -38,6 +38,12 @@ def with_previous_close(daily: DataFrame) -> DataFrame:
     )
 
 
+def last_closes(daily: DataFrame) -> DataFrame:
+    """The date and close of each instrument's last row."""
+    close = F.max_by("closing_price", "trade_date").alias("closing_price")
+    return daily.groupBy("isin").agg(F.max("trade_date").alias("trade_date"), close)
+
+
 def with_previous_close_since(daily: DataFrame, since: date) -> DataFrame:
     """The rows of :func:`with_previous_close` from ``since`` on, for a long stored history.
 
@@ -45,11 +51,7 @@ def with_previous_close_since(daily: DataFrame, since: date) -> DataFrame:
     does not move the whole history.
     """
     is_recent = F.col("trade_date") >= date_literal(since)
-    carried = (
-        daily.where(~is_recent)
-        .groupBy("isin")
-        .agg(F.max("trade_date").alias("trade_date"), F.max_by("closing_price", "trade_date").alias("closing_price"))
-    )
+    carried = last_closes(daily.where(~is_recent))
     return with_previous_close(daily.where(is_recent).unionByName(carried, allowMissingColumns=True)).where(is_recent)
 
 

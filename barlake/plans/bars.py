@@ -11,7 +11,6 @@ from barlake.operators.numbering import number_rows
 from barlake.operators.report import daily_bars
 from barlake.plans.house import price_bars
 from barlake.schemas import DAY_KEYS
-from barlake.streaming.replay import deliveries
 from barlake.workspace import scratch_folder
 
 TRADING_ORDER = ("trade_date", "trade_time", "isin", "start_price", "traded_volume")
@@ -24,10 +23,9 @@ def bars_with_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed, in two successive deliveries, into a table of each bar's latest version."""
+    """Merge the feed into a table of each bar's latest version."""
     store = CorrectedBars(spark, scratch_folder(spark, "corrected"))
-    for delivery in deliveries(price_bars(spark, data_dir), "received_at", 2):
-        store.upsert(delivery)
+    store.upsert(price_bars(spark, data_dir))
     return store.table.read()
 
 

@@ -13,19 +13,10 @@ from barlake.jobs.target import ReportTarget
 from barlake.operators.files import with_lateness
 from barlake.operators.ledgers import processed_days, typed_lines
 from barlake.operators.ohlcv import total_volume
-from barlake.operators.report import price_report
+from barlake.operators.report import daily_bars
 from barlake.operators.skew import join_by_date
 from barlake.operators.versions import UNCHANGED
-from barlake.plans.house import (
-    FIRST_DATE,
-    RUN_AT,
-    SETTINGS,
-    empty_target,
-    price_bars,
-    source_bucket,
-    target_with_ledger,
-    unpacked_bucket,
-)
+from barlake.plans.house import RUN_AT, SETTINGS, empty_target, price_bars, source_bucket, target_with_ledger
 from barlake.schemas import BAR_HEADERS, DAY_KEYS, REPORT_COLUMNS
 from barlake.sources.buckets import Bucket, TableBucket
 from barlake.sources.date_table import dates_in
@@ -51,11 +42,6 @@ def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_of_run(source_bucket(spark, data_dir), target_with_ledger(spark, data_dir, ALL_COLUMNS))
 
 
-def incremental_report_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the packed source files to a folder and run the job on that, as it would on an object store."""
-    return _snapshot_of_run(unpacked_bucket(spark, data_dir), target_with_ledger(spark, data_dir, ALL_COLUMNS))
-
-
 def first_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job without a ledger, which takes the three days around the first date; return the snapshot."""
     return _snapshot_of_run(source_bucket(spark, data_dir), empty_target(spark))
@@ -65,7 +51,9 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pending dates' report; return each new ledger line with what the snapshot holds for it."""
     target = target_with_ledger(spark, data_dir)
     dates = target.next_dates(RUN_AT)
-    report = price_report(price_bars(spark, data_dir), FIRST_DATE).where(is_among("trade_date", dates))
+    first, last = min(dates, default=SETTINGS.first_date), max(dates, default=SETTINGS.first_date)
+    days = daily_bars(price_bars(spark, data_dir).where(F.col("trade_date") <= last))
+    report = target.report_since(days, first).where(is_among("trade_date", dates))
     key = target.publish(report, dates, RUN_AT)
 
     recorded = typed_lines(target.ledger.lines()).where(is_among("source_date", dates))

@@ -21,6 +21,7 @@ BAR_HEADERS = {
     "end_price": "EndPrice",
     "traded_volume": "TradedVolume",
 }
+DESCRIBED_BAR_HEADERS = {"security_desc": "SecurityDesc", **BAR_HEADERS}
 BAR_COLUMNS = tuple(BAR_HEADERS)
 BAR_TYPES = {
     "isin": "string",

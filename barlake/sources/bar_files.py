@@ -1,15 +1,17 @@
 """Typed bars from the lines of dated source files, with a reason for every line that cannot be used."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from itertools import compress
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.errors import require_columns
-from barlake.functions.building import array_literal, built_once, computed_once
-from barlake.functions.csv_text import field_text
+from barlake.functions.building import built_once, computed_once
+from barlake.functions.csv_text import MISSING_VALUES, field_text
 from barlake.functions.numbers import are_decimals, parse_integer
 from barlake.schemas import BAR_COLUMNS, BAR_HEADERS, BAR_TYPES, PRICE_COLUMNS
 from barlake.sources.buckets import Bucket
@@ -28,22 +30,28 @@ def date_prefixes(dates: Collection[date] | None) -> list[str]:
     return list("0123456789") if dates is None else sorted(day.isoformat() for day in dates)
 
 
-def parse_bar_lines(lines: DataFrame, headers: Mapping[str, str] = BAR_HEADERS) -> DataFrame:
+def parse_bar_lines(
+    lines: DataFrame, headers: Mapping[str, str] = BAR_HEADERS, missing_values: Sequence[str] = MISSING_VALUES
+) -> DataFrame:
     """Each line of the dated files with its typed bar columns, and the ``reason`` if it is rejected.
 
     The reason is the first that applies: ``bad_shape``, ``wrong_date`` (not the date of the file's key,
     which would let one stray line alter another day), ``bad_price`` or ``bad_volume``. Missing values
     never reject a line.
     """
-    checked = with_named_fields(with_fields(lines.where(_IS_DATED)), headers).withColumn("reason", _reason())
+    split = with_fields(lines.where(_IS_DATED), missing_values)
+    checked = with_named_fields(split, headers).withColumn("reason", _reason())
     return checked.withColumns(_typed_columns()).selectExpr(*QUARANTINE_COLUMNS, "header", *BAR_COLUMNS)
 
 
 def read_bar_lines(
-    bucket: Bucket, dates: Collection[date] | None = None, headers: Mapping[str, str] = BAR_HEADERS
+    bucket: Bucket,
+    dates: Collection[date] | None = None,
+    headers: Mapping[str, str] = BAR_HEADERS,
+    missing_values: Sequence[str] = MISSING_VALUES,
 ) -> DataFrame:
     """The parsed lines of the files of ``dates``, or of all dated files."""
-    return parse_bar_lines(bucket.lines(date_prefixes(dates)), headers)
+    return parse_bar_lines(bucket.lines(date_prefixes(dates)), headers, missing_values)
 
 
 def accepted_bars(parsed: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def line_quarantine(spark: SparkSession, path: str) -> DateTable:
 
 def has_headers(names: Collection[str]) -> Column:
     """Whether a line's file has all the named columns."""
-    return F.size(F.array_except(array_literal(sorted(names), "string"), "header")) == 0
+    return reduce(and_, [F.array_contains("header", name) for name in names], F.lit(True))
 
 
 def require_headers(bucket: Bucket, dates: Collection[date] | None, names: Collection[str]) -> None:

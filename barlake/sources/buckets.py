@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from barlake.functions.building import array_literal
 from barlake.sources import storage
-from barlake.sources.lines import lines_of_blocks, lines_of_texts
-from barlake.sources.object_store import walk
-from barlake.sources.tables import local_table
+from barlake.sources.lines import lines_of_blocks, lines_of_short_texts, lines_of_texts
+from barlake.sources.object_store import LISTING_SCHEMA, read_blocks, read_whole, walk
+from barlake.workspace import staged
 
 EVERYTHING = ("",)
-FILES_SCHEMA = "object_key string, last_modified timestamp_ntz, csv_text string"
 
 
 class Bucket(Protocol):
@@ -52,48 +51,41 @@ class TableBucket:
 
 @dataclass(frozen=True)
 class FolderBucket:
-    """UTF-8 files below a folder or an object store URI.
+    """UTF-8 files below a folder or an object store URI. Every file that the listing shows is read, whatever its name.
 
-    Files up to ``whole_file_bytes`` are read whole, many to a task; larger ones are split over tasks.
-    As everywhere in Spark, names that start with ``_`` or ``.`` are markers and are not read.
+    Files up to ``block_bytes`` are read whole, many to a task; larger ones in blocks of that size, by many tasks.
+    A bucket that is given its ``listed`` files consists of those alone, and lists nothing itself.
     """
 
     spark: SparkSession
     root: str
-    whole_file_bytes: int = 32 * 1024 * 1024
+    block_bytes: int = 16 << 20
+    listed: DataFrame | None = None
 
     def listing(self, prefixes: Collection[str] = EVERYTHING) -> DataFrame:
-        return walk(self.spark, self.root, prefixes)
+        if self.listed is None:
+            return walk(self.spark, self.root, prefixes)
+        return self.listed.where(has_prefix(F.col("object_key"), prefixes))
 
     def lines(self, prefixes: Collection[str] = EVERYTHING, mark_headers: bool = False) -> DataFrame:
-        pattern = self._pattern(prefixes)
-        if not prefixes or not storage.matches_any(self.spark, pattern):
-            return lines_of_texts(local_table(self.spark, FILES_SCHEMA))
-
-        with storage.reading_patterns(self.spark):
-            whole = self.spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
-            split = self.spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
-        key = key_below(self.spark, self.root)
-        is_wanted, is_small = has_prefix(key, prefixes), F.col("_metadata.file_size") <= self.whole_file_bytes
-        whole, split = whole.where(is_wanted & is_small), split.where(is_wanted & ~is_small)
-
-        lines = lines_of_texts(whole.select(key.alias("object_key"), F.col("value").alias("csv_text")), mark_headers)
-        if split.isEmpty():
+        files, is_small = staged(self.listing(prefixes), "listing"), F.col("size_bytes") <= self.block_bytes
+        whole = read_whole(files.where(is_small), self.root).selectExpr("object_key", "string(content) AS csv_text")
+        lines = lines_of_short_texts(whole, mark_headers)
+        if files.where(~is_small).isEmpty():
             return lines
-        blocks = split.select(key.alias("object_key"), F.col("_metadata.file_block_start").alias("block"), "value")
+        blocks = read_blocks(files.where(~is_small), self.root, self.block_bytes)
         return lines.unionByName(lines_of_blocks(blocks, mark_headers))
 
-    def arrivals(self) -> DataFrame:
-        """A stream of ``object_key`` and ``csv_text``, with one row for each file as it appears."""
-        # By default Spark passes over a file dated a week before the newest, as one that is moved in can be.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        files = reader.text(storage.literal_glob(self.root), wholetext=True, recursiveFileLookup=True)
-        return files.select(key_below(self.spark, self.root).alias("object_key"), F.col("value").alias("csv_text"))
+    def arrivals(self, register: str) -> DataFrame:
+        """Add the files that are new to the table at ``register``, and return that table as a stream of listings.
 
-    def _pattern(self, prefixes: Collection[str]) -> str:
-        """Match the top-level entries that can hold the prefixes, so that nothing else is listed."""
-        tops = storage.any_of_glob({prefix.partition("/")[0] for prefix in prefixes})
-        return storage.join_path(storage.literal_glob(self.root), f"{tops}*")
+        Each call lists the bucket once; a stream that is already running picks up what later calls add.
+        """
+        new, path = self.listing(), storage.literal_glob(register)
+        if storage.holds_data(self.spark, register):
+            new = new.join(self.spark.read.schema(LISTING_SCHEMA).parquet(path), "object_key", "left_anti")
+        new.write.parquet(register, mode="append")
+        return self.spark.readStream.schema(LISTING_SCHEMA).parquet(path)
 
 
 def has_prefix(key: Column, prefixes: Collection[str]) -> Column:
@@ -110,12 +102,6 @@ def has_prefix(key: Column, prefixes: Collection[str]) -> Column:
     return (key >= min(prefixes)) & (key < beyond) & reduce(or_, matches)
 
 
-def key_below(spark: SparkSession, root: str) -> Column:
-    """In a file scan, the key of the file being read, relative to ``root``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(storage.join_path(storage.qualified(spark, root), "")) + 1))
-
-
 def list_by_prefix(bucket: Bucket, prefixes: Collection[str]) -> DataFrame:
     """One row per prefix and file under it, with the file's size."""
     key = F.col("object_key")

@@ -16,6 +16,11 @@ Dates = Collection[date | None]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The table's own marks. Hadoop's _SUCCESS would not do, since a cluster can turn it off.
+_COMPLETE = "_COMPLETE"
+_MERGED = "_upsert/merged"
+_MERGED_READY, _MERGED_DONE = f"{_MERGED}/_READY", f"{_MERGED}/_DONE"
+
 
 def dates_in(rows: DataFrame, column: str = "trade_date") -> set[date | None]:
     """The distinct values of a date column. The calendar, not the data, bounds their number."""
@@ -38,7 +43,7 @@ class DateTable:
 
     def is_complete(self) -> bool:
         """Whether :meth:`replace_all` has ever run to its end."""
-        return storage.is_file(self.spark, storage.join_path(self.path, "_SUCCESS"))
+        return storage.is_file(self.spark, storage.join_path(self.path, _COMPLETE))
 
     def dates(self, among: Dates | None = None) -> set[date | None]:
         """The dates that have a folder: all of them, or those ``among`` the given ones."""
@@ -59,6 +64,7 @@ class DateTable:
             if not name.startswith(f"{self.date_column}="):
                 raise FileExistsError(f"{self.path} holds {name}, which replacing the table would destroy")
         self._write(rows, "static")
+        storage.touch(self.spark, storage.join_path(self.path, _COMPLETE))
 
     def replace_dates(self, rows: DataFrame, also_empty: Dates = ()) -> None:
         """Replace the dates that occur in ``rows`` and leave the others as they are.
@@ -66,6 +72,7 @@ class DateTable:
         Dates in ``also_empty`` are replaced even if they now have no rows. Finding those takes another
         pass over ``rows``, which should then be stored already.
         """
+        self.recover()
         stored = self.dates(also_empty) if also_empty else set()
         emptied = stored - dates_in(rows, self.date_column) if stored else set()
         self._write(rows, "dynamic")
@@ -73,9 +80,28 @@ class DateTable:
             self._clear(day)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
-        """Merge rows in, keeping the greatest ``version`` of each key. The date must be one of the keys."""
-        stored = self.read(dates_in(rows, self.date_column))
-        self.replace_dates(latest_versions(stored.unionByName(rows.select(*stored.columns)), keys, version))
+        """Merge rows in, keeping the greatest ``version`` of each key. The date must be one of the keys.
+
+        Stored dates are replaced only once their merged rows lie safely beside the table, from where
+        :meth:`recover` completes an upsert that was cut off.
+        """
+        self.recover()
+        at_stake = self.dates(dates_in(rows, self.date_column)) if self.dates() else set()
+        stored = self.read(at_stake)
+        merged = latest_versions(stored.unionByName(rows.select(*stored.columns)), keys, version)
+        if at_stake:
+            merged.write.parquet(storage.join_path(self.path, _MERGED), mode="overwrite")
+            storage.touch(self.spark, storage.join_path(self.path, _MERGED_READY))
+            self.recover()
+        else:
+            self._write(merged, "dynamic")
+
+    def recover(self) -> None:
+        """Put in place the rows of an upsert that has not finished, if there is one. Every change starts with this."""
+        merged, ready, done = (storage.join_path(self.path, name) for name in (_MERGED, _MERGED_READY, _MERGED_DONE))
+        if storage.is_file(self.spark, ready):
+            self._write(self.spark.read.schema(self.schema).parquet(storage.literal_glob(merged)), "dynamic")
+            storage.rename(self.spark, ready, done)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Opening files is

@@ -1,19 +1,20 @@
 """Column types of CSV files, inferred from every line, and files of differing headers read as one table."""
 
+from collections.abc import Collection
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.csv_text import MISSING_VALUES, field_text
-from barlake.functions.numbers import parse_decimal, parse_integer
-from barlake.sources.lines import well_formed, with_fields, with_named_fields
+from barlake.functions.building import computed_once
+from barlake.functions.csv_text import MISSING_VALUES, field_text, unique_names
+from barlake.functions.numbers import are_decimals, parse_decimal, parse_integer
+from barlake.sources.lines import with_fields, with_named_fields
 
 # From narrow to wide. A column takes the widest type that any of its values needs.
 _TYPES = ("bigint", "double", "string")
 _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
-# More distinct header names than this mean that the files are not tables of one kind.
-MOST_COLUMNS = 2_000
-
 
 def file_schemas(lines: DataFrame) -> DataFrame:
     """Name, type, value count and null count of each column of each file.
@@ -34,29 +35,59 @@ def file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def combined_table(lines: DataFrame) -> DataFrame:
-    """All well-formed lines as one table: ``object_key``, then every column that any header names.
+def combined_table(
+    lines: DataFrame, expected_names: Collection[str] = (), stray_share: float = 0.1
+) -> tuple[DataFrame, DataFrame]:
+    """Files of differing headers as one typed table, and the lines that it cannot take, each with its ``reason``.
+
+    ``lines`` must be read with ``mark_headers``. The table has ``object_key``, then every column that a header names,
+    in the order of their first place in one; a column is null where a file lacks it. Repeats of a name, in any case,
+    become ``name.1`` and so on. A column is numeric unless over ``stray_share`` of its values are no numbers, and
+    integers stay exact among missing values.
 
-    ``lines`` must be read with ``mark_headers``. Columns are matched by name, are null where a file lacks
-    them, and stand in the order of their first place in a header. Integers stay exact among missing values.
-    A line that repeats its header is skipped, or it would turn every column into text.
+    Every line after a header is in exactly one of the results. It is set aside as ``foreign_file`` if its header has
+    none of the ``expected_names``, as ``bad_shape`` or ``repeated_header``, or as ``bad_value`` for a stray value.
     """
-    starts_alike = F.get("fields", 0) == F.get("header", 0)
-    repeats_header = starts_alike & F.forall(F.zip_with("fields", "header", _is_name), lambda matches: matches)
-    split = with_fields(lines).withColumn("misshapen", F.col("misshapen") | repeats_header)
+    header, reason = F.col("header"), F.col("reason")
+    is_foreign = ~F.arrays_overlap(header, F.lit(sorted(expected_names))) if expected_names else F.lit(False)
+    starts_alike = F.get("fields", 0) == F.get(header, 0)
+    repeats_header = starts_alike & F.forall(F.zip_with("fields", header, _is_name), lambda matches: matches)
+    fault = F.when(is_foreign, "foreign_file").when(F.col("misshapen"), "bad_shape")
+    split = with_fields(lines).withColumn("reason", computed_once(fault.when(repeats_header, "repeated_header")))
+    split = split.withColumns({"header": unique_names(header), "misshapen": reason.isNotNull()})
+
+    needed = F.col("needed")
+    is_numeric = F.count_if(needed == _STRING) <= F.count(needed) * stray_share
+    column_type = _type_name(F.when(is_numeric, F.max(F.when(needed < _STRING, needed))))
     columns = (
-        _cells(split)
+        _cells(split.where(~is_foreign))
+        .select("column_name", "column_no", computed_once(_type_needed(F.col("value"))).alias("needed"))
         .groupBy("column_name")
-        .agg(F.min("column_no").alias("column_no"), _type_name(F.max(_type_needed(F.col("value")))).alias("type"))
+        .agg(F.min("column_no").alias("column_no"), column_type.alias("type"))
         .orderBy("column_no", "column_name")
-        .take(MOST_COLUMNS + 1)
+        .collect()
     )
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"the files name more than {MOST_COLUMNS} different columns")
     slots = {f"_{number}": column for number, column in enumerate(columns)}
-    records = with_named_fields(well_formed(split), {slot: column.column_name for slot, column in slots.items()})
-    table = records.select("object_key", *[_typed(F.col(slot), column.type) for slot, column in slots.items()])
-    return table.toDF("object_key", *[column.column_name for column in columns])
+    names = {slot: column.column_name for slot, column in slots.items()}
+    fits = are_decimals(*[slot for slot, column in slots.items() if column.type != "string"])
+    records = with_named_fields(split.where(F.col("line_text").isNotNull()), names)
+    records = records.withColumn("reason", computed_once(F.coalesce(reason, F.when(~fits, "bad_value"))))
+
+    typed = [_typed(F.col(slot), column.type) for slot, column in slots.items()]
+    table = records.where(reason.isNull()).select("object_key", *typed)
+    set_aside = records.where(reason.isNotNull()).select("object_key", "line_no", "reason", "line_text")
+    return table.toDF(*_distinct_in_any_case(["object_key", *names.values()])), set_aside
+
+
+def _distinct_in_any_case(names: list[str]) -> list[str]:
+    """Spark cannot write a table in which two names differ only in case."""
+    taken, given = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in given:
+            numbered = (f"{name}.{number}" for number in count(1))
+            name = next(other for other in numbered if other.lower() not in taken and other.lower() not in given)
+        given[name.lower()] = name
+    return list(given.values())
 
 
 def _cells(split: DataFrame) -> DataFrame:

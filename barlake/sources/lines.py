@@ -7,7 +7,7 @@ file without further lines still shows its columns. ``line_no`` counts all of a
 Fields are separated by commas, or by a ``separator`` column if the files have one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,27 +26,46 @@ from barlake.functions.dates import key_date
 from barlake.workspace import staged
 
 LINES_PER_CHUNK = 5_000
+LONG_FILE_BYTES = 1 << 20
 
 Steps = list[dict[str, Column]]
 
 
-def lines_of_texts(files: DataFrame, mark_headers: bool = False) -> DataFrame:
-    """The lines of files that are held whole in ``csv_text``."""
-    chunks = _spread_if_narrow(reduce(_with_step, _chunking(_has_separator(files)), files), "object_key", "_start")
-    lines = chunks.selectExpr("*", "posexplode(_lines) AS (_place, line_text)")
-    return _after_header(lines.withColumn("line_no", F.expr("bigint(_start) + _place")), mark_headers)
+def lines_of_texts(files: DataFrame, mark_headers: bool = False, measured: str = "csv_text") -> DataFrame:
+    """The lines of files that are held whole in ``csv_text``. The column ``measured`` tells which files are long."""
+    return _lines_of_chunks(spread_long_files(files, _chunks, measured), mark_headers)
+
+
+def lines_of_short_texts(files: DataFrame, mark_headers: bool = False) -> DataFrame:
+    """Like :func:`lines_of_texts`, for files that are known to be short. They are read only once."""
+    return _lines_of_chunks(_chunks(files), mark_headers)
+
+
+def spread_long_files(
+    files: DataFrame, chunks_of: Callable[[DataFrame], DataFrame], measured: str = "csv_text"
+) -> DataFrame:
+    """Cut files into chunks, each with its ``_start``. Those of long files are dealt out to other tasks.
+
+    Short files are parsed where they are read, so the bulk of the text is never shuffled.
+    """
+    is_long = F.octet_length(measured) > LONG_FILE_BYTES
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = chunks_of(files.where(is_long)).repartition(tasks, "object_key", "_start")
+    return chunks_of(files.where(~is_long.eqNullSafe(True))).unionByName(spread)
 
 
 def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
-    """The lines of files too large for one task, from a text scan that splits them into blocks.
+    """The lines of files too large for one task, from blocks of whole lines.
 
-    ``raw`` has ``object_key``, the byte offset ``block`` and each LF-ended line as ``value``, in file
-    order. Each block's line count and each file's header are joined back to the lines. The scan is stored
-    first, because a second one could be cut into other blocks if the cluster has changed in size.
+    ``raw`` has ``object_key``, the byte offset ``block`` and its ``content``. Each block's line count and each file's
+    header are joined back to the lines, which are stored first so that the files are read only once.
     """
     row, text = F.col("_row"), F.col("line_text")
     places = {"_row": F.monotonically_increasing_id(), "line_text": F.regexp_replace("value", r"\r\z", "")}
-    scanned = staged(raw.withColumns(places).drop("value"), "long-files")
+    content = F.col("content").cast("string")
+    plain = F.when(F.col("block") == 0, without_byte_order_mark(content)).otherwise(content)
+    lines = raw.select("object_key", "block", F.explode(F.split(plain, "\n")).alias("value"))
+    scanned = staged(lines.withColumns(places).drop("value"), "long-files")
     filled_row = F.when(text != "", row)
     blocks = scanned.groupBy("object_key", "block").agg(
         F.count("*").alias("_lines"),
@@ -56,7 +75,7 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
     )
     so_far = Window.partitionBy("object_key").orderBy("block")
     shift = F.sum("_lines").over(so_far) - F.col("_lines") - F.col("_first_row") + 1
-    top = without_byte_order_mark(F.first("_top", ignorenulls=True).over(so_far))
+    top = F.first("_top", ignorenulls=True).over(so_far)
     placed = blocks.withColumn("_shift", shift).select(
         "object_key",
         "block",
@@ -70,9 +89,9 @@ def lines_of_blocks(raw: DataFrame, mark_headers: bool = False) -> DataFrame:
     return _after_header(numbered.withColumn("line_no", row + F.col("_shift")), mark_headers)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, missing_values: Sequence[str] = MISSING_VALUES) -> DataFrame:
     """Add each line's ``fields``, missing values empty, and whether an open quote or surplus makes it ``misshapen``."""
-    return reduce(_with_step, _splitting(_has_separator(lines)), lines)
+    return reduce(_with_step, _splitting(_has_separator(lines), tuple(missing_values)), lines)
 
 
 def well_formed(split: DataFrame) -> DataFrame:
@@ -89,6 +108,15 @@ def with_named_fields(split: DataFrame, headers: Mapping[str, str]) -> DataFrame
     return reduce(_with_step, _picking(tuple(headers.items())), split)
 
 
+def _chunks(files: DataFrame) -> DataFrame:
+    return reduce(_with_step, _chunking(_has_separator(files)), files)
+
+
+def _lines_of_chunks(chunks: DataFrame, mark_headers: bool) -> DataFrame:
+    lines = chunks.selectExpr("*", "posexplode(_lines) AS (_place, line_text)")
+    return _after_header(lines.withColumn("line_no", F.expr("bigint(_start) + _place")), mark_headers)
+
+
 @built_once
 def _chunking(has_separator: bool) -> Steps:
     lines, top = F.col("_lines"), F.col("_top")
@@ -106,9 +134,9 @@ def _chunking(has_separator: bool) -> Steps:
 
 
 @built_once
-def _splitting(has_separator: bool) -> Steps:
+def _splitting(has_separator: bool, missing_values: tuple[str, ...]) -> Steps:
     return [
-        {"fields": split_fields(F.col("line_text"), _separator(has_separator), MISSING_VALUES)},
+        {"fields": split_fields(F.col("line_text"), _separator(has_separator), missing_values)},
         {"fields": if_well_formed(F.col("fields"))},
         {"misshapen": F.col("fields").isNull() | (F.size("fields") > F.size("header"))},
     ]
@@ -140,12 +168,3 @@ def _after_header(numbered: DataFrame, mark_headers: bool) -> DataFrame:
     if mark_headers:
         return filled.selectExpr(*file_columns, "line_no", "if(line_no > _header_no, line_text, NULL) AS line_text")
     return filled.where("line_no > _header_no").selectExpr(*file_columns, "line_no", "line_text")
-
-
-def _spread_if_narrow(chunks: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan of only a wave or two of tasks, in which one long file would hold up all cores.
-
-    A wider scan is parsed where it is read: no single file can then be a large share of the work.
-    """
-    cores = chunks.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(cores, *keys) if chunks.rdd.getNumPartitions() <= 2 * cores else chunks

@@ -1,86 +1,145 @@
-"""Listing and writing single named files from the executors.
+"""Listing and reading files from the executors.
 
-Spark's own sources hide empty files and choose the names of the files they write, so these two steps use
-Arrow's file systems inside tasks. Those take their credentials from the executors' environment. The task
-functions are nested and use nothing else from this package, so it need not be installed on executors.
+Spark's own sources hide empty files and names that start with ``_`` or ``.``, fail on a colon, and keep their list of
+files in one process. These steps therefore use Arrow's file systems inside tasks, with credentials from the
+executors' environment. The task functions are nested and use nothing else from this package, so it need not be
+installed on executors.
 """
 
+import os
 from collections.abc import Collection, Iterator
+from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.sources import storage
 from barlake.sources.tables import local_table
 
-_ENTRY_SCHEMA = "object_key string, is_folder boolean, last_modified timestamp_ntz, size_bytes bigint"
+LISTING_SCHEMA = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
 
 # Folders this deep below the root are dealt out to tasks; each task lists everything below its own.
 _SHARED_LEVELS = 2
+_ENTRIES_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 16 << 20
+_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 64 << 10
 
 
 def walk(spark: SparkSession, root: str, prefixes: Collection[str]) -> DataFrame:
     """``object_key``, ``last_modified`` in UTC and ``size_bytes`` of the files under the prefixes.
 
-    No file is opened, and a folder is entered only if a prefix can match inside it.
+    No file is opened, and a folder is entered only if a prefix can match inside it. Entries leave a task in bounded
+    batches. A mounted folder is also scanned entry by entry; for an object store, Arrow gives one folder's at a time.
     """
     file_system, base = _open(spark, root)
-    wanted = tuple(prefixes)
+    wanted, schema = tuple(prefixes), f"{LISTING_SCHEMA}, is_folder boolean"
+
+    def can_match(key: str) -> bool:
+        return key.startswith(wanted) or any(prefix.startswith(key + "/") for prefix in wanted)
+
+    def mounted(folder: str) -> Iterator[tuple]:
+        with os.scandir(base + folder) as found:
+            for entry in found:
+                if can_match(key := folder + entry.name):
+                    status = entry.stat()
+                    yield key, datetime.fromtimestamp(status.st_mtime, UTC), status.st_size, entry.is_dir()
+
+    def remote(folder: str) -> Iterator[tuple]:
+        for info in file_system.get_file_info(fs.FileSelector(base + folder)):
+            if can_match(key := info.path.removeprefix(base)):
+                yield key, info.mtime, info.size, not info.is_file
+
+    def entries_of(folder: str, recursive: bool) -> Iterator[dict]:
+        if file_system.get_file_info(base + folder).type == fs.FileType.NotFound:
+            return
+        for key, modified, size, is_folder in (mounted if file_system.type_name == "local" else remote)(folder):
+            if is_folder and recursive:
+                yield from entries_of(key + "/", recursive)
+            elif is_folder:
+                yield {"object_key": key + "/", "is_folder": True}
+            elif key.startswith(wanted):
+                modified = modified.replace(tzinfo=None)
+                yield {"object_key": key, "last_modified": modified, "size_bytes": size, "is_folder": False}
 
     def descend(recursive: bool):
-        def entries_of(folder: str) -> Iterator[dict]:
-            selector = fs.FileSelector(base + folder, allow_not_found=True, recursive=recursive)
-            for info in file_system.get_file_info(selector):
-                key = info.path.removeprefix(base)
-                if info.is_file and key.startswith(wanted):
-                    modified = info.mtime.replace(tzinfo=None)
-                    yield {"object_key": key, "is_folder": False, "last_modified": modified, "size_bytes": info.size}
-                elif info.type == fs.FileType.Directory and not recursive:
-                    key += "/"
-                    if key.startswith(wanted) or any(prefix.startswith(key) for prefix in wanted):
-                        yield {"object_key": key, "is_folder": True}
-
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
                 yield batch.filter(~is_folder)
-                for folder in batch["object_key"].filter(is_folder).to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(entries_of(folder)), batch.schema)
+                folders = batch["object_key"].filter(is_folder).to_pylist()
+                found = (entry for folder in folders for entry in entries_of(folder, recursive))
+                while some := list(islice(found, _ENTRIES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(some, batch.schema)
 
         return task
 
-    entries = local_table(spark, _ENTRY_SCHEMA, [("", True, None, None)])
+    entries = local_table(spark, schema, [("", None, None, True)])
     for _ in range(_SHARED_LEVELS):
-        entries = entries.mapInArrow(descend(recursive=False), _ENTRY_SCHEMA)
+        entries = entries.mapInArrow(descend(recursive=False), schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
-    return entries.mapInArrow(descend(recursive=True), _ENTRY_SCHEMA).drop("is_folder")
+    return entries.mapInArrow(descend(recursive=True), schema).drop("is_folder")
+
+
+def read_whole(listing: DataFrame, root: str) -> DataFrame:
+    """The ``object_key`` and ``content`` of every file in a stored listing. One that cannot be read fails the job."""
+    file_system, base = _open(listing.sparkSession, root)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            with file_system.open_input_stream(base + key, compression=None) as stream:
+                held.append({"object_key": key, "content": stream.read()})
+            n_bytes += len(held[-1]["content"]) + _OPENING_BYTES
+            if n_bytes >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(held)
+                held, n_bytes = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
 
+    return _dealt_out(listing, F.col("size_bytes"), "object_key").mapInArrow(task, "object_key string, content binary")
 
-def unpack(files: DataFrame, root: str) -> int:
-    """Write each row's ``csv_text`` as a UTF-8 file at its ``object_key`` below ``root``; count the files.
 
-    A key that would lead out of ``root`` fails the job. A retried task writes the same files again.
+def read_blocks(listing: DataFrame, root: str, block_bytes: int) -> DataFrame:
+    """The files of a stored listing in pieces: ``object_key``, the byte offset ``block``, and its ``content``.
+
+    A block holds the lines that start in its range of bytes, whole, without the last line feed.
     """
-    spark = files.sparkSession
-    file_system, base = _open(spark, root)
+    file_system, base = _open(listing.sparkSession, root)
+
+    def next_line_start(file: pa.NativeFile, offset: int) -> int:
+        while offset and (piece := file.read_at(_OPENING_BYTES, offset - 1)):
+            if (place := piece.find(b"\n")) >= 0:
+                return offset + place
+            offset += len(piece)
+        return min(offset, file.size())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text in zip(batch["object_key"].to_pylist(), batch["csv_text"], strict=True):
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"{key!r} is not a plain relative path")
-                file_system.create_dir((base + key).rpartition("/")[0])
-                with file_system.open_output_stream(base + key, compression=None) as stream:
-                    stream.write(text.as_buffer())
-            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            with file_system.open_input_file(base + block["object_key"]) as file:
+                start = next_line_start(file, block["block"])
+                end = next_line_start(file, min(block["block"] + block_bytes, file.size()))
+                if start < end:
+                    content = file.read_at(end - start, start).removesuffix(b"\n")
+                    yield pa.RecordBatch.from_pylist([block | {"content": content}])
+
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
+    blocks = _dealt_out(listing.withColumn("block", F.explode(offsets)), F.lit(block_bytes), "object_key", "block")
+    return blocks.mapInArrow(task, "object_key string, block bigint, content binary")
+
 
-    written = files.select("object_key", "csv_text").mapInArrow(task, "files bigint")
-    return written.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+def _dealt_out(reads: DataFrame, size: Column, *keys: str) -> DataFrame:
+    """Spread the keys of pending reads over enough tasks for their total size."""
+    n_reads, n_bytes = reads.agg(F.count("*"), F.sum(size + _OPENING_BYTES)).first()
+    n_tasks = max(reads.sparkSession.sparkContext.defaultParallelism, (n_bytes or 0) // _BYTES_PER_TASK)
+    return reads.select(*keys).repartition(max(min(n_tasks, n_reads), 1), *keys)
 
 
 def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of ``root``, and the root's path in it with a closing slash."""
-    file_system, base = fs.FileSystem.from_uri(storage.as_uri(spark, root).replace("s3a://", "s3://", 1))
+    file_system, base = fs.FileSystem.from_uri(storage.as_uri(spark, root))
     return file_system, storage.join_path(base, "")

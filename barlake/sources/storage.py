@@ -1,4 +1,4 @@
-"""Questions about single paths, answered by the file system that Spark itself would use."""
+"""Single paths, examined and marked through the file system that Spark itself would use."""
 
 import re
 from collections.abc import Iterable, Iterator
@@ -36,9 +36,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, percent-encoded for libraries that take strict URIs."""
+    """The absolute form of a path, as Arrow's file systems take it."""
     file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).toUri().toASCIIString()
+    return file_system.makeQualified(target).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -74,6 +74,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or any(names_in(spark, path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file, as a mark."""
+    file_system, target = _resolve(spark, path)
+    file_system.create(target).close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name, which must be free."""
     file_system, target = _resolve(spark, new_path)

@@ -11,12 +11,15 @@ from barlake.operators.ohlcv import TICK_TYPE, price_levels
 from barlake.operators.report import with_previous_close_since
 from barlake.operators.skew import lookup
 from barlake.schemas import DAY_KEYS
+from barlake.sources.close_history import CloseHistory
 from barlake.sources.date_table import dates_in
+from barlake.sources.storage import join_path
 from barlake.streaming.job import StreamJob
 from barlake.workspace import checkpoint
 
 _DAY_SCHEMA = "isin string, trade_date date"
 _LEVEL_SCHEMA = f"{_DAY_SCHEMA}, start_price double, first_tick {TICK_TYPE}, last_tick {TICK_TYPE}, bars bigint"
+_CLOSE_SCHEMA = f"{_DAY_SCHEMA}, closing_price double, count bigint"
 _ALERT_SCHEMA = f"{_DAY_SCHEMA}, previous_close double, alert_time string, alert_price double, breaches bigint"
 
 
@@ -35,7 +38,7 @@ class PriceAlertsStream(StreamJob):
         self.lower = lower
         self.upper = upper
         self.levels = self.journal("price_levels", _LEVEL_SCHEMA)
-        self.closes = self.table("closes", f"{_DAY_SCHEMA}, closing_price double, count bigint")
+        self.closes = CloseHistory(spark, join_path(folder, "closes"), _CLOSE_SCHEMA)
         self.alerts = self.table("alerts", _ALERT_SCHEMA)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +48,10 @@ class PriceAlertsStream(StreamJob):
             return
         self.levels.add(price_levels(bars, DAY_KEYS), batch_id)
         self._update_closes(touched)
-        days = checkpoint(with_previous_close_since(self.closes.read(), min(touched)))
+        since = min(touched)
+        recent = self.closes.read([day for day in self.closes.dates() if day >= since])
+        history = recent.unionByName(self.closes.closes_before(since), allowMissingColumns=True)
+        days = checkpoint(with_previous_close_since(history, since))
         affected = touched | dates_in(days.where(is_among("previous_date", touched)))
         self.alerts.replace_dates(checkpoint(self._breaches(self.levels.read(affected), days)), also_empty=affected)
 

@@ -1,5 +1,7 @@
 """The daily report, kept current as source files arrive instead of by ledger."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.extract import FileBars
@@ -9,8 +11,9 @@ from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, wit
 from barlake.schemas import DAY_KEYS
 from barlake.session import side_by_side
 from barlake.sources.bar_files import QUARANTINE_SCHEMA
-from barlake.sources.buckets import TableBucket
+from barlake.sources.buckets import Bucket, FolderBucket, TableBucket
 from barlake.sources.date_table import dates_in
+from barlake.sources.storage import join_path
 from barlake.streaming.job import StreamJob
 from barlake.workspace import checkpoint
 
@@ -22,12 +25,16 @@ class DailyReportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: ReportSettings) -> None:
         super().__init__(spark, folder)
-        self.target = ReportTarget(spark, folder, settings)
+        self.target = ReportTarget(spark, folder, replace(settings, keep_report_table=True))
         self.summaries = self.journal("summaries", f"isin string, trade_date date, {PARTIAL_SUMMARY_SCHEMA}")
         self.quarantine = self.journal("rejected_lines", QUARANTINE_SCHEMA, "source_date")
 
+    def files_in(self, batch: DataFrame) -> Bucket:
+        """The files that a batch brings."""
+        return TableBucket(batch)
+
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        summaries, rejected = FileBars(TableBucket(batch)).summaries(None, self.target.settings)
+        summaries, rejected = FileBars(self.files_in(batch)).summaries(None, self.target.settings)
         side_by_side(
             self.spark,
             lambda: self.quarantine.add(rejected, batch_id),
@@ -47,3 +54,20 @@ class DailyReportStream(StreamJob):
                 lambda: self.target.daily.replace_dates(days),
                 lambda: self.target.merge_report(history, min(dates)),
             )
+
+
+class FolderReportStream(DailyReportStream):
+    """The same for real files. Its feed only names them, so files of any size are read as in a scheduled run."""
+
+    columns = ("object_key", "size_bytes")
+
+    def __init__(self, bucket: FolderBucket, folder: str, settings: ReportSettings) -> None:
+        super().__init__(bucket.spark, folder, settings)
+        self.bucket = bucket
+
+    def arrivals(self) -> DataFrame:
+        """Look for new files, and return the feed."""
+        return self.bucket.arrivals(join_path(self.folder, "arrivals"))
+
+    def files_in(self, batch: DataFrame) -> Bucket:
+        return replace(self.bucket, listed=batch)

@@ -1,60 +1,50 @@
 """How far the live feed lags behind the market."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import at_minute, date_literal, minutes_between, slot_start
+from barlake.functions.dates import at_minute, minutes_between, slot_start
 from barlake.operators.bars import timed
 from barlake.schemas import DAY_KEYS
 from barlake.streaming.job import StreamJob
-from barlake.workspace import checkpoint
 
-_HOUR_KEYS = ("received_date", "received_hour")
-_HOUR_SCHEMA = (
+_TOTALS_SCHEMA = (
     "received_date date, received_hour timestamp_ntz, bars bigint, delayed_bars bigint, "
-    "mean_delay_minutes double, max_delay_minutes bigint"
+    "delay_minutes bigint, max_delay_minutes bigint"
 )
 
 
 class FeedDelaysStream(StreamJob):
     """Per hour of arrival: the bars, those over ``delayed_after`` minutes old, and their mean and worst age.
 
-    Unlike trading time, arrival time only moves forward, so here a watermark does bound Spark's own state.
-    The feed must come in order of ``received_at``, give or take ``disorder``.
+    Each batch journals its totals per hour, so every bar counts, in whatever order the batches come.
     """
 
     columns = (*DAY_KEYS, "trade_time", "received_at")
 
-    def __init__(self, spark: SparkSession, folder: str, delayed_after: int = 5, disorder: str = "1 day") -> None:
+    def __init__(self, spark: SparkSession, folder: str, delayed_after: int = 5) -> None:
         super().__init__(spark, folder)
         self.delayed_after = delayed_after
-        self.disorder = disorder
-        self.hours = self.table("feed_delays", _HOUR_SCHEMA, "received_date")
+        self.totals = self.journal("feed_delays", _TOTALS_SCHEMA, "received_date")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         day, minute = F.col("received_at").cast("date"), F.hour("received_at") * 60 + F.minute("received_at")
         delay = minutes_between(F.col("trade_date"), F.col("minute"), day, minute)
-        # Watermarks need a zoned timestamp after 1970. Counting from the calendar's first day always gives one.
-        instant = F.timestamp_seconds(minutes_between(date_literal(date.min), F.lit(0), day, minute) * 60)
-        stamps = {"received_date": day, "received_hour": at_minute(day, slot_start(minute, 60)), "instant": instant}
-        return (
-            timed(feed)
-            .withColumns(stamps)
-            .withWatermark("instant", self.disorder)
-            .groupBy(F.window("instant", "1 hour"), *_HOUR_KEYS)
-            .agg(
-                F.count("*").alias("bars"),
-                F.count_if(delay > self.delayed_after).alias("delayed_bars"),
-                F.avg(delay).alias("mean_delay_minutes"),
-                F.max(delay).alias("max_delay_minutes"),
-            )
+        hour = at_minute(day, slot_start(minute, 60))
+        hours = timed(batch).groupBy(day.alias("received_date"), hour.alias("received_hour"))
+        totals = hours.agg(
+            F.count("*").alias("bars"),
+            F.count_if(delay > self.delayed_after).alias("delayed_bars"),
+            F.sum(delay).alias("delay_minutes"),
+            F.max(delay).alias("max_delay_minutes"),
         )
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        # An hour's count only grows, so it tells a newer row from an older one.
-        self.hours.upsert(checkpoint(batch), _HOUR_KEYS, version="bars")
+        self.totals.add(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("received_date")
+        hours = self.totals.read().groupBy("received_hour")
+        return hours.agg(
+            F.sum("bars").alias("bars"),
+            F.sum("delayed_bars").alias("delayed_bars"),
+            (F.sum("delay_minutes") / F.sum("bars")).alias("mean_delay_minutes"),
+            F.max("max_delay_minutes").alias("max_delay_minutes"),
+        )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import at_minute, slot_start
 from barlake.operators.bars import timed
-from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, summarise, with_open_and_close
+from barlake.operators.ohlcv import PARTIAL_SUMMARY_SCHEMA, merge_summaries, summarise_series, with_open_and_close
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, DAY_KEYS, SUMMARY_SCHEMA
 from barlake.session import side_by_side
 from barlake.sources.date_table import dates_in
@@ -37,7 +37,7 @@ class HourlyBarsStream(StreamJob):
         dates, *_ = side_by_side(
             self.spark,
             lambda: dates_in(bars),
-            lambda: self.summaries.add(summarise(bars, [*_HOUR_KEYS, "is_late"]), batch_id),
+            lambda: self.summaries.add(summarise_series(bars, _HOUR_KEYS, "is_late"), batch_id),
             lambda: self.late.add(bars.where("is_late"), batch_id),
         )
         if dates:

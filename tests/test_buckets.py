@@ -1,12 +1,11 @@
 """Listing and reading files, whether they lie in a folder or in a table."""
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from barlake.sources.bar_files import read_bar_lines
 from barlake.sources.buckets import FolderBucket, TableBucket, list_by_prefix
-from barlake.sources.lines import LINES_PER_CHUNK
-from barlake.sources.object_store import unpack
+from barlake.sources.lines import LONG_FILE_BYTES
 from barlake.sources.tables import local_table, read_table
 from tests.builders import bar_file, march, write_files
 from tests.comparison import rows_of
@@ -21,9 +20,8 @@ def packed(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def root(packed, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("bucket") / "odd [name] 100%")
-    assert unpack(packed.files, folder) == packed.files.count()
-    return folder
+    texts = dict(rows_of(packed.files.select("object_key", "csv_text")))
+    return write_files(tmp_path_factory.mktemp("bucket") / "odd [name] 100%", texts)
 
 
 @pytest.mark.parametrize("prefixes", PREFIXES)
@@ -39,18 +37,27 @@ def test_a_folder_gives_the_same_lines_as_their_table(spark, packed, root, prefi
 
 
 @pytest.mark.parametrize("mark_headers", [False, True])
-def test_files_split_over_tasks_keep_their_headers_and_line_numbers(spark, packed, root, setting, mark_headers):
-    setting("spark.sql.files.maxPartitionBytes", "300")
-    setting("spark.sql.files.openCostInBytes", "0")
-    split = FolderBucket(spark, root, whole_file_bytes=0).lines(["2022-03-2"], mark_headers)
+def test_files_split_over_tasks_keep_their_headers_and_line_numbers(spark, packed, root, mark_headers):
+    split = FolderBucket(spark, root, block_bytes=300 if mark_headers else 29).lines(["2022-03-2"], mark_headers)
     assert rows_of(split) == rows_of(packed.lines(["2022-03-2"], mark_headers))
 
 
-def test_a_long_packed_file_keeps_every_line(spark):
-    count = 2 * LINES_PER_CHUNK + 1
-    files = local_table(spark, "object_key string, csv_text string", [("k", "\n".join(map(str, range(1, count + 1))))])
-    lines = TableBucket(files).lines()
-    assert rows_of(lines.select("line_no", "line_text")) == [(number, str(number)) for number in range(2, count + 1)]
+@pytest.mark.parametrize("partitions", [1, 100])
+def test_a_long_packed_file_keeps_every_line_and_is_parsed_by_many_tasks(spark, partitions):
+    count = LONG_FILE_BYTES // 5
+    texts = [("long", "\n".join(map(str, range(1, count + 1)))), ("short", "1\n2")]
+    files = local_table(spark, "object_key string, csv_text string", texts).repartition(partitions)
+    lines = TableBucket(files).lines().withColumn("task", F.spark_partition_id())
+    figures = F.count_if(F.col("line_text") == F.col("line_no")), F.sum("line_no"), F.count_distinct("task") > 1
+    expected = [("long", count - 1, sum(range(2, count + 1)), True), ("short", 1, 2, False)]
+    assert rows_of(lines.groupBy("object_key").agg(*figures)) == expected
+
+
+def test_keys_that_are_no_legal_paths_are_listed_unchanged(spark):
+    keys = ["2022-03-22", "2022-03-22/", "2022-03-22//a.csv", "2022-03-22/a.csv", "2022-03-22/" + "x" * 300]
+    schema = "object_key string, last_modified timestamp_ntz, csv_text string"
+    bucket = TableBucket(local_table(spark, schema, [(key, None, "é") for key in keys]))
+    assert rows_of(list_by_prefix(bucket, ["2022"])) == [("2022", key, 2) for key in keys]
 
 
 @pytest.mark.parametrize("prefixes", [[], ["missing/"]])
@@ -60,15 +67,10 @@ def test_no_match_gives_no_rows_and_no_error(spark, packed, root, tmp_path, pref
         assert bucket.lines(prefixes).isEmpty()
 
 
-def test_only_the_files_of_the_wanted_dates_are_scanned(spark, tmp_path):
+def test_only_the_files_of_the_wanted_dates_are_touched(spark, tmp_path):
     keys = ["2022-03-22/a.csv", "2022-03-22/sub/b.csv", "2022-03-22_c.csv", "2022-03-23/d.csv", "old/2022-03-22/e.csv"]
     root = write_files(tmp_path, dict.fromkeys(keys, bar_file(march(22), {"A": 1.0})))
+    for trap in ("2022-03-23/f.csv", "2022-03-24_g.csv", "old/2022-03-22/h.csv"):
+        (tmp_path / trap).symlink_to(tmp_path / "nowhere")
     parsed = read_bar_lines(FolderBucket(spark, root), [march(22), march(26)])
-    assert sorted(path.rpartition(f"{root}/")[2] for path in parsed.inputFiles()) == keys[:3]
-
-
-def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
-    files = local_table(spark, "object_key string, csv_text string", [("../outside.csv", "x")])
-    with pytest.raises(PythonException, match="not a plain relative path"):
-        unpack(files, str(tmp_path / "bucket"))
-    assert not (tmp_path / "outside.csv").exists()
+    assert rows_of(parsed.select("object_key")) == list(zip(keys[:3]))

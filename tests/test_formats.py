@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+import shutil
 from datetime import date
 
 import pytest
@@ -12,7 +13,10 @@ from hypothesis import strategies as st
 from barlake.errors import UnknownFormatError
 from barlake.jobs.compaction import CorrectedBars, compact_ledger_lines
 from barlake.plans.files import combine_source_files, read_broker_files
+from barlake.plans.house import source_bucket
 from barlake.plans.reports import ordered_report
+from barlake.schemas import BAR_HEADERS
+from barlake.sources.buckets import TableBucket
 from barlake.sources.date_table import DateTable
 from barlake.sources.dialects import decode_files, decoded_lines, read_sender_folder, unreadable_files
 from barlake.sources.formats import read_as_named, write_as_named
@@ -64,9 +68,9 @@ def python_records(text: str, separator: str) -> list[dict]:
             fields = next(csv.reader([line.replace("\r", "\0")], delimiter=separator, strict=True))
         except csv.Error:
             continue
-        if line.count('"') % 2 == 0:
-            records.append([field.replace("\0", "\r") for field in fields])
-    named = [dict(reversed(list(zip(records[0], fields)))) for fields in records[1:] if len(fields) <= len(records[0])]
+        records.append([field.replace("\0", "\r") for field in fields])
+    header = [f"{name}.1" if name in top[:place] else name for top in records[:1] for place, name in enumerate(top)]
+    named = [dict(zip(header, fields)) for fields in records[1:] if len(fields) <= len(header)]
     return [{name: text for name, text in record.items() if text not in ("", "NA", "NaN", "null")} for record in named]
 
 
@@ -99,25 +103,67 @@ def test_each_unreadable_broker_file_has_a_reason(spark, awkward_dir):
 
 def test_a_folder_in_another_dialect_becomes_one_typed_table(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name;size;price\nGrün;9007199254740993;1\n".encode("latin-1"))
-    (tmp_path / "b.csv").write_bytes(b"price;name;note\n2.5;NA;\n")
-    table = combined_table(decoded_lines(decode_files(read_sender_folder(spark, str(tmp_path), "latin-1", ";")), True))
+    (tmp_path / "_b:1.csv").write_bytes(b"price;name;note\n2.5;NA;\n")
+    files = read_sender_folder(spark, str(tmp_path), "latin-1", ";")
+    table, _ = combined_table(decoded_lines(decode_files(files), mark_headers=True))
     assert table.dtypes[1:] == [("name", "string"), ("price", "double"), ("size", "bigint"), ("note", "string")]
-    assert rows_of(table) == [("a.csv", "Grün", 1.0, 9007199254740993, None), ("b.csv", None, 2.5, None, None)]
+    assert rows_of(table) == [("_b:1.csv", None, 2.5, None, None), ("a.csv", "Grün", 1.0, 9007199254740993, None)]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_combined_source_files_hold_every_well_formed_line(spark, request, tables):
+def test_combined_source_files_hold_every_fit_line_and_set_the_others_aside(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    table = combine_source_files(spark, data_dir)
-    readers = {name: {"string": str, "double": float, "bigint": int}[kind] for name, kind in table.dtypes[1:]}
-    expected = [
-        (key, *[read(record[name]) if name in record else None for name, read in readers.items()])
-        for key, _, text in rows_of(read_table(spark, data_dir, "source_files"))
-        for record in python_records(text, ",")
-        if record.get("ISIN") != "ISIN"
+    table, bucket = combine_source_files(spark, data_dir), source_bucket(spark, data_dir)
+    prices = ["StartPrice", "StartPrice.1", "MaxPrice", "MinPrice", "EndPrice", "Extra", "NA", "", "startprice"]
+    counts = ["TradedVolume", "SecurityID", "NumberOfTrades"]
+    records = [
+        record | {"object_key": key}
+        for key, _, text in rows_of(bucket.files)
+        for record in (python_records(text, ",") if any(name in text for name in BAR_HEADERS.values()) else [])
+        if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e\d+)?", record.get(name, "0")) for name in prices + counts)
     ]
-    assert readers.get("SecurityID", int) is int
+    readers = dict.fromkeys(prices, float)
+    for name in counts:
+        readers[name] = int if all(re.fullmatch(r"-?\d{1,18}", record.get(name, "0")) for record in records) else float
+
+    names = [name.removesuffix(".2") for name in table.columns]
+    kinds = [{str: "string", float: "double", int: "bigint"}[readers.get(name, str)] for name in names]
+    expected = [tuple(record.get(name) and readers.get(name, str)(record[name]) for name in names) for record in records]
+    assert [kind for _, kind in table.dtypes] == kinds and set(names) >= set().union(*records)
     assert rows_of(table) == in_order(expected)
+    _, set_aside = combined_table(bucket.lines(mark_headers=True), BAR_HEADERS.values())
+    assert len(expected) + set_aside.count() == bucket.lines().count()
+
+
+def test_a_combined_table_has_writable_names_and_no_foreign_columns(spark, tmp_path):
+    notes = [(f"note {number}", f"Notice {number}\ntext") for number in range(2_500)]
+    bars = ("bars", "ISIN,isin,ISIN,object_key\n" + "A,b,C,1\n" * 10 + "A,b,C,word\nISIN,isin,ISIN,object_key\n,,,,")
+    lines = TableBucket(local_table(spark, "object_key string, csv_text string", [bars, *notes])).lines([""], True)
+    table, set_aside = combined_table(lines, ["ISIN"])
+    table.write.parquet(str(tmp_path / "combined"))
+    assert table.columns == ["object_key", "ISIN", "isin.2", "ISIN.1", "object_key.1"]
+    assert rows_of(table) == [("bars", "A", "b", "C", 1)] * 10
+    reasons = dict(rows_of(set_aside.groupBy("reason").count()))
+    assert reasons == {"bad_shape": 1, "bad_value": 1, "foreign_file": 2_500, "repeated_header": 1}
+
+
+def test_an_upsert_that_is_cut_off_inside_its_swap_loses_no_date(spark, tmp_path, monkeypatch):
+    table = DateTable(spark, str(tmp_path / "table"), "trade_date date, key int, version int")
+
+    def upsert(*rows):
+        table.upsert(local_table(spark, table.schema, rows), ["trade_date", "key"], "version")
+
+    def lose_the_date(*_):
+        shutil.rmtree(tmp_path / "table" / "trade_date=2022-03-01")
+        raise OSError("lost between removing the old files and moving in the new")
+
+    upsert((march(1), 1, 1), (march(1), 2, 1), (march(2), 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost between"):
+        patch.setattr(DateTable, "_write", lose_the_date)
+        upsert((march(1), 2, 2))
+    for _ in range(2):
+        upsert((march(2), 1, 3))
+    assert rows_of(table.read()) == [(march(1), 1, 1), (march(1), 2, 2), (march(2), 1, 3)]
 
 
 def test_a_date_table_replaces_and_empties_only_the_dates_it_is_told(spark, tmp_path):

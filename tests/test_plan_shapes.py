@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from barlake.jobs import extract
 from barlake.plans import analytics, bars, reports
-from barlake.plans.house import source_bucket
+from barlake.plans.house import SETTINGS, source_bucket
 from barlake.sources.bar_files import read_bar_lines, rejected_lines
 from tests.builders import march
 
@@ -59,3 +60,10 @@ def test_files_are_pruned_by_key_and_each_line_is_split_once(spark, sample_dir,
     assert "GreaterThanOrEqual(object_key,2022-03-22), LessThan(object_key,2022-03-25)" in plan
     assert len(re.findall(r"regexp_extract_all\(concat\(,, line_text", plan)) == 1
     assert "Python" not in plan
+
+
+def test_parsed_lines_are_hash_aggregated_and_never_sorted(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(extract, "checkpoint", lambda rows: rows)
+    summaries, _ = extract.FileBars(source_bucket(spark, sample_dir)).summaries([march(22)], SETTINGS)
+    parsing_stage = plan_of(summaries).split("Exchange hashpartitioning(isin")[-1]
+    assert "HashAggregate" in parsing_stage and "Sort" not in parsing_stage

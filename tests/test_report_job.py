@@ -3,11 +3,11 @@
 import os
 import random
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from barlake.errors import MissingColumnsError
 from barlake.jobs.extract import FileBars, TableBars
@@ -131,6 +131,71 @@ def test_a_run_that_fails_is_completed_by_the_next(table_job, monkeypatch, faili
     assert [line[0] for line in rows_of(target.ledger.lines())] == [str(march(day)) for day in range(21, 28)]
 
 
+def test_a_snapshot_that_fails_to_be_written_leaves_the_ledger_as_it_was(table_job):
+    target, report = table_job.target, price_report(table_job.source.table, SETTINGS.first_date)
+    target.publish(report, [march(22)], at(6))
+    failing = report.selectExpr(*report.columns[:-1], "double(raise_error('no space left')) AS change_prev_close_pct")
+    with pytest.raises(Exception, match="no space left"):
+        target.publish(failing, [march(23)], at(7))
+    assert rows_of(target.ledger.lines()) == [("2022-03-22", "2023-03-27 06:00:00")]
+
+
+def test_adding_a_day_opens_as_many_stored_days_after_200_as_after_10(spark, tmp_path, monkeypatch):
+    read, opened = DateTable.read, {10: [], 200: []}
+    for length, files in opened.items():
+        days = [march(22) + timedelta(days=number) for number in range(length + 1)]
+        rows = [("A", day, "09:00", float(day.day), 1) for day in days]
+        bars = flat_bars(spark, [*rows, ("B", days[0], "09:00", 2.0, 1), ("B", days[-1], "09:00", 3.0, 1)])
+        job = ReportJob(TableBars(bars), ReportTarget(spark, str(tmp_path / str(length)), SETTINGS))
+        job.rebuild(days[:-2])
+        job.process([days[-2]], at(6))
+
+        def spied_read(table, dates=None, files=files):
+            files.extend((stored := read(table, dates)).inputFiles())
+            return stored
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DateTable, "read", spied_read)
+            job.process([days[-1]], at(7))
+        assert_same_table(job.target.report.read(), price_report(bars, SETTINGS.first_date))
+    assert len(opened[10]) == len(opened[200]) == 1
+
+
+def test_a_corrected_day_reaches_runs_that_start_after_it(file_job):
+    job = file_job({**FILES, "2022-03-22/bars.csv": bar_file(march(22), {"A": 1.0, "B": 7.0})})
+    job.process([march(21), march(22), march(23)], at(6))
+    job.process([march(24)], at(7))
+    file_job(FILES).process([march(22)], at(8))
+    job.process([march(25)], at(9))
+    assert changes(job.target.report.read()) == CHANGES
+
+
+def test_runs_do_not_depend_on_hadoops_success_file(table_job, setting):
+    setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table_job.run(at(6))
+    assert rows_of(table_job.run(at(7)).changes.groupBy("action").count()) == [("inserted", 3)]
+    assert not list(Path(table_job.target.folder).rglob("_SUCCESS"))
+
+
+def test_files_count_whatever_their_names_and_an_unreadable_one_stops_the_run(file_job, tmp_path):
+    keys = ["2022-03-22/a.csv", "2022-03-22/_b.csv", "2022-03-22/_late/c.csv", "2022-03-22/.d.csv", "2022-03-22_9:00"]
+    job = file_job(dict.fromkeys(keys, bar_file(march(22), {"A": 1.0})))
+    (tmp_path / "source" / "2022-03-22" / "e.csv").symlink_to(tmp_path / "elsewhere.csv")
+    with pytest.raises(PythonException, match="e.csv"):
+        job.run(at(6))
+    assert not job.target.ledger.exists()
+
+    write_files(tmp_path, {"elsewhere.csv": bar_file(march(22), {"A": 1.0})})
+    assert rows_of(job.target.read_snapshot(job.run(at(6)).snapshot_key).select("traded_volume")) == [(6,)]
+
+
+def test_the_spellings_of_a_missing_value_are_a_setting(file_job):
+    text = bar_file(march(22), {"A": "#N/A N/A", "B": '"1.#IND"', "C": "NA", "D": "10#IND"})
+    job = file_job({"2022-03-22.csv": text}, replace(SETTINGS, missing_values=("#N/A N/A", "1.#IND")))
+    job.run(at(6))
+    assert rows_of(job.target.report.read().select("isin", "closing_price")) == [("A", None), ("B", None)]
+
+
 def test_an_earlier_snapshot_is_never_replaced(table_job):
     table_job.run(at(6))
     with pytest.raises(AnalysisException, match="already exists"):

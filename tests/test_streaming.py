@@ -1,7 +1,7 @@
 """Streams must reach the same result in any arrival order, and through a crash."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from barlake.plans.definitions import definition
 from barlake.plans.house import SETTINGS
 from barlake.sources.buckets import FolderBucket
-from barlake.sources.tables import read_table
+from barlake.sources.tables import local_table, read_table
 from barlake.streaming.alerts import PriceAlertsStream
 from barlake.streaming.bursts import TradingBurstsStream
-from barlake.streaming.daily_report import DailyReportStream
+from barlake.streaming.daily_report import DailyReportStream, FolderReportStream
 from barlake.streaming.dedupe import DistinctBarsStream
+from barlake.streaming.feed_delays import FeedDelaysStream
 from barlake.streaming.hourly_bars import HourlyBarsStream
 from barlake.streaming.quotes import QuoteBoardStream
 from tests.builders import bar_file, files_below, flat_bars, march, write_files
@@ -27,6 +28,7 @@ JOBS = {
     "stream_latest_quotes": QuoteBoardStream,
     "stream_trading_bursts": TradingBurstsStream,
     "stream_price_alerts": PriceAlertsStream,
+    "stream_feed_delays": FeedDelaysStream,
 }
 
 
@@ -94,14 +96,22 @@ def test_the_side_table_holds_every_bar_that_was_counted_late(spark, awkward_dir
     assert 0 < job.late.read().count() == job.result().agg(F.sum("late_bars")).first()[0]
 
 
-def test_the_report_follows_real_files_however_old_they_are(spark, tmp_path):
-    bucket = FolderBucket(spark, write_files(tmp_path / "in", {"2022-03-23/a b.csv": bar_file(march(23), {"A": 3.0})}))
-    job = DailyReportStream(spark, str(tmp_path / "out"), SETTINGS)
-    job.catch_up(bucket.arrivals())
-    write_files(tmp_path / "in", {"2022-03-21_late.csv": bar_file(march(21), {"A": 2.0, "B": "halted"})})
-    os.utime(tmp_path / "in" / "2022-03-21_late.csv", (0, 1_000_000_000))
-    job.catch_up(bucket.arrivals())
+def test_feed_delays_count_a_batch_that_comes_weeks_out_of_order(spark, tmp_path):
+    schema = "isin string, trade_date date, trade_time string, received_at timestamp_ntz"
+    job = FeedDelaysStream(spark, str(tmp_path))
+    for batch_id, (day, minute) in enumerate([(1, 2), (30, 0), (1, 10)]):
+        job.take(local_table(spark, schema, [("A", march(day), "09:00", datetime(2022, 3, day, 9, minute))]), batch_id)
+    assert rows_of(job.result()) == [(datetime(2022, 3, 1, 9), 2, 1, 6.0, 10), (datetime(2022, 3, 30, 9), 1, 0, 0.0, 0)]
+
+
+def test_the_report_follows_real_files_whatever_their_age_name_and_size(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"2022-03-23/_a b.csv": bar_file(march(23), {"A": 3.0})})
+    job = FolderReportStream(FolderBucket(spark, root, block_bytes=120), str(tmp_path / "out"), SETTINGS)
+    job.catch_up(job.arrivals())
+    write_files(tmp_path / "in", {"2022-03-21_09:00.csv": bar_file(march(21), {"A": 2.0, "B": "halted"})})
+    os.utime(tmp_path / "in" / "2022-03-21_09:00.csv", (0, 1_000_000_000))
+    job.catch_up(job.arrivals())
 
     assert rows_of(job.result()) == [("A", march(23), 3.0, 3.0, 3.0, 3.0, 1, 50.0)]
     rejected = job.quarantine.read().select("object_key", "line_no", "reason")
-    assert rows_of(rejected) == [("2022-03-21_late.csv", 3, "bad_price")]
+    assert rows_of(rejected) == [("2022-03-21_09:00.csv", 3, "bad_price")]
