@@ -95,14 +95,12 @@ def margins(rows: SparseRows, bias: float, weights: np.ndarray, factors: np.ndar
 
 
 def fit_machine(examples: Examples, rank: int, seed: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimise the logistic loss under a ridge penalty, on seeded mini-batches."""
+    """Minimise the logistic loss under a standard normal prior, on seeded mini-batches."""
     size = examples.features.size
     random = np.random.default_rng(seed)
     bias, weights = np.array([_PRIOR_BIAS]), np.zeros(_FEATURES, np.float32)
     factors = random.normal(0, 0.02, (_FEATURES, rank)).astype(np.float32)
-    # Words are many and each is rare, so they are held back more than the statistics, which every text has.
-    penalty = np.full(_FEATURES, 1e-3 + 3 / (size + 1), np.float32)
-    penalty[_FIRST_STATISTIC:] /= 10
+    penalty = 1 / (size + 1)
 
     def gradients() -> tuple[np.ndarray, ...]:
         batch = random.integers(size, size=_BATCH)
@@ -114,8 +112,8 @@ def fit_machine(examples: Examples, rank: int, seed: int) -> tuple[float, np.nda
         partners = (sums.take(owners, axis=0) - scaled) * pulls[:, None]
         by_factor = np.stack([np.bincount(rows.columns, part, _FEATURES) for part in partners.T], 1, dtype=np.float32)
         by_weight = np.bincount(rows.columns, pulls, _FEATURES)
-        by_bias = errors.sum() + (bias - _PRIOR_BIAS) / (size + 1)
-        return by_bias, by_weight + penalty * weights, by_factor + penalty[:, None] * factors
+        by_bias = errors.sum() + penalty * (bias - _PRIOR_BIAS)
+        return by_bias, by_weight + penalty * weights, by_factor + penalty * factors
 
     minimise([bias, weights, factors], gradients, [0.05, 0.05, 0.01], _STEPS if size else 0)
     return float(bias[0]), weights, factors

@@ -31,10 +31,10 @@ MAX_BIT_DISTANCE = 3
 CAPTURED_AT = datetime(1970, 1, 1)
 
 # The curated domains and their sources. Every other source counts as web.
-DOMAINS = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8", "src9")}
+DOMAINS = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8", "src9")}
 RECIPE = Recipe(
     weights={
-        "domain": {"web": 40, "reference": 20, "books": 25, "news": 15},
+        "domain": {"web": 40, "wiki": 20, "books": 25, "news": 15},
         "lang": {"en": 45, "de": 20, "fr": 20, "es": 15},
         "source": {"src1": 3, "src3": 2},
     },

@@ -44,6 +44,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     ``removed``, the cut ranges of the original in characters (from 0, end exclusive), and ``n_removed_chars``.
     Every row is returned. A text without repeats, null and empty ones included, is unchanged; a full copy becomes
     empty. Rows with the same id and text are one document and are treated alike.
+
+    ``documents`` is read twice, and a retried task must get its rows in the same order, as it does from files.
     """
     spans = _first_in_batch(documents, rule)
     # A task sends each span once per batch, like a partial aggregate, so a span that is everywhere stays light.

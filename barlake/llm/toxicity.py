@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barlake.llm.arrays import bounds_of, owners_of
+from barlake.llm.arrays import owners_of
 from barlake.llm.batches import per_text, to_lists
 from barlake.llm.frames import with_fields
 from barlake.llm.text import Texts

@@ -62,7 +62,7 @@ def hashed_shares(tokens: Tokens, bits: int) -> SparseRows:
 
 @dataclass(frozen=True)
 class Sampling:
-    """The bounds on the labelled rows that a classifier is fitted on. Only these reach the Spark driver.
+    """The bounds on the labelled rows that a classifier is fitted on. Only these are collected.
 
     Each label gets an equal part of ``max_examples``, so that rare labels are well represented. Examples are
     whole documents, drawn by seeded hash until they hold ``max_entries`` feature values, of 8 bytes each.

@@ -12,7 +12,7 @@ SYLLABLES = "ka lo mi nu pe ra si to vu ze ño üb".split()
 VOCABULARY = [first + second + third for first in SYLLABLES for second in SYLLABLES for third in ["", *SYLLABLES]]
 
 # Texts that tend to break tokenisers.
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "One", "ÉCOLE École école İ", "a b c \x00 \x1c 😀😀 x\x85y", ". . .\n\n\n"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r ", "One", "ÉCOLE École école İ", "a\xa0b\u2003c \x00 \x1c 😀😀 x\x85y", ". . .\n\n\n"]
 
 
 def sentence(chance: random.Random, n_words: int | None = None) -> str:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def test_the_ordinal_gradient_matches_finite_differences():
 
 
 def test_severity_grades_are_recovered_on_held_out_texts(spark, graded):
-    labels = graded.where("doc_id < 600").select("doc_id", "truth").union(local_table(spark, "a long, b int", ODD_LABELS))
+    labels = graded.where("doc_id < 600").drop("text").union(local_table(spark, "a long, b int", ODD_LABELS))
     model = fit_severity_model(with_clashing_columns(graded, "label", "features"), labels, grade="truth")
     assert (np.diff(model.thresholds) > 0).all()
     result = model.score(graded.where("doc_id >= 600")).collect()
@@ -123,10 +124,10 @@ def test_the_quality_query_is_accurate_on_held_out_labels(spark, sample_dir):
 
 
 def test_grades_from_flags_rank_held_out_documents(spark, sample_dir):
-    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
     texts, labels = (read_table(spark, larger_dir, name) for name in ("documents", "labels"))
     model = fit_severity_model_from_flags(texts, labels.where("doc_id % 4 > 0"))
     held_out = texts.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS truth"), "doc_id")
-    severity, toxic, truth = zip(*rows_of(model.score(held_out).select("expected_severity", "toxic", "truth")), strict=True)
-    assert len(model.thresholds) == 3 and area_under_curve(severity, truth) > 0.97
-    assert np.mean(np.array(toxic) == truth) > 0.98
+    result = model.score(held_out).toPandas()
+    assert len(model.thresholds) == 3 and area_under_curve(result.expected_severity, result.truth) > 0.97
+    assert (result.toxic == result.truth).mean() > 0.98

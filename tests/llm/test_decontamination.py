@@ -21,7 +21,7 @@ REWORDED = QUESTION.format("Maria", "twenty-five pounds", "3.5 pounds", "Li Wei"
 INCONSISTENT = QUESTION.format("Maria", "9 kg", "4 miles", "Ben", "Carl", "Dora", "Emil", "he")
 SHORT = "which planet has the longest year"
 
-ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, SHORT), (3, "too short"), (4, None), (5, ""), (6, "1 + 2, 3; 4 + 5, 6; 7, 8")]
+ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, SHORT), (3, "too short"), (4, None), (5, ""), (6, "1+2, 3; 4+5, 6; 7, 8")]
 
 
 @pytest.fixture(scope="module")

@@ -23,7 +23,8 @@ def tokens(text: str | None) -> list:
 
 def unigram_figures(text: str | None, counts: Counter) -> tuple:
     own, scale = [counts[token] for token in tokens(text)], counts.total() + 0.1 * (len(counts) + 1)
-    return len(own), sum(map(bool, own)), pytest.approx(math.fsum(math.log10((c + 0.1) / scale) for c in own), rel=1e-11)
+    score = math.fsum(math.log10((count + 0.1) / scale) for count in own)
+    return len(own), sum(map(bool, own)), pytest.approx(score, rel=1e-11)
 
 
 def ngrams(text: str | None, order: int) -> list[tuple]:
@@ -75,7 +76,7 @@ def test_a_roomy_filter_scores_as_exact_quantised_counts_do(spark, texts, order)
 
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, texts):
-    rows = documents(spark, [*enumerate(texts), (None, "the cat"), (None, "the cat"), (3, prose(random.Random(1), 9_000))])
+    rows = documents(spark, [*enumerate(texts), *[(None, "the cat")] * 2, (3, prose(random.Random(1), 9_000))])
     rows = with_clashing_columns(rows, "score", "row_id")
     model = fit_language_model(rows.where("doc_id % 2 = 0"))
     routed = model.score(rows, most_broadcast_bytes=0)

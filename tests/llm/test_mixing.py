@@ -96,7 +96,8 @@ def test_odd_rows(spark):
 
 
 def test_tokens_may_come_from_a_column(spark):
-    table = local_table(spark, "doc_id long, text string, source string, size int", [(1, "", "a", 10), (2, "x", "a", None)])
+    rows = [(1, "", "a", 10), (2, "x", "a", None)]
+    table = local_table(spark, "doc_id long, text string, source string, size int", rows)
     result = mix(table, Recipe(levels=["source"], total_tokens=25), F.col("size"))
     assert rows_of(result.select("doc_id", "epoch", "tokens_taken")) == [(1, 0, 10), (1, 1, 10), (1, 2, 5)]
 

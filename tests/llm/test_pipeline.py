@@ -68,7 +68,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_odd_rows(spark, planted_dir, stage):
     clean = prose(random.Random(5), 20)
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS * 2), (None, clean), (None, clean)]]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, clean)] * 2]
     docs = with_clashing_columns(local_table(spark, SCHEMAS["documents"], rows), "score", "domain", "epoch")
     result = stage(spark, docs, planted_dir)
     assert result.columns[:5] == list(corpus_pipeline.COLUMNS)

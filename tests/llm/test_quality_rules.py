@@ -43,7 +43,8 @@ def plain_buckets(text: str | None, n_buckets: int) -> list[int]:
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(0)
-    tiny_alphabet = ["".join(chance.choices(["a ", "b ", "A ", "#\n", "\r\n", "\t"], k=size)) for size in range(0, 300, 3)]
+    pieces = ["a ", "b ", "A ", "#\n", "\r\n", "\t"]
+    tiny_alphabet = ["".join(chance.choices(pieces, k=size)) for size in range(0, 300, 3)]
     edges = ["a b c d", "a b c d e", "a a a a a a", "x\nx\n x\n \n \nx\r\n", "spam " * 60_000, prose(chance, 12_000)]
     return [*ODD_TEXTS, *tiny_alphabet, *edges]
 

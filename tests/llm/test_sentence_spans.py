@@ -50,18 +50,19 @@ def test_removal_equals_brute_force(spark, rule):
     passages = [prose(chance, size) for size in (1, 2, 3, 5, 9)]
     texts = [" ".join(chance.choice([prose(chance, 3), chance.choice(passages)]) for _ in range(4)) for _ in range(80)]
     long_text = prose(chance, 9_000)
-    rows = list(enumerate([*texts, *ODD_TEXTS, long_text, f"Start {long_text}", "Again and again. " * 500, texts[0].upper()]))
+    texts += [*ODD_TEXTS, long_text, f"Start {long_text}", "Again and again. " * 500, texts[0].upper()]
+    rows = list(enumerate(texts))
     result = rows_of(remove_repeated_spans(documents(spark, rows), rule).select("doc_id", "text"))
     assert {doc_id: words(text) for doc_id, text in result} == surviving_words(rows, rule)
 
 
 def test_a_cut_is_reported_and_leaves_the_rest_as_it_was(spark):
     passage = " ".join(sentence(random.Random(seed), 9) for seed in range(3))
-    rows = [(1, passage), (2, f"  Éa 😀. {passage}\n\nNext  line. \n"), (3, f"{passage} Tail."), (4, f"Head. {passage}\n")]
-    result = {row.doc_id: row for row in remove_repeated_spans(documents(spark, [*rows, (5, passage)])).collect()}
-    assert [result[doc_id].text for doc_id in range(1, 6)] == [passage, "  Éa 😀.\n\nNext  line. \n", "Tail.", "Head.", ""]
-    assert (result[1].removed, result[2].removed) == ([], [(8, 8 + len(passage))])
-    assert (result[1].n_removed_chars, result[2].n_removed_chars) == (0, len(passage) + 1)
+    texts = [passage, f"  Éa 😀. {passage}\n\nNext  line. \n", f"{passage} Tail.", f"Head. {passage}\n", passage]
+    result = remove_repeated_spans(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [passage, "  Éa 😀.\n\nNext  line. \n", "Tail.", "Head.", ""]
+    assert (result[0].removed, result[1].removed) == ([], [(8, 8 + len(passage))])
+    assert (result[0].n_removed_chars, result[1].n_removed_chars) == (0, len(passage) + 1)
 
 
 def test_odd_rows(spark):

@@ -54,7 +54,8 @@ def clustered_values(chance: random.Random, distance: int) -> list[int]:
     for _ in range(60):
         value = chance.getrandbits(64)
         for _ in range(6):
-            values.add(value := value ^ sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2))))
+            value ^= sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2)))
+            values.add(value)
     centre, weak = chance.getrandbits(64), chance.sample(range(40, 64), 4) + chance.sample(range(40), 4)
     values |= {centre ^ sum(1 << bit for bit in weak if chance.random() < 0.4) for _ in range(200)}
     return [value - 2**64 * (value >= 2**63) for value in values]
@@ -82,7 +83,7 @@ def odd_rows():
     chance = random.Random(0)
     long_text, usual, lone = prose(chance, 12_000), prose(chance, 300), prose(chance)
     near = [usual + " " + prose(chance, 1) for _ in range(20)]
-    rows = list(enumerate([*ODD_TEXTS, long_text, long_text + " more", *near, usual, usual.swapcase(), "one", "a b"], -3))
+    rows = enumerate([*ODD_TEXTS, long_text, long_text + " more", *near, usual, usual.swapcase(), "one", "a b"], -3)
     return [*rows, (100, lone), (100, lone), (100, prose(chance)), (None, usual), (None, prose(chance))]
 
 

@@ -58,8 +58,8 @@ def archive(spark, pages, tmp_path_factory):
 def test_every_page_comes_back(spark, pages, archive):
     records = {row.record_id: row for row in read_archive(spark, archive).collect()}
     assert in_order(tuple(row[name] for name in FIGURES) for row in records.values()) == expected_records(pages)
-    payloads = {row.page_id: records[row.refers_to_record or row.record_id].payload.decode() for row in records.values()}
-    assert payloads == {page_id: html or "" for page_id, _, html in pages}
+    payloads = {row.page_id: records[row.refers_to_record or row.record_id].payload for row in records.values()}
+    assert payloads == {page_id: (html or "").encode() for page_id, _, html in pages}
     assert {"about:blank", "http://example.org/a%20b%0D%0AX:%20y"} < {row.url for row in records.values()}
 
 
@@ -82,7 +82,7 @@ def test_files_are_sorted_rolled_by_compressed_size_and_seekable(spark, archive)
             assert row.n_bytes + first_lengths[following.file] > LAYOUT.file_bytes
 
 
-def test_a_run_after_a_failed_one_gives_the_same_bytes_from_any_input_order(spark, pages, archive, tmp_path, monkeypatch):
+def test_a_rerun_after_a_failure_gives_the_same_bytes_from_any_order(spark, pages, archive, tmp_path, monkeypatch):
     table = local_table(spark, SCHEMA, pages[::-1] + pages[:30]).repartition(7)
     table = with_clashing_columns(table, "payload", "shard", "original")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
