@@ -80,7 +80,7 @@ class ReportJob:
         key, changes, *_ = side_by_side(
             target.spark,
             lambda: self._snapshot(history, extract.daily, dates, run_at),
-            lambda: target.merge_report(history, min(dates)) if self.settings.keep_report_table else self._no_changes(),
+            lambda: target.merge_report(history, dates) if self.settings.keep_report_table else self._no_changes(),
             *stores,
         )
         return Run(tuple(sorted(dates)), key, changes)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.building import is_among
+from barlake.functions.dates import date_literal
 from barlake.jobs.settings import ReportSettings
 from barlake.operators.ledgers import pending_days, starting_days
-from barlake.operators.report import report_rows, with_previous_close_since
+from barlake.operators.report import first_days, report_rows, with_previous_close_since
 from barlake.operators.versions import DELETED, INSERTED, UNCHANGED, compare_versions
 from barlake.schemas import DAILY_SCHEMA, DAY_KEYS, REPORT_COLUMNS, REPORT_SCHEMA
 from barlake.sources.bar_files import line_quarantine
@@ -89,24 +90,27 @@ class ReportTarget:
     def history_with(self, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
         """The daily bars that the report needs when ``dates`` become ``fresh``.
 
-        Earlier days shrink to each instrument's last close, so a run opens what is new and not the whole past. Only
-        a standing report that has yet to be written in full needs them all.
+        Earlier days shrink to each instrument's last close, so a run opens what is new and not the whole past. Later
+        days shrink to its next one, the only day whose change can move. Only a standing report that has yet to be
+        written in full needs them all.
         """
-        others = self.daily.dates() - set(dates)
+        others, first, last = self.daily.dates() - set(dates), min(dates), max(dates)
         if self.settings.keep_report_table and not self.report.is_complete():
             return self.daily.read(others).unionByName(fresh)
-        later = self.daily.read([day for day in others if day > min(dates)])
-        return later.unionByName(fresh).unionByName(self.daily.closes_before(min(dates)), allowMissingColumns=True)
+        history = self.daily.read([day for day in others if first < day < last]).unionByName(fresh)
+        if self.settings.keep_report_table and (later := [day for day in others if day > last]):
+            history = history.unionByName(first_days(self.daily.read(later)))
+        return history.unionByName(self.daily.closes_before(first), allowMissingColumns=True)
 
     def report_since(self, history: DataFrame, since: date) -> DataFrame:
         """The report rows from ``since`` on, but none before the first date, given daily bars that reach back."""
         return report_rows(with_previous_close_since(history, max(since, self.settings.first_date)))
 
-    def merge_report(self, history: DataFrame, since: date) -> DataFrame:
-        """Bring the standing report in line with daily bars that changed on or after ``since``.
+    def merge_report(self, history: DataFrame, dates: Collection[date]) -> DataFrame:
+        """Bring the standing report in line with a :meth:`history_with` changed ``dates``.
 
         A filled hole also moves the percent change of each instrument's next day, wherever that lies, so
-        later rows are compared too. Only dates with a difference are rewritten. Returns the rows that
+        those days are compared too. Only dates with a difference are rewritten. Returns the rows that
         differ, each with its ``action``.
         """
         if not self.report.is_complete():
@@ -114,8 +118,14 @@ class ReportTarget:
             self.report.replace_all(rows)
             return rows.withColumn("action", F.lit(INSERTED))
 
-        stored = self.report.read([day for day in self.report.dates() if day >= since])
-        compared = checkpoint(compare_versions(stored, self.report_since(history, since), DAY_KEYS))
+        first, last = min(dates), max(dates)
+        rows, stored = self.report_since(history, first), {day for day in self.report.dates() if day >= first}
+        if later := {day for day in stored if day > last}:
+            rows = checkpoint(rows)
+            stored -= later - dates_in(rows)
+        not_revisited = (F.col("action") == DELETED) & (F.col("trade_date") > date_literal(last))
+        action = F.when(not_revisited, UNCHANGED).otherwise(F.col("action"))
+        compared = checkpoint(compare_versions(self.report.read(stored), rows, DAY_KEYS).withColumn("action", action))
         changes = compared.where(F.col("action") != UNCHANGED)
         if affected := dates_in(changes):
             rows = compared.where(is_among("trade_date", affected) & (F.col("action") != DELETED))

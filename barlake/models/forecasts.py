@@ -47,8 +47,8 @@ def direction_forecasts(closes: DataFrame, forecast_from: date) -> DataFrame:
     """``went_up`` and the ``probability_up`` forecast for it, for each close from ``forecast_from`` on.
 
     A logistic regression weighs the last returns. They are scaled by the instrument's usual move and
-    squashed, so that one model fits calm and wild instruments and a bad print cannot dominate it. Its prior is that a close
-    tends to take back part of the last return, as prices that bounce between bid and ask do.
+    squashed, so that one model fits calm and wild instruments and a bad print cannot dominate it. Its prior is that
+    a close tends to take back part of the last return, as prices that bounce between bid and ask do.
     """
     move, days = F.col("move"), instrument_days()
     usual_move = _past_mean(F.abs(move), None)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import with_group_values
-from barlake.workspace import checkpoint, staged
+from barlake.workspace import checkpoint, discard, staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         links = staged(links.distinct(), "links")
         if _are_stars(links):
             return links.toDF("node", "root")
-        links = _small_star(checkpoint(_large_star(links)))
+        rewired = checkpoint(_large_star(links))
+        discard(links)
+        links = _small_star(rewired)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

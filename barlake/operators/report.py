@@ -44,6 +44,12 @@ def last_closes(daily: DataFrame) -> DataFrame:
     return daily.groupBy("isin").agg(F.max("trade_date").alias("trade_date"), close)
 
 
+def first_days(daily: DataFrame) -> DataFrame:
+    """Each instrument's first row."""
+    values = [F.min_by(name, "trade_date").alias(name) for name in daily.columns if name != "isin"]
+    return daily.groupBy("isin").agg(*values)
+
+
 def with_previous_close_since(daily: DataFrame, since: date) -> DataFrame:
     """The rows of :func:`with_previous_close` from ``since`` on, for a long stored history.
 

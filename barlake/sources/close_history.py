@@ -1,5 +1,6 @@
 """A stored table of daily closes, from which a run takes previous closes without reading its whole past."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from barlake.sources.date_table import Dates, DateTable, dates_in
 from barlake.sources.tables import local_table
 
 _CARRIED_SCHEMA = "isin string, trade_date date, closing_price double"
+_VALID = ".valid"
 
 
 class CloseHistory(DateTable):
@@ -22,29 +24,28 @@ class CloseHistory(DateTable):
 
     def closes_before(self, day: date) -> DataFrame:
         """Each instrument's last stored row before ``day``, with only the three columns named above."""
-        start = max((start for start in self._balances() if start <= day), default=None)
-        balance = self._read_balance(start) if start else local_table(self.spark, _CARRIED_SCHEMA)
-        since = [stored for stored in self.dates() if (start or date.min) <= stored < day]
+        start, folder = max((found for found in self._balances() if found[0] <= day), default=(date.min, None))
+        balance = self._read_balance(folder) if folder else local_table(self.spark, _CARRIED_SCHEMA)
+        since = [stored for stored in self.dates() if start <= stored < day]
         if not since:
             return balance
-        rows = balance.unionByName(self.read(since).select(*balance.columns))
-        last_closes(rows).write.parquet(self._balance(day), mode="overwrite")
-        storage.touch(self.spark, self._balance(day, "_VALID"))
-        return self._read_balance(day)
+        folder = storage.join_path(self.path, f"_balances/{day}-{uuid.uuid4().hex}")
+        last_closes(balance.unionByName(self.read(since).select(*balance.columns))).write.parquet(folder)
+        storage.touch(self.spark, folder + _VALID)
+        return self._read_balance(folder)
 
     def replace_dates(self, rows: DataFrame, also_empty: Dates = ()) -> None:
         if balances := self._balances():
             first_changed = min({*dates_in(rows), *also_empty}, default=date.max)
-            for day in (day for day in balances if day > first_changed):
-                storage.rename(self.spark, self._balance(day, "_VALID"), self._balance(day, "_STALE"))
+            for folder in (folder for day, folder in balances if day > first_changed):
+                storage.rename(self.spark, folder + _VALID, f"{folder}.stale")
         super().replace_dates(rows, also_empty)
 
-    def _balances(self) -> list[date]:
-        marks = storage.matching_paths(self.spark, f"{storage.literal_glob(self.path)}/_balances/*/_VALID")
-        return [date.fromisoformat(mark.split("/")[-2]) for mark in marks]
+    def _balances(self) -> list[tuple[date, str]]:
+        """The date and folder of each valid balance. Their marks lie side by side, so one listing finds them."""
+        parent = storage.join_path(self.path, "_balances")
+        names = [name.removesuffix(_VALID) for name in storage.names_in(self.spark, parent) if name.endswith(_VALID)]
+        return [(date.fromisoformat(name[:10]), storage.join_path(parent, name)) for name in names]
 
-    def _balance(self, day: date, name: str = "") -> str:
-        return storage.join_path(self.path, f"_balances/{day}/{name}")
-
-    def _read_balance(self, day: date) -> DataFrame:
-        return self.spark.read.schema(_CARRIED_SCHEMA).parquet(storage.literal_glob(self._balance(day)))
+    def _read_balance(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(_CARRIED_SCHEMA).parquet(storage.literal_glob(folder))

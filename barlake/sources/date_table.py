@@ -1,5 +1,6 @@
 """A Parquet table stored in one folder per date, so that a run reads and rewrites only its own dates."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,9 +18,8 @@ Dates = Collection[date | None]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # The table's own marks. Hadoop's _SUCCESS would not do, since a cluster can turn it off.
-_COMPLETE = "_COMPLETE"
-_MERGED = "_upsert/merged"
-_MERGED_READY, _MERGED_DONE = f"{_MERGED}/_READY", f"{_MERGED}/_DONE"
+_COMPLETE, _READY, _DONE = "_COMPLETE", "_READY", "_DONE"
+_UPSERTS = "_upserts"
 
 
 def dates_in(rows: DataFrame, column: str = "trade_date") -> set[date | None]:
@@ -90,18 +90,20 @@ class DateTable:
         stored = self.read(at_stake)
         merged = latest_versions(stored.unionByName(rows.select(*stored.columns)), keys, version)
         if at_stake:
-            merged.write.parquet(storage.join_path(self.path, _MERGED), mode="overwrite")
-            storage.touch(self.spark, storage.join_path(self.path, _MERGED_READY))
+            beside = storage.join_path(self.path, f"{_UPSERTS}/{uuid.uuid4().hex}")
+            merged.write.parquet(beside)
+            storage.touch(self.spark, storage.join_path(beside, _READY))
             self.recover()
+            storage.remove(self.spark, beside)
         else:
             self._write(merged, "dynamic")
 
     def recover(self) -> None:
         """Put in place the rows of an upsert that has not finished, if there is one. Every change starts with this."""
-        merged, ready, done = (storage.join_path(self.path, name) for name in (_MERGED, _MERGED_READY, _MERGED_DONE))
-        if storage.is_file(self.spark, ready):
+        for ready in storage.matching_paths(self.spark, f"{storage.literal_glob(self.path)}/{_UPSERTS}/*/{_READY}"):
+            merged = ready.removesuffix(_READY)
             self._write(self.spark.read.schema(self.schema).parquet(storage.literal_glob(merged)), "dynamic")
-            storage.rename(self.spark, ready, done)
+            storage.rename(self.spark, ready, merged + _DONE)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Opening files is

@@ -89,6 +89,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has just made under a name of its own."""
+    file_system, target = _resolve(spark, own_folder)
+    file_system.delete(target, True)
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, target = _resolve(spark, pattern)
     return file_system.globStatus(target)

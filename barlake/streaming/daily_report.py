@@ -52,7 +52,7 @@ class DailyReportStream(StreamJob):
             side_by_side(
                 self.spark,
                 lambda: self.target.daily.replace_dates(days),
-                lambda: self.target.merge_report(history, min(dates)),
+                lambda: self.target.merge_report(history, dates),
             )
 
 

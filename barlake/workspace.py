@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.storage import remove
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -44,4 +49,12 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a table that :func:`staged` returned. Any other DataFrame is left alone."""
+    if path := _staged_paths.pop(table, None):
+        remove(table.sparkSession, path)

@@ -164,7 +164,7 @@ def _source_files(chance: random.Random) -> list[tuple]:
 
 
 def _edited_files(chance: random.Random) -> list[tuple]:
-    headers = [f"SecurityDesc,{HEADER}", '"ISIN",ISIN,ISIN.1,isin,"Security""\nDesc",Time', "ISIN", "isin,Date", '"ISIN']
+    headers = [f"SecurityDesc,{HEADER}", '"ISIN",ISIN,ISIN.1,isin,"a""\nb",Time', "ISIN", "isin,Date", '"ISIN']
     pieces = ['"', '""', ",", ",", "\n", "\r\n", "a", " ", "N/A", "Null", "-nan", "#N/A N/A", "2022-03-22", "1", "1.5"]
     texts = ["", BOM, "\n"]
     for header in headers * 12:

@@ -106,7 +106,8 @@ def test_a_legacy_report_that_lacks_a_column_is_refused(spark, tmp_path):
 def test_a_target_reads_legacy_reports_beside_its_own_snapshots(spark, tmp_path):
     target = ReportTarget(spark, str(tmp_path), ReportSettings(march(22), snapshot_prefix="out/daily_"))
     write_legacy(tmp_path / "out", "daily_20230327_163006.parquet", 5.0)
-    target.write_snapshot(local_table(spark, REPORT_SCHEMA, [("B", march(23), *[1.0] * 4, 6, None)]), datetime(2023, 4, 1))
+    own = local_table(spark, REPORT_SCHEMA, [("B", march(23), *[1.0] * 4, 6, None)])
+    target.write_snapshot(own, datetime(2023, 4, 1))
     archive = target.read_snapshots(target.snapshot_keys())
     assert rows_of(archive.select("snapshot_key", "isin", "trade_date", "traded_volume")) == [
         ("out/daily_20230327_163006.parquet", "A", march(22), 5),

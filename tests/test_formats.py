@@ -128,7 +128,7 @@ def test_combined_source_files_hold_every_fit_line_and_set_the_others_aside(spar
 
     names = [name.removesuffix(".2") for name in table.columns]
     kinds = [{str: "string", float: "double", int: "bigint"}[readers.get(name, str)] for name in names]
-    expected = [tuple(record.get(name) and readers.get(name, str)(record[name]) for name in names) for record in records]
+    expected = [tuple(row.get(name) and readers.get(name, str)(row[name]) for name in names) for row in records]
     assert [kind for _, kind in table.dtypes] == kinds and set(names) >= set().union(*records)
     assert rows_of(table) == in_order(expected)
     _, set_aside = combined_table(bucket.lines(mark_headers=True), BAR_HEADERS.values())

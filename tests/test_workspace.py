@@ -1,11 +1,13 @@
 """Where intermediate results go, and running steps side by side."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from barlake.session import overridden, side_by_side
-from barlake.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder, staged
+from barlake.workspace import SHARED_FOLDER_SETTING, checkpoint, discard, shared_folder, staged
 from tests.builders import files_below
 
 
@@ -39,3 +41,12 @@ def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_only_a_staged_table_can_be_discarded(spark):
+    table = staged(spark.range(3), "numbers")
+    folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    discard(spark.read.parquet(str(folder)))
+    assert table.count() == 3
+    discard(table)
+    assert not folder.exists()
