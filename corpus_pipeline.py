@@ -14,7 +14,7 @@ from barlake.llm.mixing import mix
 from barlake.llm.sentence_spans import remove_repeated_spans
 from barlake.llm.simhash import without_near_duplicates
 from barlake.sources.tables import read_table
-from barlake.workspace import staged
+from barlake.workspace import discard, staged
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet to the shared folder and read again."""
+    """Take ``documents`` through all stages. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's table is removed as soon as the next is written, so at most two copies of the corpus take up space.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        kept = staged(stage(spark, docs, sf_dir), name)
+        discard(docs)
+        docs = kept
     return docs
