@@ -3,12 +3,14 @@
 A ragged array is kept flat beside its *bounds*: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 
 _BASE = 0xD1342543DE82EF95
 _GOLDEN = 0x9E3779B97F4A7C15
+_LEAST_MERGED = 1 << 21
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -70,12 +72,26 @@ def is_first(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
-def summed_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the total count of each."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(is_first(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+def summed_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one or more (keys, counts) parts in ascending order, and the total count of each.
+
+    Parts are merged whenever they have doubled what is held, so memory follows the distinct keys.
+    """
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*held, strict=True))
+        order = np.argsort(keys)
+        starts = np.flatnonzero(is_first(keys[order]))
+        return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+    held, room = [], _LEAST_MERGED
+    for part in parts:
+        held.append(part)
+        room -= len(part[0])
+        if room < 0:
+            held = [merged(held)]
+            room = max(len(held[0][0]), _LEAST_MERGED)
+    return merged(held)
 
 
 def values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ from barlake.workspace import staged
 
 # 32 MB, which serves some twenty million windows well.
 _MOST_FILTER_WORDS = 1 << 22
+_MOST_BROADCAST_SLOTS = 1 << 22
 _WINDOW_SCHEMA = "window long, place int, slots array<long>, start int, end int, n_tokens int"
 
 
@@ -74,7 +75,11 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = L
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per document key, item and leaked passage."""
     items = staged(_item_windows(benchmark, rule), "item-windows")
-    matches = _document_windows(documents, items).alias("doc").join(items.alias("item"), "window")
+    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
+    candidates = _document_windows(documents, widths, _filter_of(items, min(4 * n_windows + 1, _MOST_FILTER_WORDS)))
+    # A larger benchmark is shuffled, and adaptive execution then splits a window that very many documents hold.
+    index = F.broadcast(items) if n_windows * rule.window <= _MOST_BROADCAST_SLOTS else items
+    matches = candidates.alias("doc").join(index.alias("item"), "window")
     pairings = F.transform(
         "item.slots",
         lambda value, at: F.struct(
@@ -129,10 +134,9 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return items.mapInArrow(windows, f"item_id long, item_key long, {_WINDOW_SCHEMA}, reading boolean")
 
 
-def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _document_windows(documents: DataFrame, widths: list[int], filter_words: np.ndarray) -> DataFrame:
     """The windows of all documents that the benchmark's Bloom filter lets through."""
-    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    sieve = documents.sparkSession.sparkContext.broadcast(_filter_of(items, min(4 * n_windows + 1, _MOST_FILTER_WORDS)))
+    sieve = documents.sparkSession.sparkContext.broadcast(filter_words)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -66,7 +66,7 @@ class BloomLanguageModel:
         """
         smoothing, totals = self.smoothing, (self.n_tokens, self.n_types)
         schema = "score double, perplexity double"
-        if self.n_bytes <= most_broadcast_bytes:
+        if self.n_bytes + 16 * self.n_shards <= most_broadcast_bytes:
             shared = documents.sparkSession.sparkContext.broadcast(self._collected())
 
             def by_probes(texts: list[bytes]) -> tuple:
@@ -146,10 +146,7 @@ def fit_language_model(
             yield _counts_by_shard(np.concatenate(held), n_shards)
 
     def built(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            more_keys, more_counts = from_lists(batch["keys"])[0], from_lists(batch["counts"])[0]
-            keys, counts = summed_by_key(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
+        keys, counts = summed_by_key((from_lists(part["keys"])[0], from_lists(part["counts"])[0]) for part in batches)
         bits = log_frequency_filter(keys.view(np.uint64), counts, bits_per_entry).tobytes()
         yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [bits], "n_bytes": [len(bits)]})
 

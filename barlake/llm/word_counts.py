@@ -91,8 +91,8 @@ def count_words(documents: DataFrame) -> UnigramModel:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            parts = [np.unique(tokens_of(texts)[0], return_counts=True) for _, texts in text_slices(batch["text"])]
-            tokens, counts = summed_by_key(*map(np.concatenate, zip(*parts, strict=True)))
+            parts = (np.unique(tokens_of(texts)[0], return_counts=True) for _, texts in text_slices(batch["text"]))
+            tokens, counts = summed_by_key(parts)
             yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
     partial = documents.select(utf8().alias("text")).mapInArrow(counted, "token long, count long")

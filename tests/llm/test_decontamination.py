@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from barlake.llm import queries
+from barlake.llm import decontamination, queries
 from barlake.llm.decontamination import find_leaks, without_leaks
 from barlake.llm.templates import templates
 from barlake.llm.text import Texts
@@ -37,7 +37,11 @@ def test_numbers_names_units_and_pronouns_become_placeholders():
     assert (found.values[:9] != found.values[9:]).nonzero()[0].tolist() == [0, 2, 3, 7]
 
 
-def test_which_texts_leak(spark, benchmark):
+@pytest.mark.parametrize("limit", [None, "_MOST_BROADCAST_SLOTS", "_MOST_FILTER_WORDS"])
+def test_which_texts_leak_also_if_the_benchmark_outgrows_a_limit(spark, benchmark, monkeypatch, setting, limit):
+    if limit:
+        monkeypatch.setattr(decontamination, limit, 1)
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     chance = random.Random(0)
     cases = {
         "verbatim": (f"Éé 😀 {ORIGINAL} {prose(chance)}", [(1, False)]),

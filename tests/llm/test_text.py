@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlake.llm import bloom
-from barlake.llm.arrays import mixed, row_sums, slices, span_hashes
+from barlake.llm.arrays import mixed, row_sums, slices, span_hashes, summed_by_key
 from barlake.llm.text import Texts
 from tests.llm.corpus import words
 
@@ -37,6 +37,11 @@ def test_empty_rows_sum_to_zero_and_slices_cover_all_rows():
     assert slices(np.array([], int), 10) == []
 
 
+def test_counts_are_summed_over_many_parts_without_overflow():
+    keys, counts = summed_by_key((np.arange(10**5) % 3, np.full(10**5, 1000, np.int32)) for _ in range(90))
+    assert (keys.tolist(), counts.tolist()) == ([0, 1, 2], [3_000_060_000, 2_999_970_000, 2_999_970_000])
+
+
 def test_a_bloom_filter_misses_nothing_and_seldom_errs():
     keys = mixed(np.arange(40_000, dtype=np.uint64))
     filled = np.zeros(20_000 // 8, np.uint64)
