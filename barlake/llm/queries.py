@@ -112,12 +112,12 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def house_quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The quality classifier, fitted on the labelled documents that are not held out. Its only metadata is length."""
     labels = read_table(spark, sf_dir, "labels").where(~_in_fold(2, of=4))
-    return fit_quality_model(with_length(read_table(spark, sf_dir, "documents")), labels, metadata=["n_chars"])
+    return fit_quality_model(with_length(read_table(spark, sf_dir, "documents")), labels, metadata=["length"])
 
 
 def with_length(documents: DataFrame) -> DataFrame:
-    """Fill in a missing ``n_chars`` from the text."""
-    return documents.withColumn("n_chars", F.coalesce("n_chars", F.length("text"), F.lit(0)))
+    """Add each document's ``length``: its recorded ``n_chars``, or else that of its text."""
+    return documents.withColumn("length", F.coalesce("n_chars", F.length("text"), F.lit(0)))
 
 
 def with_domain(documents: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def sample_examples(
 ) -> Examples:
     """Draw labelled documents and compute their ``features`` on the cluster.
 
-    A label that is null or not in ``range(n_labels)``, or whose id no document has, is ignored. A repeated row
-    counts once. The sample does not depend on the order or partitioning of either table.
+    A label that is null or not in ``range(n_labels)``, or whose id no document has, is ignored. Copies with the
+    same label count once. The sample does not depend on the order or partitioning of either table.
     """
     labels = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).dropna().distinct()
     labels = labels.where(F.col("label").between(0, n_labels - 1))
@@ -98,8 +98,8 @@ def sample_examples(
 
     # The join runs before the features are computed, and its broadcast side has at most max_examples rows.
     chosen = documents.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
-    described = chosen.select("doc_id", F.xxhash64("text").alias("version"), features.alias("features"))
-    lot = F.xxhash64("version", "label", by_lot).alias("lot")
+    described = chosen.select("doc_id", features.alias("features"))
+    lot = F.xxhash64(F.lit(sampling.seed), "features", "label").alias("lot")
     candidates = described.join(F.broadcast(drawn), "doc_id").select(lot, "label", "features.*")
     candidates = staged(candidates.dropDuplicates(["lot"]).withColumn("entries", F.size("columns")), "examples")
 
