@@ -21,9 +21,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
-    docs = docs.select(*COLUMNS)
-    probability = queries.house_quality_model(spark, sf_dir).probability(docs)
-    return queries.with_length(docs).where(probability >= queries.LEAST_QUALITY)
+    described = queries.with_length(docs.select(*COLUMNS))
+    probability = queries.house_quality_model(spark, sf_dir).probability(described)
+    return described.where(probability >= queries.LEAST_QUALITY).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
