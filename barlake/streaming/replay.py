@@ -23,11 +23,14 @@ def deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
 def replay(job: StreamJob, rows: DataFrame, arrival: str, count: int = 2) -> DataFrame:
     """Feed the rows to the job in ``count`` deliveries and return its result.
 
-    The stream stops after each delivery and resumes from its stored position for the next.
+    The stream stops after each delivery and resumes from its stored position for the next. A batch takes at most
+    a gigabyte for each core.
     """
+    batch_bytes = job.spark.sparkContext.defaultParallelism << 30
     inbox = join_path(job.folder, "inbox")
     for delivery in deliveries(rows, arrival, count):
         files = delivery.select(*job.columns)
         files.write.parquet(inbox, mode="append")
-        job.catch_up(job.spark.readStream.schema(files.schema).parquet(literal_glob(inbox)))
+        reader = job.spark.readStream.schema(files.schema).option("maxBytesPerTrigger", batch_bytes)
+        job.catch_up(reader.parquet(literal_glob(inbox)))
     return job.result()

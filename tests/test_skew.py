@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.operators.components import component_roots
 from barlake.operators.numbering import number_rows, with_group_median
 from barlake.operators.quality import spikes
-from barlake.operators.skew import lookup, with_group_values
+from barlake.operators.skew import lookup, narrow_lookup, with_group_values
 from barlake.plans.definitions import definition
 from barlake.sources.tables import local_table, read_table
 from tests.comparison import assert_same_table, rows_of, run_sql
@@ -38,6 +38,22 @@ def test_lookup_equals_a_join_and_splits_the_heavy_key(spark, lopsided, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_every_heavy_key_is_split_however_many_there_are(spark, lopsided):
+    rows = spark.range(12_000 * 40).selectExpr("id % 12000 AS key", "id")
+    joined = lookup(rows, spark.range(12_000).toDF("key"), ["key"], "inner", rows_per_slice=2)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 12_000
+
+
+@pytest.mark.parametrize("most_broadcast_rows", [400, 401])
+def test_a_narrow_table_is_broadcast_only_up_to_its_limit(spark, lopsided, capsys, most_broadcast_rows):
+    table = spark.range(-1, 400).selectExpr("id AS key", "id * 2 AS value")
+    joined = narrow_lookup(lopsided, table, ["key"], most_broadcast_rows=most_broadcast_rows)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (most_broadcast_rows == 401)
+    assert_same_table(joined, lopsided.join(table, "key", "left"))
+
+
 def test_group_values_equal_a_join_and_split_the_heavy_key(lopsided):
     total = F.sum("id").alias("total")
     rows = with_group_values(lopsided, ["key"], "id", total)
