@@ -115,12 +115,16 @@ def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     def node(depth: int) -> Column:
         return F.to_json(F.array(F.lit("root"), *path[:depth]))
 
-    total = F.sum("supply") * recipe.share if recipe.total_tokens is None else F.max(F.lit(recipe.total_tokens))
-    budgets = leaves.groupBy(node(0).alias("node")).agg(total.cast("double").alias("budget"))
-    for depth, weight in enumerate(weights):
-        siblings = leaves.groupBy(node(depth).alias("parent"), node(depth + 1).alias("node"))
-        children = siblings.agg(F.sum("capacity").alias("capacity"), F.max(weight).alias("weight"))
-        budgets = _divided(children.where(F.col("capacity") > 0).join(budgets.toDF("parent", "budget"), "parent"))
+    def children(depth: int) -> DataFrame:
+        nodes = leaves.where(F.col("capacity") > 0).groupBy(node(depth).alias("parent"), node(depth + 1).alias("node"))
+        return nodes.agg(F.sum("capacity").alias("capacity"), F.max(weights[depth]).alias("weight"))
+
+    total = recipe.total_tokens
+    if total is None:
+        total = (leaves.agg(F.sum("supply")).first()[0] or 0) * recipe.share
+    budgets = _divided(children(0).withColumn("budget", F.lit(float(total))))
+    for depth in range(1, len(path)):
+        budgets = _divided(children(depth).join(budgets.toDF("parent", "budget"), "parent"))
     funded = leaves.withColumn("node", node(len(path))).join(budgets, "node", "left")
     return funded.withColumn("budget", F.coalesce(F.round("budget").cast("long"), F.lit(0))).drop("node", "capacity")
 
