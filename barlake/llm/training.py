@@ -105,12 +105,11 @@ def sample_examples(
 
     sizes = candidates.select("lot", "entries").orderBy("lot").limit(sampling.max_examples).toArrow()
     fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["entries"].to_numpy()) <= sampling.max_entries]
-    table = candidates.where(F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
+    fits = F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)
+    table = candidates.where(fits).toArrow().sort_by("lot")
 
-    order = np.argsort(table["lot"].to_numpy())
     columns, bounds = from_lists(table["columns"])
-    rows = SparseRows(bounds, columns, from_lists(table["values"])[0]).take(order)
-    found = table["label"].to_numpy()[order]
+    rows, found = SparseRows(bounds, columns, from_lists(table["values"])[0]), table["label"].to_numpy()
     weights = np.array([totals.get(value, 0) for value in range(n_labels)])[found] / np.bincount(found)[found]
     return Examples(rows, found, weights * len(weights) / max(weights.sum(), 1e-9))
 
