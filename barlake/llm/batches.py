@@ -28,11 +28,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
         yield rows, texts[rows].to_pylist()
 
 
-def per_text(compute: Callable[..., Sequence], schema: str, text: Column | str, *others: Column) -> Column:
+def per_text(
+    compute: Callable[..., Sequence], schema: str, text: Column | str, *others: Column, pinned: bool = False
+) -> Column:
     """A struct of ``schema`` for each text.
 
     ``compute`` gets a list of UTF-8 texts and the same rows of the other columns as Arrow arrays. It returns one
     NumPy or Arrow array per field. Several such columns in one ``select`` share one Python worker.
+
+    For a later filter on the result, Spark computes it a second time, in a second worker, unless it is ``pinned``.
     """
     struct = StructType.fromDDL(schema)
     arrow_struct = to_arrow_type(struct)
@@ -45,7 +49,8 @@ def per_text(compute: Callable[..., Sequence], schema: str, text: Column | str,
             results.append(pa.StructArray.from_arrays(typed, fields=list(arrow_struct)))
         return pa.concat_arrays(results)
 
-    return F.arrow_udf(apply, struct)(utf8(text), *others)
+    function = F.arrow_udf(apply, struct)
+    return (function.asNondeterministic() if pinned else function)(utf8(text), *others)
 
 
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -56,9 +56,9 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     joined = packed(documents, **document_key()).join(cuts.hint("shuffle_hash"), ["owner", "version"], "left")
     is_cut, text = F.col("cuts").isNotNull(), F.col("row.text")
     schema = "text string, removed array<struct<start: int, end: int>>"
-    edited = joined.withColumn("edit", per_text(_edit_texts, schema, F.when(is_cut, text), F.sort_array("cuts")))
+    edit = per_text(_edit_texts, schema, F.when(is_cut, text), F.sort_array("cuts"), pinned=True)
     return unpacked(
-        edited,
+        joined.withColumn("edit", edit),
         text=F.when(is_cut, F.col("edit.text")).otherwise(text),
         n_removed_chars=F.when(is_cut, F.length(text) - F.length("edit.text")).otherwise(0).cast("long"),
         removed=F.col("edit.removed"),
