@@ -11,18 +11,21 @@ error rate. It is broadcast if its measured size allows. Otherwise the n-grams g
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barlake.llm import bloom
 from barlake.llm.arrays import bounds_of, is_first, mixed, row_sums, summed_by_key, values_at
 from barlake.llm.batches import from_lists, per_text, text_slices, to_lists, utf8
 from barlake.llm.frames import packed, unpacked, with_fields
 from barlake.llm.word_counts import START, UnigramModel, count_words, tokens_of
-from barlake.operators.skew import lookup
 from barlake.workspace import staged
 
 MOST_BROADCAST_BYTES = 256 << 20
@@ -31,6 +34,9 @@ NGRAMS_PER_SHARD = 1 << 20
 # Enough shards to spread over many tasks, even on a small corpus.
 _LEAST_SHARDS = 64
 _NGRAMS_PER_FLUSH = 1 << 21
+_BLOCK_BYTES = 8 << 20
+_PART_BYTES = 64 << 20
+_SCORES_SCHEMA = "score double, perplexity double"
 
 Levels = Callable[[np.ndarray], np.ndarray]
 
@@ -64,63 +70,76 @@ class BloomLanguageModel:
 
         A null or empty text is one end token. Every row is scored by its text alone, so ids may be null or repeated.
         """
-        smoothing, totals = self.smoothing, (self.n_tokens, self.n_types)
-        schema = "score double, perplexity double"
-        if self.n_bytes + 16 * self.n_shards <= most_broadcast_bytes:
-            shared = documents.sparkSession.sparkContext.broadcast(self._collected())
-
-            def by_probes(texts: list[bytes]) -> tuple:
-                return _scores(texts, lambda keys: probe_levels(*shared.value, keys), smoothing, *totals)
-
-            return with_fields(documents, per_text(by_probes, schema, "text"))
-
-        def by_answers(texts: list[bytes], keys: pa.Array, levels: pa.Array) -> tuple:
-            distinct, firsts = np.unique(from_lists(keys)[0].view(np.uint64), return_index=True)
-            found = from_lists(levels)[0][firsts]
-            return _scores(texts, lambda wanted: values_at(distinct, found, wanted), smoothing, *totals)
-
-        rows = packed(documents, row_id=F.monotonically_increasing_id())
-        answered = self._with_levels(staged(rows, "texts"))
-        result = per_text(by_answers, schema, F.col("row.text"), F.col("known.key"), F.col("known.level"))
-        scored = answered.withColumn("result", result)
-        return unpacked(scored, score=F.col("result.score"), perplexity=F.col("result.perplexity"))
-
-    def _collected(self) -> tuple[np.ndarray, np.ndarray]:
-        """All shards end to end, with their bounds. An empty shard is one empty word."""
-        sizes = np.ones(self.n_shards, np.int64)
-        for shard, n_bytes in self.shards.select("shard", "n_bytes").collect():
-            sizes[shard] = n_bytes // 8
-        bounds = bounds_of(sizes)
-        words = np.zeros(bounds[-1], np.uint64)
-        table = self.shards.toArrow()
-        for shard, bits in zip(table["shard"].to_pylist(), table["bits"], strict=True):
-            words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits.as_buffer(), np.uint64)
-        return words, bounds
-
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        """Probe each distinct n-gram where its shard is, and give every row its ``known`` n-grams with their levels."""
-        order = self.smoothing.order
-
-        def ngrams(texts: list[bytes]) -> list[pa.Array]:
-            tokens, bounds = tokens_of(texts)
-            return [to_lists(np.column_stack(ngram_keys(tokens, bounds, order)).ravel().view(np.int64), bounds * order)]
-
-        def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = partial(_scores, smoothing=self.smoothing, n_tokens=self.n_tokens, n_types=self.n_types)
+        if self.n_bytes + 16 * self.n_shards > most_broadcast_bytes:
+            return self._score_in_blocks(documents, scores)
+
+        n_shards = self.n_shards
+        shared = documents.sparkSession.sparkContext.broadcast(_end_to_end([self.shards.toArrow()], range(n_shards)))
+
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            return probe_levels(*shared.value, bloom.word_of(keys, n_shards), keys)
+
+        return with_fields(documents, per_text(partial(scores, levels_of=levels_of), _SCORES_SCHEMA, "text"))
+
+    def _score_in_blocks(self, documents: DataFrame, scores: Callable[[list[bytes], Levels], tuple]) -> DataFrame:
+        """Deal the texts into blocks, each of which asks the filter about its distinct n-grams.
+
+        A frequent n-gram is thus asked once per block, and no key is heavy. Answers come back as bare levels, in the
+        order of the block's sorted n-grams, which it works out a second time.
+        """
+        n_shards, order = self.n_shards, self.smoothing.order
+        tasks = documents.sparkSession.sparkContext.defaultParallelism
+        shards_per_part = -(-n_shards // max(tasks, self.n_bytes // _PART_BYTES))
+        n_blocks = max(tasks, (documents.agg(F.sum(F.length(utf8()) + 64)).first()[0] or 0) // _BLOCK_BYTES)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+        whole_rows = packed(documents, block=block)
+        schema = StructType([whole_rows.schema["row"], *StructType.fromDDL(_SCORES_SCHEMA)]).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def distinct_ngrams(texts: pa.Array) -> np.ndarray:
+            found = [keys for _, some in text_slices(texts) for keys in ngram_keys(*tokens_of(some), order)]
+            ordered = np.sort(np.concatenate(found))
+            return ordered[is_first(ordered)]
+
+        def ask(rows: pa.Table) -> pa.Table:
+            keys = distinct_ngrams(rows["text"])
+            parts, bounds = _ranges(bloom.word_of(keys, n_shards) // shards_per_part)
+            blocks, lists = pa.repeat(rows["block"][0], len(parts)), to_lists(keys.view(np.int64), bounds)
+            return pa.table({"block": blocks, "part": parts, "keys": lists})
+
+        def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            texts = pc.struct_field(rows["row"], "text").cast(pa.binary()).fill_null(b"")
+            levels_of = partial(values_at, distinct_ngrams(texts), from_lists(answers.sort_by("part")["levels"])[0])
+            score, perplexity = np.hstack([scores(some, levels_of) for _, some in text_slices(texts)])
+            return pa.table({"row": rows["row"], "score": score, "perplexity": perplexity}).cast(arrow_schema)
+
+        texts = documents.select(block.alias("block"), utf8().alias("text")).groupBy("block")
+        answers = self._answers(texts.applyInArrow(ask, "block long, part long, keys array<long>"), shards_per_part)
+        scored = whole_rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        return unpacked(scored, score=F.col("score"), perplexity=F.col("perplexity"))
+
+    def _answers(self, questions: DataFrame, shards_per_part: int) -> DataFrame:
+        """Each task takes in one part of the filter, a range of shards, and then streams the ``keys`` asked of it."""
+        n_shards = self.n_shards
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, part = [], None
             for batch in batches:
-                for keys, bits in zip(batch["keys"], batch["bits"], strict=True):
-                    words = np.frombuffer(bits.as_py(), np.uint64)
-                    levels = probe_levels(words, np.array([0, len(words)]), keys.values.to_numpy().view(np.uint64))
-                    yield pa.record_batch({"key": keys.values, "level": levels}).filter(levels > 0)
-
-        own = F.array_distinct(per_text(ngrams, "keys array<long>", F.col("row.text"))["keys"])
-        wanted = staged(rows.select("row_id", F.explode_outer(own).alias("key")), "ngrams")
-        counts = staged(wanted.groupBy("key").count(), "distinct-ngrams")
-        pieces = counts.count() // (self.n_shards * NGRAMS_PER_SHARD) + 1
-        shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * self.n_shards, 32).alias("shard")
-        asked = counts.groupBy(shard, F.pmod("key", F.lit(pieces))).agg(F.collect_list("key").alias("keys"))
-        levels = asked.join(self.shards, "shard").select("keys", "bits").mapInArrow(probed, "key long, level byte")
-        answers = lookup(wanted, levels, ["key"], "inner", counts).groupBy("row_id")
-        return rows.join(answers.agg(F.collect_list(F.struct("key", "level")).alias("known")), "row_id", "left")
+                held.append(batch.select(["shard", "bits"]).drop_null())
+                if len(asked := batch.filter(batch["keys"].is_valid())):
+                    first = asked["part"][0].as_py() * shards_per_part
+                    part = part or _end_to_end(held, range(first, first + shards_per_part))
+                    keys, bounds = from_lists(asked["keys"])
+                    keys = keys.view(np.uint64)
+                    levels = probe_levels(*part, bloom.word_of(keys, n_shards) - first, keys)
+                    yield asked.select(["block", "part"]).append_column("levels", to_lists(levels, bounds))
+
+        shards = self.shards.withColumn("part", F.expr(f"shard div {shards_per_part}"))
+        both = shards.unionByName(questions, allowMissingColumns=True)
+        by_part = both.repartitionById(-(-n_shards // shards_per_part), F.col("part").cast("int"))
+        shards_first = by_part.sortWithinPartitions(F.col("bits").isNull())
+        return shards_first.mapInArrow(answer, "block long, part long, levels array<byte>")
 
 
 def fit_language_model(
@@ -151,8 +170,8 @@ def fit_language_model(
         yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [bits], "n_bytes": [len(bits)]})
 
     texts = documents.select(utf8().alias("text"))
-    partial = texts.mapInArrow(counted, "shard long, keys array<long>, counts array<int>")
-    shards = staged(partial.groupBy("shard").applyInArrow(built, "shard long, bits binary, n_bytes long"), "filter")
+    counts = texts.mapInArrow(counted, "shard long, keys array<long>, counts array<int>")
+    shards = staged(counts.groupBy("shard").applyInArrow(built, "shard long, bits binary, n_bytes long"), "filter")
     n_bytes = shards.agg(F.sum("n_bytes")).first()[0] or 0
     return BloomLanguageModel(shards, n_shards, n_bytes, words.n_tokens, words.n_types, smoothing)
 
@@ -175,10 +194,9 @@ def log_frequency_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: i
     return words
 
 
-def probe_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key in a filter whose shards have these bounds: the probes that succeed in a row."""
-    shards = bloom.word_of(keys, len(bounds) - 1)
-    first, sizes = bounds[shards], np.diff(bounds)[shards]
+def probe_levels(words: np.ndarray, bounds: np.ndarray, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key in its shard of ``words``: the number of probes that succeed in a row."""
+    first, sizes = bounds[shards], bounds[shards + 1] - bounds[shards]
     levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
     for level in range(1, 64):
         present = present[bloom.contains(words, mixed(keys[present], salt=level), first[present], sizes[present])]
@@ -188,13 +206,25 @@ def probe_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.
     return levels
 
 
+def _end_to_end(tables: list[pa.Table | pa.RecordBatch], shards: range) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a range of shards, with their bounds. A shard that no table holds is one empty word."""
+    stored = {shard.as_py(): bits for rows in tables for shard, bits in zip(rows["shard"], rows["bits"], strict=True)}
+    words = [np.frombuffer(stored[shard].as_buffer() if shard in stored else bytes(8), np.uint64) for shard in shards]
+    return np.concatenate(words), bounds_of(np.array(list(map(len, words))))
+
+
+def _ranges(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the bounds of their runs."""
+    starts = np.flatnonzero(is_first(ascending))
+    return ascending[starts], np.append(starts, len(ascending))
+
+
 def _counts_by_shard(ngrams: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """Count before the shuffle, and pack a shard's counts in one row. Shards are ranges of the hash."""
     keys, counts = np.unique(ngrams, return_counts=True)
-    shards = bloom.word_of(keys, n_shards)
-    bounds = np.append(np.flatnonzero(is_first(shards)), len(keys))
+    shards, bounds = _ranges(bloom.word_of(keys, n_shards))
     lists = {"keys": to_lists(keys.view(np.int64), bounds), "counts": to_lists(counts.astype(np.int32), bounds)}
-    return pa.record_batch({"shard": shards[bounds[:-1]], **lists})
+    return pa.record_batch({"shard": shards, **lists})
 
 
 def _scores(texts: list[bytes], levels_of: Levels, smoothing: Smoothing, n_tokens: int, n_types: int) -> tuple:

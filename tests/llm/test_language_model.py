@@ -61,7 +61,8 @@ def test_the_filter_never_understates_a_count_and_seldom_overstates_it():
     keys = mixed(np.arange(60_000, dtype=np.uint64))
     counts = np.concatenate([np.random.default_rng(0).zipf(2, 30_000), np.zeros(30_000, int)])
     bits = log_frequency_filter(keys[:30_000], counts[:30_000], 8)
-    excess = probe_levels(bits, np.array([0, len(bits)]), keys) - [int(count).bit_length() for count in counts]
+    levels = probe_levels(bits, np.array([0, len(bits)]), np.zeros(len(keys), int), keys)
+    excess = levels - [int(count).bit_length() for count in counts]
     assert excess.min() == 0 and (excess > 0).mean() < 0.045 and (excess > 1).mean() < 0.003
     assert bits.nbytes < 2 * 30_000
 
@@ -77,7 +78,7 @@ def test_a_roomy_filter_scores_as_exact_quantised_counts_do(spark, texts, order)
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, texts):
     rows = documents(spark, [*enumerate(texts), *[(None, "the cat")] * 2, (3, prose(random.Random(1), 9_000))])
-    rows = with_clashing_columns(rows, "score", "row_id")
+    rows = with_clashing_columns(rows, "score", "block")
     model = fit_language_model(rows.where("doc_id % 2 = 0"))
     routed = model.score(rows, most_broadcast_bytes=0)
     assert_same_table(routed.select("doc_id", "score"), model.score(rows).select("doc_id", "score"))
