@@ -2,6 +2,10 @@
 
 A sentence ends at a line break, or at a word that ends in ``.``, ``!`` or ``?``, perhaps inside a closing quote or
 bracket. Spans are compared by their words, whatever the white space or the case of A to Z, through a 128-bit hash.
+
+Text without punctuation, such as a transcript, would be one sentence that never repeats as a whole. Such a run-on
+sentence is divided after each word that is the first longest of eight in a row (winnowing: Schleimer et al., 2003).
+These breaks depend on nearby words alone, so two copies of a passage get the same ones wherever they stand.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,9 @@ from barlake.llm.arrays import is_first, mixed, span_hashes
 from barlake.llm.batches import per_text, text_slices, utf8
 from barlake.llm.frames import document_key, packed, unpacked
 from barlake.llm.text import Texts, Tokens
+from barlake.workspace import discard, staged
 
+_CLAUSE_WORDS = 8
 _SPAN_SCHEMA = "high long, low long, owner long, version int, start int, end int, repeat boolean"
 
 
@@ -26,11 +32,13 @@ class SpanRule:
 
     It takes in more sentences until it has ``least_words`` words, so that stock phrases such as "Yes. No. Maybe."
     are left alone. It makes do with fewer once it has ``ample_words``, so that long sentences cannot hide a passage.
+    A sentence of more than ``longest_sentence`` words is run-on, and each of its clauses counts as a sentence.
     """
 
     sentences: int = 3
     least_words: int = 20
     ample_words: int = 30
+    longest_sentence: int = 50
 
     def __post_init__(self):
         if not (self.sentences >= 1 and 1 <= self.least_words <= self.ample_words):
@@ -42,17 +50,12 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     Occurrences are ordered by ``doc_id``, nulls last, then by place, so repeats inside one document count too. Adds
     ``removed``, the cut ranges of the original in characters (from 0, end exclusive), and ``n_removed_chars``.
-    Every row is returned. A text without repeats, null and empty ones included, is unchanged; a full copy becomes
-    empty. Rows with the same id and text are one document and are treated alike.
+    Every row is returned. A text without repeats, null and empty ones included, is unchanged; a full copy of at
+    least one span becomes empty. Rows with the same id and text are one document and are treated alike.
 
-    ``documents`` is read twice, and a retried task must get its rows in the same order, as it does from files.
+    ``documents`` is read twice. The result does not depend on its order or partitioning, in a retried task either.
     """
-    spans = _first_in_batch(documents, rule)
-    # A task sends each span once per batch, like a partial aggregate, so a span that is everywhere stays light.
-    everywhere = Window.partitionBy("high", "low").orderBy("owner", "version", "start")
-    later = spans.withColumn("rank", F.rank().over(everywhere)).where(F.col("repeat") | (F.col("rank") > 1))
-    cuts = later.groupBy("owner", "version").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-
+    cuts = _repeated_ranges(documents, rule)
     joined = packed(documents, **document_key()).join(cuts.hint("shuffle_hash"), ["owner", "version"], "left")
     is_cut, text = F.col("cuts").isNotNull(), F.col("row.text")
     schema = "text string, removed array<struct<start: int, end: int>>"
@@ -65,8 +68,23 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     )
 
 
-def _first_in_batch(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """All spans. One that already occurs earlier in its batch is a known ``repeat`` and gets a hash of its own."""
+def _repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """A stored table of the ``cuts`` of each document that has any.
+
+    Only a span's first occurrence in each batch is shuffled by its hash, as in a partial aggregate, so a span that is
+    everywhere stays light. A retried task may form other batches, which is why the spans are stored before that.
+    """
+    spans = staged(_marked_in_batch(documents, rule), "spans")
+    everywhere = Window.partitionBy("high", "low").orderBy("owner", "version", "start")
+    ranked = spans.where(~F.col("repeat")).withColumn("repeat", F.rank().over(everywhere) > 1)
+    later = ranked.union(spans).where("repeat").groupBy("owner", "version")
+    cuts = staged(later.agg(F.collect_set(F.struct("start", "end")).alias("cuts")), "cuts")
+    discard(spans)
+    return cuts
+
+
+def _marked_in_batch(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """All spans. One that already occurs earlier in its batch is a known ``repeat``."""
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -78,11 +96,11 @@ def _first_in_batch(documents: DataFrame, rule: SpanRule) -> DataFrame:
             owner, version = batch["owner"].to_numpy()[row], batch["version"].to_numpy()[row]
             order = np.lexsort((start, version, owner, low, high))
             order = order[is_first(*[column[order] for column in (high, low, owner, version, start)])]
-            high, low, owner, version, start, end = [part[order] for part in (high, low, owner, version, start, end)]
-            repeat = ~is_first(high, low)
-            high, low = np.where(repeat, owner ^ version, high), np.where(repeat, start, low)
+            repeat = np.zeros(len(row), bool)
+            repeat[order] = ~is_first(high[order], low[order])
             names = [field.split()[0] for field in _SPAN_SCHEMA.split(",")]
-            yield pa.record_batch([high, low, owner, version, start, end, repeat], names)
+            # In the order of the texts, a document's key takes next to no space.
+            yield pa.record_batch([high, low, owner, version, start, end, repeat], names).take(np.sort(order))
 
     key = [column.alias(name) for name, column in document_key().items()]
     return documents.select(*key, utf8().alias("text")).mapInArrow(spans_of, _SPAN_SCHEMA)
@@ -94,7 +112,7 @@ def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
     Mostly these are the same spans. Having both covers a repeated passage up to its last short sentence.
     """
     words = texts.words()
-    edges = _sentence_edges(texts, words)
+    edges = _with_clauses(_sentence_edges(texts, words), words, rule.longest_sentence)
     every = np.arange(len(edges) - 1)
 
     def end_with(n_words: int) -> np.ndarray:
@@ -127,6 +145,15 @@ def _sentence_edges(texts: Texts, words: Tokens) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(final) + 1])
 
 
+def _with_clauses(edges: np.ndarray, words: Tokens, longest_sentence: int) -> np.ndarray:
+    """The edges of sentences together with the breaks inside run-on ones."""
+    sizes = np.diff(edges)
+    run_on_until = np.repeat(np.where(sizes > longest_sentence, edges[1:], 0), sizes)
+    first = np.flatnonzero(np.arange(edges[-1]) + _CLAUSE_WORDS <= run_on_until)
+    lengths = (words.ends - words.starts)[first[:, None] + np.arange(_CLAUSE_WORDS)]
+    return np.union1d(edges, first + lengths.argmax(axis=1) + 1)
+
+
 def _edit_texts(texts: list[bytes], cuts: pa.Array) -> tuple[list[str], pa.Array]:
     merged = [_merged(ranges or []) for ranges in cuts.to_pylist()]
     rest = [_without(text.decode(errors="replace"), ranges) for text, ranges in zip(texts, merged, strict=True)]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -23,10 +24,22 @@ def sentences_of(text: str | None) -> list[list[str]]:
     return [part for part in found if part]
 
 
+def clauses_of(part: list[str], rule: SpanRule) -> list[list[str]]:
+    edges = {0, len(part)}
+    if len(part) > rule.longest_sentence:
+        edges |= {max(range(first, first + 8), key=lambda at: len(part[at])) + 1 for first in range(len(part) - 7)}
+    return [part[first:stop] for first, stop in pairwise(sorted(edges))]
+
+
+def unpunctuated(chance: random.Random, n_words: int) -> str:
+    return sentence(chance, n_words).lower().removesuffix(".")
+
+
 def surviving_words(rows, rule: SpanRule) -> dict[int, list[str]]:
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
-        parts, spans, removed = sentences_of(text), set(), set()
+        parts = [clause for part in sentences_of(text) for clause in clauses_of(part, rule)]
+        spans, removed = set(), set()
 
         def is_span(first, stop, parts=parts):
             n_words = sum(map(len, parts[first:stop]))
@@ -51,6 +64,7 @@ def test_removal_equals_brute_force(spark, rule):
     texts = [" ".join(chance.choice([prose(chance, 3), chance.choice(passages)]) for _ in range(4)) for _ in range(80)]
     long_text = prose(chance, 9_000)
     texts += [*ODD_TEXTS, long_text, f"Start {long_text}", "Again and again. " * 500, texts[0].upper()]
+    texts += [re.sub(r"[.\n]", " ", text) for text in texts[:20]] + ["la " * 300]
     rows = list(enumerate(texts))
     result = rows_of(remove_repeated_spans(documents(spark, rows), rule).select("doc_id", "text"))
     assert {doc_id: words(text) for doc_id, text in result} == surviving_words(rows, rule)
@@ -65,6 +79,31 @@ def test_a_cut_is_reported_and_leaves_the_rest_as_it_was(spark):
     assert (result[0].n_removed_chars, result[1].n_removed_chars) == (0, len(passage) + 1)
 
 
+def test_every_long_passage_inside_unpunctuated_text_is_caught(spark):
+    chance, rows, places = random.Random(3), [], {}
+    for number in range(200):
+        passage = unpunctuated(chance, chance.randint(51, 60))
+        for doc_id in (number, 1000 + number):
+            # The id stands on both sides, so that two copies share no further word by chance.
+            before = f"{unpunctuated(chance, chance.randint(1, 40))} {doc_id}"
+            after = f"{doc_id} {unpunctuated(chance, chance.randint(1, 40))}"
+            rows.append((doc_id, f"{before} {passage} {after}"))
+            places[doc_id] = range(len(before) + 1, len(before) + 1 + len(passage))
+    for row in remove_repeated_spans(documents(spark, rows)).collect():
+        cut, passage = {at for start, end in row.removed for at in range(start, end)}, set(places[row.doc_id])
+        assert (cut <= passage and len(cut) > len(passage) / 2) if row.doc_id >= 1000 else not cut
+
+
+def test_batches_and_row_order_change_nothing(spark, setting):
+    chance = random.Random(4)
+    passages = [prose(chance, 5) for _ in range(3)]
+    rows = [(doc_id, f"{prose(chance, 3)} {chance.choice(passages)}") for doc_id in range(60)]
+    expected = rows_of(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    shuffled = documents(spark, chance.sample(rows, len(rows))).repartition(7)
+    assert rows_of(remove_repeated_spans(shuffled).select("doc_id", "text")) == expected
+
+
 def test_odd_rows(spark):
     first, second = prose(random.Random(1)), prose(random.Random(2))
     unchanged = [*enumerate(ODD_TEXTS), (50, first), (50, first), (60, second)]
