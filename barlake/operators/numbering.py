@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import lookup
-from barlake.workspace import staged
+from barlake.workspace import checkpoint, staged
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -18,25 +18,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     Ranges of the order are sorted and numbered side by side, and each range is then shifted by the rows
     before it. The ranges come from a sample, so the numbered rows are stored before they are counted.
     """
-    ascending = [F.col(column).asc_nulls_last() for column in order]
-    placed = staged(
-        # The partition of origin breaks ties, so that a mass of equal rows can span several ranges.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*ascending, "_origin")
-        .sortWithinPartitions(*ascending)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1).alias("_place"),
-        ),
-        "numbered",
-    )
-    # One row per shuffle partition, whatever the size of the table.
-    sizes = placed.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_before"))
-    return placed.join(F.broadcast(offsets), "_range").select(
-        (F.col("_before") + F.col("_place") + 1).alias(name), *rows.columns
-    )
+    return _numbered(staged(_placed(rows, order), "numbered"), name)
+
+
+def number_and_sort(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Like :func:`number_rows`, with the partitions and their rows left in order.
+
+    Written as they are, they give files that hold the rows in that order when taken by name, without a second sort.
+    """
+    return _numbered(checkpoint(_placed(rows, order)), name)
 
 
 def with_group_median(
@@ -54,3 +44,23 @@ def with_group_median(
     middle_rows = numbered.join(groups.select(F.explode("_middle").alias("row_no")), "row_no", "left_semi")
     medians = middle_rows.groupBy(*keys).agg(F.median(value).alias("median"))
     return lookup(numbered.drop("row_no"), staged(medians.join(groups.drop("_middle"), list(keys)), "medians"), keys)
+
+
+def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in sorted ranges, each row with its ``_range`` and its ``_place`` there."""
+    ascending = [F.col(column).asc_nulls_last() for column in order]
+    # The partition of origin breaks ties, so that a mass of equal rows can span several ranges.
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending, "_origin")
+    return ranges.sortWithinPartitions(*ascending).select(
+        *rows.columns,
+        F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1).alias("_place"),
+    )
+
+
+def _numbered(placed: DataFrame, name: str) -> DataFrame:
+    # One row per shuffle partition, whatever the size of the table.
+    sizes = placed.groupBy("_range").count()
+    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_before"))
+    number = (F.col("_before") + F.col("_place") + 1).alias(name)
+    return placed.join(F.broadcast(offsets), "_range").select(number, "*").drop("_range", "_place", "_before")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.extract import TableBars
 from barlake.jobs.settings import ReportSettings
-from barlake.operators.numbering import number_rows
+from barlake.operators.numbering import number_and_sort
 from barlake.operators.report import correction_effects, daily_bars, period_report, price_report, with_previous_close
 from barlake.plans.house import FIRST_DATE, RUN_AT, empty_target, price_bars
 from barlake.schemas import DAY_KEYS
-from barlake.sources.formats import read_as_named, write_in_order
+from barlake.sources.formats import read_as_named, write_as_named
 from barlake.sources.storage import join_path
 from barlake.workspace import scratch_folder
 
@@ -44,8 +44,8 @@ def configured_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, numbered by instrument and date and written as Parquet files in that order."""
     path = join_path(scratch_folder(spark, "ordered"), "report.parquet")
-    report = number_rows(daily_report(spark, data_dir), DAY_KEYS)
-    write_in_order(report, path, ["row_no"])
+    report = number_and_sort(daily_report(spark, data_dir), DAY_KEYS)
+    write_as_named(report, path)
     return read_as_named(spark, path, report.schema)
 
 

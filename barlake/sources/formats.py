@@ -72,11 +72,6 @@ def read_together(spark: SparkSession, paths: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
 
-def write_in_order(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write files that, taken by name, hold the rows in ascending order. Each task writes one range."""
-    write_as_named(rows.orderBy(*[F.col(name).asc_nulls_last() for name in order]), path)
-
-
 def quoted_name(name: str) -> str:
     """A column name in backticks, so that dots and other signs in it mean nothing to Spark."""
     return "`" + name.replace("`", "``") + "`"
