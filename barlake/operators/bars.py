@@ -48,7 +48,12 @@ def without_nan(bars: DataFrame) -> DataFrame:
 
 
 def corrected(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each bar, and every delivery that lacks the identity to be corrected."""
+    """The latest delivery of each bar, and every delivery that lacks the identity to be corrected, from one scan.
+
+    Exact repeats of the latter kind become one row with their summed volume.
+    """
     bars = without_nan(deliveries).select("security_id", *BAR_COLUMNS, "received_at")
-    latest = latest_versions(bars.where(has_identity()), BAR_IDENTITY, "received_at")
-    return latest.unionByName(bars.where(~has_identity()))
+    marked = bars.withColumn("_content", F.when(~has_identity(), F.struct(*bars.columns)))
+    summed = F.sum("_content.traded_volume")
+    latest = latest_versions(marked, [*BAR_IDENTITY, "_content"], "received_at", _summed=summed)
+    return latest.withColumn("traded_volume", F.coalesce("_summed", "traded_volume")).select(*bars.columns)

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
 
-def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """For each key, the whole row with the greatest ``version``.
+def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, **further: Column) -> DataFrame:
+    """For each key, the whole row with the greatest ``version``, and any ``further`` aggregates of all its rows.
 
     Ties go to the greatest of the other columns in table order, null least. The choice is an aggregate,
     so it does not depend on the order or the batches in which rows come.
     """
     others = [name for name in rows.columns if name not in (*keys, version)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    figures = {"_winner": F.max(F.struct(version, *others)), **further}
+    winners = rows.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return winners.select(*keys, "_winner.*", *further).select(*rows.columns, *further)
 
 
 def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

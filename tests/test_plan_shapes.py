@@ -8,6 +8,8 @@ from barlake.jobs import extract
 from barlake.plans import analytics, bars, reports
 from barlake.plans.house import SETTINGS, source_bucket
 from barlake.sources.bar_files import read_bar_lines, rejected_lines
+from barlake.sources.dialects import decode_files, unreadable_files
+from barlake.sources.tables import read_table
 from tests.builders import march
 
 
@@ -55,6 +57,15 @@ def test_top_movers_are_cut_down_before_a_dates_instruments_meet(spark, sample_d
     assert re.search(r"Exchange hashpartitioning\(trade_date.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_corrections_take_one_scan_beside_that_of_the_plain_report(spark, sample_dir, plan_of):
+    assert plan_of(reports.restate_corrected_bars(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_files_are_quarantined_without_being_decoded(spark, sample_dir, plan_of):
+    decoded = decode_files(read_table(spark, sample_dir, "broker_files"))
+    assert "translate" in plan_of(decoded) and "translate" not in plan_of(unreadable_files(decoded))
+
+
 def test_files_are_pruned_by_key_and_each_line_is_split_once(spark, sample_dir, plan_of):
     plan = plan_of(rejected_lines(read_bar_lines(source_bucket(spark, sample_dir), [march(22), march(24)])))
     assert "GreaterThanOrEqual(object_key,2022-03-22), LessThan(object_key,2022-03-25)" in plan
