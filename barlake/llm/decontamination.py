@@ -4,6 +4,10 @@ Both sides become templates (:mod:`barlake.llm.templates`), whose sliding window
 that line up between a document and an item form a passage. It is a leak if it is long enough and its slots are
 filled consistently: where the item repeats a value the document does too, and the other way round.
 
+A window that is mostly placeholders would match any list of numbers or names. It is therefore hashed together with
+the nearest literal words around it, which finds it with other values, and also with its own values, which finds a
+copy however few literal words the item has.
+
 A Bloom filter of the benchmark's windows, of bounded size, holds back nearly all windows of clean text, so texts are
 read once and not shuffled. The join decides: a filter that is too full costs time and changes no result.
 """
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm import bloom
-from barlake.llm.arrays import bounds_of, span_hashes
+from barlake.llm.arrays import bounds_of, mixed, span_hashes
 from barlake.llm.batches import text_slices, to_lists, utf8
 from barlake.llm.frames import document_key, packed, unpacked
 from barlake.llm.templates import Template, templates
@@ -35,10 +39,10 @@ _WINDOW_SCHEMA = "window long, place int, slots array<long>, start int, end int,
 class LeakRule:
     """When a passage is a leak.
 
-    Windows have ``window`` tokens, at least half of them literal words. A shorter item is one window, unless it has
-    fewer than ``shortest_item`` tokens, which any text could hold by chance. A passage must match ``least_tokens``
-    tokens or ``least_share`` of its item. Its consistency is the number of distinct slot values, on the side that has
-    fewer, over the number of distinct pairings; 1 means one to one.
+    Windows have ``window`` tokens. A shorter item is one window, unless it has fewer than ``shortest_item`` tokens,
+    which any text could hold by chance. An item with fewer literal words than half a window is known by its values.
+    A passage must match ``least_tokens`` tokens or ``least_share`` of its item. Its consistency is the number of
+    distinct slot values, on the side that has fewer, over the number of distinct pairings; 1 means one to one.
     """
 
     window: int = 8
@@ -168,12 +172,9 @@ def _filter_of(items: DataFrame, n_words: int) -> np.ndarray:
 def _windows(
     template: Template, width: int, keys: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> pa.RecordBatch:
-    """The mostly literal windows of one width, each after the ``keys`` of its text."""
+    """The windows of one width, once under each of their hashes, each after the ``keys`` of its text."""
     tokens = template.tokens
-    first = tokens.window_starts(width)
-    slots_before = bounds_of(template.values != 0)
-    first = first[2 * (slots_before[first + width] - slots_before[first]) <= width]
-    hashes = span_hashes(tokens.hashes, first, first + width)
+    first, hashes = map(np.concatenate, zip(*_window_hashes(template, width), strict=True))
     if wanted:
         kept = wanted(hashes)
         first, hashes = first[kept], hashes[kept]
@@ -188,3 +189,32 @@ def _windows(
         "n_tokens": tokens.counts[owners].astype(np.int32),
     }
     return pa.record_batch({**{name: keys[name].take(owners) for name in keys.schema.names}, **columns})
+
+
+def _window_hashes(template: Template, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First tokens and hashes of all windows. One that is mostly placeholders has several hashes."""
+    tokens, is_literal = template.tokens, template.values == 0
+    first, literals_before = tokens.window_starts(width), bounds_of(is_literal)
+    lacking = (width + 1) // 2 - (literals_before[first + width] - literals_before[first])
+    plain = first[lacking <= 0]
+    yield plain, span_hashes(tokens.hashes, plain, plain + width)
+
+    first, lacking = first[lacking > 0], lacking[lacking > 0]
+    if len(first) == 0:
+        return
+    # The outer two slots count by type alone: at the edge of a copy, a name or number can merge with its neighbour.
+    filled = tokens.hashes[first[:, None] + np.arange(width)]
+    filled[:, 1:-1] += template.values[first[:, None] + np.arange(1, width - 1)]
+    rows = np.arange(len(first)) * width
+    yield first, span_hashes(filled.ravel(), rows, rows + width)
+
+    # A copy may end on either side of a window, so the lacking words are divided between the sides in every way.
+    which, n_before = np.nonzero(np.arange(lacking.max() + 1) <= lacking[:, None])
+    first, n_after = first[which], lacking[which] - n_before
+    literals = np.concatenate([[-1], np.flatnonzero(is_literal), [len(is_literal)]])
+    start = np.where(n_before, literals.take(literals_before[first] + 1 - n_before, mode="clip"), first)
+    stop = np.where(n_after, literals.take(literals_before[first + width] + n_after, mode="clip") + 1, first + width)
+    owners = tokens.owners[first]
+    in_one_text = (start >= tokens.bounds[owners]) & (stop <= tokens.bounds[owners + 1])
+    first, start, stop = first[in_one_text], start[in_one_text], stop[in_one_text]
+    yield first, mixed(span_hashes(tokens.hashes, start, stop) + (first - start).astype(np.uint64))

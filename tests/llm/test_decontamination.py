@@ -64,6 +64,38 @@ def test_which_texts_leak_also_if_the_benchmark_outgrows_a_limit(spark, benchmar
     assert (result["verbatim"].text[leak.start : leak.end], leak.coverage, leak.consistency) == (ORIGINAL[:-1], 1, 1)
 
 
+def test_items_that_are_mostly_numbers_units_or_names_are_matched_in_full(spark):
+    mean, formula = "What is the mean of 12, 15, 18, 21, 24, 27, 30 and 33?", "What is 12 + 7 * 3 - 45 / 9 + 2?"
+    loads = "Tom has 3 kg, Ann has 4 kg, Ben has 5 kg, Dora has 6 kg."
+
+    def sorting(least: int) -> str:
+        return f"sort these: {', '.join(map(str, range(least, least + 30)))} from lowest"
+
+    items = local_table(spark, "item_id long, text string", enumerate([mean, formula, loads, sorting(100)]))
+    cases = {
+        f"Try this. {mean} Good luck.": [(0, 1, False)],
+        "What is the mean of 2, 3, 5, 7, 11, 13, 17 and 19?": [(0, 1, True)],
+        mean.replace("27", "28"): [(0, 1, True)],
+        formula: [(1, 1, False)],
+        f"Try this. {formula.upper()} Good luck.": [(1, 1, False)],
+        f"{formula[:-1]} 30 is the answer": [(1, 1, True)],
+        loads: [(2, 1, False)],
+        loads.lower(): [(2, 1, False)],
+        "Li has 9 lb, Eva has 8 lb, Max has 7 lb, Ida has 2 lb.": [(2, 1, True)],
+        sorting(100): [(3, 1, False)],
+        sorting(500): [(3, 1, True)],
+        "What is the mean of 1, 2, 3, 4 if all are doubled?": [],
+        "What is 1, 2, 3, 4, 5, 6?": [],
+        "scores of 2, 3, 5, 7, 11, 13, 17 and 19": [],
+        ", ".join(map(str, range(500, 600))): [],
+    }
+    rows = documents(spark, enumerate(cases))
+    result = find_leaks(rows, items).collect()
+    found = {row.text: [(leak.item_id, leak.coverage, leak.reparameterised) for leak in row.leaks] for row in result}
+    assert found == cases
+    assert {row.text for row in without_leaks(rows, items).collect()} == {text for text in cases if not cases[text]}
+
+
 def test_odd_rows(spark, benchmark):
     clean = [*enumerate(ODD_TEXTS), (50, "fine"), (50, "fine"), (None, "fine")]
     rows = documents(spark, [*clean, (50, ORIGINAL), (51, REWORDED), (51, REWORDED), (None, ORIGINAL)])
