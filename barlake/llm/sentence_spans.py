@@ -5,7 +5,10 @@ bracket. Spans are compared by their words, whatever the white space or the case
 
 Text without punctuation, such as a transcript, would be one sentence that never repeats as a whole. Such a run-on
 sentence is divided after each word that is the first longest of eight in a row (winnowing: Schleimer et al., 2003).
-These breaks depend on nearby words alone, so two copies of a passage get the same ones wherever they stand.
+Spans are taken both with and without these breaks, as a sentence may be run-on in one copy only.
+
+Copies that begin or end inside a sentence may still share no such span. So all text is also winnowed without regard
+to sentences. Those spans depend on nearby words alone, and two copies of a long passage share one wherever they stand.
 """
 
 from collections.abc import Iterator
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,10 @@ class SpanRule:
     It takes in more sentences until it has ``least_words`` words, so that stock phrases such as "Yes. No. Maybe."
     are left alone. It makes do with fewer once it has ``ample_words``, so that long sentences cannot hide a passage.
     A sentence of more than ``longest_sentence`` words is run-on, and each of its clauses counts as a sentence.
+
+    A run of ``sentences`` whole sentences with too few words is a repeat if the words before it, or those after it,
+    match as well, up to ``least_words`` in all. A repeated passage of more than ``longest_sentence`` words always
+    holds a span, whatever its punctuation.
     """
 
     sentences: int = 3
@@ -46,7 +54,7 @@ class SpanRule:
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Take out of ``text`` every sentence that a repeated span covers, except in the span's first occurrence.
+    """Take out of ``text`` every word that a repeated span covers, except in the span's first occurrence.
 
     Occurrences are ordered by ``doc_id``, nulls last, then by place, so repeats inside one document count too. Adds
     ``removed``, the cut ranges of the original in characters (from 0, end exclusive), and ``n_removed_chars``.
@@ -84,7 +92,7 @@ def _repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _marked_in_batch(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """All spans. One that already occurs earlier in its batch is a known ``repeat``."""
+    """All spans. One that already occurs earlier in its batch is a known ``repeat``; overlapping ones are joined."""
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -98,21 +106,54 @@ def _marked_in_batch(documents: DataFrame, rule: SpanRule) -> DataFrame:
             order = order[is_first(*[column[order] for column in (high, low, owner, version, start)])]
             repeat = np.zeros(len(row), bool)
             repeat[order] = ~is_first(high[order], low[order])
+            joined, joined_ends = _joined(np.flatnonzero(repeat), row, start, end)
+            end[joined] = joined_ends
+            kept = np.concatenate([order[~repeat[order]], joined])
             names = [field.split()[0] for field in _SPAN_SCHEMA.split(",")]
             # In the order of the texts, a document's key takes next to no space.
-            yield pa.record_batch([high, low, owner, version, start, end, repeat], names).take(np.sort(order))
+            yield pa.record_batch([high, low, owner, version, start, end, repeat], names).take(np.sort(kept))
 
     key = [column.alias(name) for name, column in document_key().items()]
     return documents.select(*key, utf8().alias("text")).mapInArrow(spans_of, _SPAN_SCHEMA)
 
 
+def _joined(spans: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the given span numbers, the first of each chain that overlaps in one row, and where that chain ends."""
+    spans = spans[np.lexsort((start[spans], row[spans]))]
+    offsets = row[spans].astype(np.int64) << 32
+    opens = np.ones(len(spans), bool)
+    opens[1:] = (offsets + start[spans])[1:] > np.maximum.accumulate(offsets + end[spans])[:-1]
+    return spans[opens], np.maximum.reduceat(end[spans], np.flatnonzero(opens))
+
+
 def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The text, two hashes and character range of the span that begins, and that which ends, with each sentence.
+    """The text, two hashes and character range of every span.
 
-    Mostly these are the same spans. Having both covers a repeated passage up to its last short sentence.
+    Until it is hashed, a span is a column of four word numbers: the range to cut, then the range that must match.
     """
     words = texts.words()
-    edges = _with_clauses(_sentence_edges(texts, words), words, rule.longest_sentence)
+    sentences = _sentence_edges(texts, words)
+    clauses = _with_clauses(sentences, words, rule.longest_sentence)
+    divided = [_sentence_spans(edges, rule) for edges in (sentences, clauses)]
+    spans = np.hstack([*divided, _short_runs(sentences, rule), _winnowed_spans(words, rule)])
+    spans = spans[:, np.lexsort(spans)]
+    in_one_text = words.owners[spans[2]] == words.owners[spans[3] - 1]
+    first, stop, match_first, match_stop = spans[:, is_first(*spans) & in_one_text]
+
+    # Spans that cut different parts of the same words must not pass for repeats of each other.
+    margins = ((first - match_first) << 32 | (match_stop - stop)).astype(np.uint64)
+    hashes = (span_hashes(mixed(words.hashes, salt), match_first, match_stop) for salt in (1, 2))
+    high, low = ((half + margins).view(np.int64) for half in hashes)
+    owners = words.owners[first]
+    start, end = (np.stack([words.starts[first], words.ends[stop - 1]]) - texts.bounds[owners]).astype(np.int32)
+    return owners, high, low, start, end
+
+
+def _sentence_spans(edges: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The span that begins, and that which ends, with each sentence.
+
+    Mostly these are the same spans. Having both covers a repeated passage up to its last short sentence.
+    """
     every = np.arange(len(edges) - 1)
 
     def end_with(n_words: int) -> np.ndarray:
@@ -127,13 +168,28 @@ def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
     whole = ends < len(edges)
     first = edges[np.concatenate([every[whole], starts[new]])]
     stop = edges[np.concatenate([ends[whole], every[new] + 1])]
-    in_one_text = words.owners[first] == words.owners[stop - 1]
-    first, stop = first[in_one_text], stop[in_one_text]
-
-    high, low = (span_hashes(mixed(words.hashes, salt), first, stop).view(np.int64) for salt in (1, 2))
-    owners = words.owners[first]
-    start, end = (np.stack([words.starts[first], words.ends[stop - 1]]) - texts.bounds[owners]).astype(np.int32)
-    return owners, high, low, start, end
+    return np.stack([first, stop, first, stop])
+
+
+def _short_runs(edges: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """Each run of sentences that has too few words, once with the words after it and once with those before."""
+    first, stop = edges[: -rule.sentences], edges[rule.sentences :]
+    short = stop - first < rule.least_words
+    first, stop = first[short], stop[short]
+    spans = np.hstack([[first, stop, first, first + rule.least_words], [first, stop, stop - rule.least_words, stop]])
+    return spans[:, (spans[2] >= 0) & (spans[3] <= edges[-1])]
+
+
+def _winnowed_spans(words: Tokens, rule: SpanRule) -> np.ndarray:
+    """A span of ``ample_words`` inside every long passage, from the first longest word that leaves room for it."""
+    passage_words = rule.longest_sentence + 1
+    span_words = min(rule.ample_words, passage_words)
+    first = words.window_starts(passage_words)
+    if len(first):
+        lengths = sliding_window_view(words.ends - words.starts, passage_words - span_words + 1)
+        first = first + lengths.argmax(axis=1)[first]
+        first = first[is_first(first)]
+    return np.stack([first, first + span_words] * 2)
 
 
 def _sentence_edges(texts: Texts, words: Tokens) -> np.ndarray:

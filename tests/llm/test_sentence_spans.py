@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -35,25 +35,50 @@ def unpunctuated(chance: random.Random, n_words: int) -> str:
     return sentence(chance, n_words).lower().removesuffix(".")
 
 
+def spans_of(parts: list[list[str]], rule: SpanRule) -> set[tuple[int, int, int, int]]:
+    """Ranges of words, each with the numbers of words before and after it that must match too."""
+    edges, runs = [0, *accumulate(map(len, parts))], set()
+
+    def is_span(first, stop):
+        n_words = edges[stop] - edges[first]
+        return n_words >= rule.ample_words or (stop - first >= rule.sentences and n_words >= rule.least_words)
+
+    for at in range(len(parts)):
+        runs.add(next(((at, stop) for stop in range(at + 1, len(parts) + 1) if is_span(at, stop)), None))
+        runs.add(next(((first, at + 1) for first in range(at, -1, -1) if is_span(first, at + 1)), None))
+    return {(edges[first], edges[stop], 0, 0) for first, stop in runs - {None}}
+
+
+def short_runs_of(parts: list[list[str]], rule: SpanRule) -> set[tuple[int, int, int, int]]:
+    edges, spans = [0, *accumulate(map(len, parts))], set()
+    for first, stop in zip(edges, edges[rule.sentences :], strict=False):
+        lacking = rule.least_words - (stop - first)
+        if 0 < lacking <= first:
+            spans.add((first, stop, lacking, 0))
+        if 0 < lacking <= edges[-1] - stop:
+            spans.add((first, stop, 0, lacking))
+    return spans
+
+
+def winnowed_spans_of(text: list[str], rule: SpanRule) -> set[tuple[int, int, int, int]]:
+    lengths, size = [len(word) for word in text], min(rule.ample_words, rule.longest_sentence + 1)
+    choices = (range(at, at + rule.longest_sentence + 2 - size) for at in range(len(text) - rule.longest_sentence))
+    return {(first, first + size, 0, 0) for first in (max(places, key=lengths.__getitem__) for places in choices)}
+
+
 def surviving_words(rows, rule: SpanRule) -> dict[int, list[str]]:
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
-        parts = [clause for part in sentences_of(text) for clause in clauses_of(part, rule)]
-        spans, removed = set(), set()
-
-        def is_span(first, stop, parts=parts):
-            n_words = sum(map(len, parts[first:stop]))
-            return n_words >= rule.ample_words or (stop - first >= rule.sentences and n_words >= rule.least_words)
-
-        for at in range(len(parts)):
-            spans.add(next(((at, stop) for stop in range(at + 1, len(parts) + 1) if is_span(at, stop)), None))
-            spans.add(next(((first, at + 1) for first in range(at, -1, -1) if is_span(first, at + 1)), None))
-        for first, stop in sorted(spans - {None}):
-            content = " ".join(word for part in parts[first:stop] for word in part).encode().lower()
+        parts, all_words, removed = sentences_of(text), words(text), set()
+        clauses = [clause for part in parts for clause in clauses_of(part, rule)]
+        spans = spans_of(parts, rule) | spans_of(clauses, rule)
+        spans |= short_runs_of(parts, rule) | winnowed_spans_of(all_words, rule)
+        for first, stop, lead, trail in sorted(spans):
+            content = " ".join(all_words[first - lead : stop + trail]).encode().lower(), lead, trail
             if content in seen:
                 removed.update(range(first, stop))
             seen.add(content)
-        kept[doc_id] = [word for at, part in enumerate(parts) if at not in removed for word in part]
+        kept[doc_id] = [word for at, word in enumerate(all_words) if at not in removed]
     return kept
 
 
@@ -94,6 +119,39 @@ def test_every_long_passage_inside_unpunctuated_text_is_caught(spark):
         assert (cut <= passage and len(cut) > len(passage) / 2) if row.doc_id >= 1000 else not cut
 
 
+def test_a_passage_that_is_run_on_in_one_copy_only_is_cut(spark):
+    chance = random.Random(5)
+    passage, lead = " ".join(sentence(chance, size) for size in (32, 11, 10)), unpunctuated(chance, 22)
+    for texts in ([passage, f"{lead} {passage}"], [f"{lead} {passage}", passage]):
+        earlier, later = remove_repeated_spans(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+        cut = " ".join(texts[1][start:end] for start, end in later.removed)
+        assert earlier.text == texts[0]
+        assert cut in passage and len(words(cut)) >= 30
+
+
+def test_a_short_run_of_sentences_is_cut_only_if_the_words_around_it_match(spark):
+    chance = random.Random(6)
+    run, before, after = "Yes, it is. No, it is not. Maybe so.", sentence(chance, 12), unpunctuated(chance, 12)
+    texts = [f"One {before} {run} {after} one.", f"Two. {run} {after} two.", f"Three {before} {run} Three."]
+    texts.append(f"{sentence(chance, 12)} {run} {sentence(chance, 12)}")
+    result = remove_repeated_spans(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], f"Two. {after} two.", f"Three {before} Three.", texts[3]]
+
+
+def test_every_long_passage_is_caught_however_it_lies_among_sentences(spark):
+    chance, texts, passages = random.Random(7), {}, []
+    for number in range(300):
+        source = words(" ".join(sentence(chance, chance.randint(3, 45)) for _ in range(30)))
+        passages.append(" ".join(source[20:71]))
+        for doc_id in (number, 1000 + number):
+            before, after = (unpunctuated(chance, chance.randint(1, 40)) for _ in range(2))
+            texts[doc_id] = f"{before} {doc_id} {passages[-1]} {doc_id} {after}"
+    for row in remove_repeated_spans(documents(spark, texts.items())).collect():
+        cuts = [texts[row.doc_id][start:end] for start, end in row.removed]
+        assert all(cut in passages[row.doc_id % 1000] for cut in cuts)
+        assert len(words(" ".join(cuts))) >= 30 if row.doc_id >= 1000 else not cuts
+
+
 def test_batches_and_row_order_change_nothing(spark, setting):
     chance = random.Random(4)
     passages = [prose(chance, 5) for _ in range(3)]
