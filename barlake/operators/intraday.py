quarter_hour_bars: shuffle each quarter hour once

Symptom: quarter_hour_bars wrote and read 171 MB of shuffle for 0.06 GB of bars.
Evidence: After the aggregate's shuffle of 84 MB, all 1.9 million rows were shuffled again (87 MB) and sorted, only to merge in the few bars whose price does not pack; no window follows.
Fix: summarise_series can now reduce those prices first and pass them into one hash aggregate with all other bars, and resample asks for that. Bars are still reduced before the shuffle, and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 388 s, shuffle 1.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.47 GB, longest task 78 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2610 -> 1319 s, shuffle 11.76 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.82 GB, longest task 58 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 432 -> 395 s, shuffle 1.69 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.46 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,8 +31,8 @@ def with_day_open_and_close(bars: DataFrame, columns: Sequence[str]) -> DataFram
 def resample(bars: DataFrame, minutes: int) -> DataFrame:
     """Bars of ``minutes`` minutes each, by the rules of the daily report but unrounded."""
     start = at_minute(F.col("trade_date"), slot_start(F.col("minute"), minutes))
-    slots = summarise_series(timed(bars).withColumn("bucket_start", start), DAY_KEYS, "bucket_start")
-    return with_open_and_close(slots.drop("trade_date"))
+    slots = summarise_series(timed(bars).withColumn("bucket_start", start), ["isin"], "bucket_start", shuffle_once=True)
+    return with_open_and_close(slots)
 
 
 def running_vwap(bars: DataFrame) -> DataFrame:

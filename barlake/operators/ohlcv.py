@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.building import built_once
-from barlake.functions.dates import clock_text, minute_of_day
+from barlake.functions.dates import MINUTES_PER_DAY, clock_text, minute_of_day
 from barlake.functions.numbers import nan_to_null
 
 TICK_TYPE = "struct<untimed:boolean,time:string,price:double>"
@@ -62,7 +62,12 @@ def summarise(bars: DataFrame, keys: Sequence[str], roles: PriceRoles = START_PR
 
 
 def summarise_series(
-    bars: DataFrame, series: Sequence[str], step: str, roles: PriceRoles = START_PRICES, greatest: Sequence[str] = ()
+    bars: DataFrame,
+    series: Sequence[str],
+    step: str,
+    roles: PriceRoles = START_PRICES,
+    greatest: Sequence[str] = (),
+    shuffle_once: bool = False,
 ) -> DataFrame:
     """One summary per series and step, partitioned by series and sorted by step, ready for a window.
 
@@ -71,8 +76,13 @@ def summarise_series(
     time or price does not pack is grouped with those of the same time text, among which the price alone
     gives the order. The few parts of each step then merge in the shuffle that the window needs anyway.
     The columns named in ``greatest`` are kept with their greatest value.
+
+    Where every bar has a clock time and no window follows, ``shuffle_once`` trades that shuffle for a second,
+    narrower scan, which finds the prices that do not pack. The summaries then come in no order.
     """
     further = [F.max(name).alias(name) for name in greatest]
+    if shuffle_once:
+        return _summarise_timed(bars, [*series, step], roles, further)
     parts = (
         bars.withColumn("_minute", _minute_if_packable(roles))
         .groupBy(*series, step, *_part_keys())
@@ -104,6 +114,56 @@ def price_levels(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bars.groupBy(*keys, "start_price").agg(*_outer_ticks(START_PRICES), F.count("*").alias("bars"))
 
 
+def _summarise_timed(bars: DataFrame, keys: Sequence[str], roles: PriceRoles, further: Sequence[Column]) -> DataFrame:
+    """Summaries of bars with clock times, from one hash aggregate.
+
+    The prices that do not pack are reduced beforehand to one row per group. Its numbers pass through the
+    aggregate unchanged, and are then compared with the group's packed ticks.
+    """
+    marked = bars.withColumn("_minute", _minute_if_packable(roles))
+    off_grid = _outer_ticks_as_numbers(bars.where(~_is_on_grid(roles)), keys, roles)
+
+    first_packed = tick(*_minute_and_price(F.min(_pack(F.col(roles.opening)))))
+    last_packed = tick(*_minute_and_price(F.max(_pack(F.col(roles.closing)))))
+    first_off_grid = tick(F.floor(F.max("_minutes") / MINUTES_PER_DAY), F.max("_first_price"))
+    last_off_grid = tick(F.max("_minutes") % MINUTES_PER_DAY, F.max("_last_price"))
+    summaries = (
+        marked.unionByName(off_grid, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.least(first_packed, first_off_grid).alias("first_tick"),
+            F.greatest(last_packed, last_off_grid).alias("last_tick"),
+            *_extremes_and_totals("trade_time"),
+            *further,
+        )
+    )
+    # Minutes become text last, so that Spark skips this where only the prices are read.
+    return summaries.withColumns(
+        {name: tick(clock_text(F.col(f"{name}.time")), F.col(f"{name}.price")) for name in ("first_tick", "last_tick")}
+    )
+
+
+def _outer_ticks_as_numbers(bars: DataFrame, keys: Sequence[str], roles: PriceRoles) -> DataFrame:
+    """The prices and minutes of each group's first and last tick, as a hash aggregate can hold no struct."""
+    single_bars = bars.withColumn("_minute", minute_of_day(F.col("trade_time"))).withColumns(
+        {
+            "first_tick": tick(F.col("_minute"), nan_to_null(F.col(roles.opening))),
+            "last_tick": tick(F.col("_minute"), nan_to_null(F.col(roles.closing))),
+            "minimum_price": nan_to_null(F.col("min_price")),
+            "maximum_price": nan_to_null(F.col("max_price")),
+            "bars": F.lit(1),
+        }
+    )
+    first, last = F.col("first_tick"), F.col("last_tick")
+    return merge_summaries(single_bars.where(first.isNotNull() | last.isNotNull()), keys).select(
+        *keys,
+        first["price"].alias("_first_price"),
+        last["price"].alias("_last_price"),
+        # Each column takes memory in every group of the aggregate, filled or not, so the minutes share one.
+        (F.zeroifnull(first["time"]) * MINUTES_PER_DAY + F.zeroifnull(last["time"])).alias("_minutes"),
+    )
+
+
 @built_once
 def _outer_ticks(roles: PriceRoles) -> tuple[Column, Column]:
     opening, closing = (tick(F.col("trade_time"), nan_to_null(F.col(name))) for name in (roles.opening, roles.closing))
@@ -111,23 +171,29 @@ def _outer_ticks(roles: PriceRoles) -> tuple[Column, Column]:
 
 
 @built_once
-def _extremes_and_totals() -> tuple[Column, ...]:
+def _extremes_and_totals(counted: str = "*") -> tuple[Column, ...]:
+    """Where not all rows are bars, ``counted`` names a column that only the bars fill."""
     return (
         F.min(nan_to_null(F.col("min_price"))).alias("minimum_price"),
         F.max(nan_to_null(F.col("max_price"))).alias("maximum_price"),
         total_volume(),
-        F.count("*").alias("bars"),
+        F.count(counted).alias("bars"),
     )
 
 
 @built_once
 def _minute_if_packable(roles: PriceRoles) -> Column:
     """A bar packs if its time is a clock time and each of its prices is missing or has at most six decimals."""
+    return F.when(_is_on_grid(roles), minute_of_day(F.col("trade_time")))
+
+
+@built_once
+def _is_on_grid(roles: PriceRoles) -> Column:
     on_grid = F.lit(True)
     for price in map(F.col, sorted({roles.opening, roles.closing})):
         steps = F.rint(price * _PRICE_STEPS)
         on_grid &= price.isNull() | ((steps / _PRICE_STEPS == price) & (steps >= 0) & (steps < _MINUTE_SPAN))
-    return F.when(on_grid, minute_of_day(F.col("trade_time")))
+    return on_grid
 
 
 @built_once
@@ -136,10 +202,19 @@ def _part_keys() -> tuple[Column, Column]:
     return packed.alias("_packed"), F.when(~packed, F.col("trade_time")).alias("trade_time")
 
 
+def _pack(price: Column) -> Column:
+    return F.col("_minute") * _MINUTE_SPAN + F.rint(price * _PRICE_STEPS)
+
+
+def _minute_and_price(code: Column) -> tuple[Column, Column]:
+    minute = F.floor(code / _MINUTE_SPAN)
+    return minute, (code - minute * _MINUTE_SPAN) / _PRICE_STEPS
+
+
 @built_once
 def _outer_packed_ticks(roles: PriceRoles) -> tuple[Column, Column]:
     def pack(price: Column) -> Column:
-        return F.coalesce(F.col("_minute") * _MINUTE_SPAN + F.rint(price * _PRICE_STEPS), nan_to_null(price))
+        return F.coalesce(_pack(price), nan_to_null(price))
 
     return F.min(pack(F.col(roles.opening))).alias("first_tick"), F.max(pack(F.col(roles.closing))).alias("last_tick")
 
@@ -147,8 +222,8 @@ def _outer_packed_ticks(roles: PriceRoles) -> tuple[Column, Column]:
 @built_once
 def _unpacked_ticks() -> dict[str, Column]:
     def unpack(code: Column) -> Column:
-        packed, minute = F.col("_packed"), F.floor(code / _MINUTE_SPAN)
+        packed, (minute, price) = F.col("_packed"), _minute_and_price(code)
         time = F.when(packed, clock_text(minute)).otherwise(F.col("trade_time"))
-        return tick(time, F.when(packed, (code - minute * _MINUTE_SPAN) / _PRICE_STEPS).otherwise(code))
+        return tick(time, F.when(packed, price).otherwise(code))
 
     return {name: unpack(F.col(name)) for name in ("first_tick", "last_tick")}

@@ -46,6 +46,15 @@ def test_bars_are_hash_aggregated_before_the_first_of_two_shuffles(spark, sample
     assert not re.search("Exchange|Python|Join", "".join(later_stages))
 
 
+def test_resampling_shuffles_again_only_the_ticks_that_do_not_pack(spark, sample_dir, plan_of):
+    all_bars, off_grid, second_scan = plan_of(bars.quarter_hour_bars(spark, sample_dir)).split("FileScan")
+    _, scan_stage = all_bars.split("Exchange")
+    assert "HashAggregate" in scan_stage
+    assert not re.search("Sort|Join|Python", all_bars)
+    assert re.search("Filter .*rint", off_grid)
+    assert not re.search("min_price|max_price|traded_volume", second_scan)
+
+
 def test_the_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(reports.daily_report(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(isin), IsNotNull(trade_date)]" in plan
