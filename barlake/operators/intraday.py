@@ -39,7 +39,7 @@ def running_vwap(bars: DataFrame) -> DataFrame:
     """At every traded minute, volume and volume-weighted price of the day so far and of the last hour."""
     minutes = (
         timed(traded(priced(bars)))
-        .groupBy(*DAY_KEYS, "trade_time", "minute")
+        .groupBy(*DAY_KEYS, "minute")
         .agg(
             F.sum("traded_volume").alias("minute_volume"),
             F.sum(F.col("start_price") * F.col("traded_volume")).alias("value"),
@@ -50,7 +50,9 @@ def running_vwap(bars: DataFrame) -> DataFrame:
     for span, frame in {"day": day, "hour": day.rangeBetween(-59, 0)}.items():
         volume = F.sum("minute_volume").over(frame)
         figures += [volume.alias(f"{span}_volume"), (F.sum("value").over(frame) / volume).alias(f"{span}_vwap")]
-    return minutes.select(*DAY_KEYS, "trade_time", "minute_volume", *figures)
+    running = minutes.select(*DAY_KEYS, "minute", "minute_volume", *figures)
+    # The minute becomes text only after the window, so that neither shuffle carries it twice.
+    return running.withColumn("minute", clock_text(F.col("minute"))).withColumnRenamed("minute", "trade_time")
 
 
 def volume_profile(bars: DataFrame, minutes: int = 30) -> DataFrame:

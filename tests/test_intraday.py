@@ -6,7 +6,7 @@ from math import inf, nan, nextafter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barlake.operators.intraday import resample
+from barlake.operators.intraday import resample, running_vwap
 from barlake.operators.ohlcv import PriceRoles, summarise_series
 from barlake.schemas import BAR_SCHEMA
 from barlake.sources.tables import local_table
@@ -59,3 +59,22 @@ def test_shuffling_once_changes_no_summary(spark, rows):
     twice = summarise_series(bars, ["isin"], "trade_date", roles, ["latest"])
     assert once.dtypes == twice.dtypes
     assert once.sort("isin").collect() == twice.sort("isin").collect()
+
+
+def test_vwap_counts_repeats_and_leaves_out_unusable_bars(spark):
+    counted = [("A", march(1), "09:00", 10.0, 1)] * 2 + [("A", march(1), "10:00", 20.0, 2)]
+    unpriced = [("A", march(1), "09:30", price, 1) for price in (None, nan, inf, 0.0, -1.0)]
+    untraded = [("A", march(1), "09:30", 10.0, volume) for volume in (None, 0, -1)]
+    assert rows_of(running_vwap(flat_bars(spark, counted + unpriced + untraded + UNUSABLE))) == [
+        ("A", march(1), "09:00", 2, 2, 10.0, 2, 10.0),
+        ("A", march(1), "10:00", 2, 4, 15.0, 2, 20.0),
+    ]
+    assert rows_of(running_vwap(flat_bars(spark, []))) == []
+
+
+def test_vwap_gives_every_time_of_the_day_as_it_was_written(spark):
+    times = [f"{hour:02}:{minute:02}" for hour in range(24) for minute in range(60)]
+    found = running_vwap(flat_bars(spark, [("", march(27), time, 1.0, 1) for time in times]))
+    assert rows_of(found.select("trade_time", "day_volume", "hour_volume")) == [
+        (time, number, min(number, 60)) for number, time in enumerate(times, 1)
+    ]

@@ -55,6 +55,13 @@ def test_resampling_shuffles_again_only_the_ticks_that_do_not_pack(spark, sample
     assert not re.search("min_price|max_price|traded_volume", second_scan)
 
 
+def test_vwap_shuffles_minutes_without_their_text(spark, sample_dir, plan_of):
+    after_window, up_to_window = plan_of(bars.intraday_vwap(spark, sample_dir)).split("Window")
+    shuffled, _ = up_to_window.split("partial_sum", 1)
+    assert "lpad" in after_window
+    assert not re.search("trade_time|lpad", shuffled)
+
+
 def test_the_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(reports.daily_report(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(isin), IsNotNull(trade_date)]" in plan
